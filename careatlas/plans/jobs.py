@@ -342,3 +342,22 @@ def county_preparedness(spark: SparkSession, data_dir: str) -> DataFrame:
         p.materialize(name)
     refresh.write_reports(p, refresh.PREPAREDNESS_REPORTS)
     return county_metrics(p)
+
+
+# ------------------------------------------------------------ approximate
+def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct provider counts per county from HyperLogLog++ sketches."""
+    from careatlas.operators.approximate import approx_county_supply
+
+    p = texas(spark, data_dir)
+    est = approx_county_supply(p.stage("snf_geocoded"), p.stage("hha_geocoded"), by=["state_code"])
+    return est.select(*SUPPLY_COLUMNS)
+
+
+def approx_hha_top_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent ZIPs of every raw agency row (all states, before dedup), from a sketch."""
+    from careatlas.operators.approximate import approx_top_values
+
+    p = texas(spark, data_dir)
+    rows = standardize.standardize_hha(p.tables.as_text("hha_registry"))
+    return approx_top_values(rows, "zip", 25)

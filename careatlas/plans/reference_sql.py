@@ -437,3 +437,25 @@ SELECT acs_year, county_geoid, total_pop, pop_65p, providers_total, providers_pe
 FROM metrics"""
 SUPPLY_BY_RELEASE_SQL = _chain(TEXAS_STATES, release=True) + """
 SELECT processing_date, county_geoid, hha_n, snf_n, providers_total FROM supply"""
+
+HUD_CACHE_REFRESH_SQL = _TX + """
+SELECT DISTINCT g.zip5, hp.county_geoid, CAST(hp.tot_ratio AS VARCHAR) AS hud_tot_ratio,
+       'hud_usps_api' AS match_source, strftime(current_date, '%Y-%m-%d') AS retrieval_date
+FROM hha_geo g JOIN hud_primary hp ON g.state_code = hp.state_code AND g.zip5 = hp.zip5
+WHERE g.match_method = 'hud_usps'"""
+
+_HHA_REGISTRY_TEXT = (
+    "cms_certification_number_ccn", "provider_name", "state", "address", "city_town", "zip",
+    "telephone_number", "type_of_ownership", "certification_date",
+    "quality_of_patient_care_star_rating", "processing_date", "source_file",
+)
+
+
+def _blank_trimmed(c: str) -> str:
+    t = f"trim({c}, ' ' || chr(9))"
+    return f"CASE WHEN {t} IN ('', 'NA', 'N/A', 'NULL') THEN NULL ELSE {t} END AS {c}"
+
+
+REGISTRY_NULL_TOKENS_SQL = (
+    "SELECT " + ", ".join(_blank_trimmed(c) for c in _HHA_REGISTRY_TEXT) + ", loaded_at FROM hha_registry"
+)

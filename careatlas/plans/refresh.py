@@ -235,14 +235,15 @@ def append_cache_rows(p: CountyPipeline, as_of=None) -> DataFrame | None:
 
 
 def hud_cache_refresh(
-    spark: SparkSession, data_dir: str, as_of: str = "2025-01-01", cache_log: str | None = None
+    spark: SparkSession, data_dir: str, as_of: str | None = None, cache_log: str | None = None
 ) -> DataFrame:
     """Append the ZIPs that landed replies resolved in this run to the lookup cache.
 
     ``cache_log`` is the folder of appended cache batches; earlier batches
     join the given cache table, so ZIPs appended before resolve from the
     cache on a rerun and are not appended again. Without a folder, a fresh
-    one under the checkpoint folder is used. Returns the appended rows.
+    one under the checkpoint folder is used. ``as_of`` (yyyy-MM-dd) stamps
+    the rows; by default it is the run date. Returns the appended rows.
     """
     if cache_log is None:
         root = default_store_root(spark)
