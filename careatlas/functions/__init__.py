@@ -12,6 +12,7 @@ from careatlas.functions.text import (
     NULL_TOKENS,
     clean_text,
     digits_only,
+    digits_or_null,
     extract_zip5,
     format_geoid,
     format_zip5,
@@ -26,6 +27,7 @@ __all__ = [
     "NULL_TOKENS",
     "clean_text",
     "digits_only",
+    "digits_or_null",
     "extract_zip5",
     "first_per_group",
     "format_geoid",

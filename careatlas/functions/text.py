@@ -34,9 +34,21 @@ def null_tokens(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Colum
     return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 
+# A raw value that squishes to a missing-value token: the token (or nothing)
+# between runs of white space. Squishing only changes white space, so this
+# test on the raw value is exact.
+_BLANK_OR_TOKEN = r"(?U)^\s*(NA|N/A|NULL)?\s*$"
+
+
 def clean_text(c: Column | str) -> Column:
-    """Squish white space, then map the missing-value tokens to NULL."""
-    return null_tokens(squish(c))
+    """Squish white space, then map the missing-value tokens to NULL.
+
+    The token test runs on the raw value, so the squish itself is evaluated
+    once per value (Spark does not share work between a condition and a
+    branch of ``CASE``).
+    """
+    c = _col(c)
+    return F.when(c.rlike(_BLANK_OR_TOKEN), F.lit(None).cast("string")).otherwise(squish(c))
 
 
 def trim_blanks(c: Column | str) -> Column:
@@ -54,9 +66,15 @@ def extract_zip5(c: Column | str) -> Column:
     return F.regexp_substr(_col(c), F.lit(r"[0-9]{5}"))
 
 
+def digits_or_null(c: Column | str) -> Column:
+    """Digits only; NULL when the value holds no digit at all."""
+    c = _col(c)
+    return F.when(c.rlike("[0-9]"), digits_only(c))
+
+
 def format_zip5(c: Column | str) -> Column:
     """Digits only, empty to NULL, cut to five characters, left-padded with zeros."""
-    return F.lpad(F.nullif(digits_only(c), F.lit("")), 5, "0")
+    return F.lpad(digits_or_null(c), 5, "0")
 
 
 def format_geoid(c: Column | str, width: int = 5) -> Column:

@@ -74,9 +74,8 @@ def repair_aliases(df: DataFrame, aliases: DataFrame, column: str = "county_name
     so it is broadcast.
     """
     j = df.join(F.broadcast(aliases), df[column] == aliases.alias_from, "left")
-    return j.withColumn(column, F.coalesce(F.col("alias_to"), F.col(column))).drop(
-        "alias_from", "alias_to"
-    )
+    repaired = F.coalesce(F.col("alias_to"), df[column]).alias(column)
+    return j.select(*[repaired if c == column else df[c] for c in df.columns])
 
 
 def assign_county_by_name(
@@ -89,7 +88,17 @@ def assign_county_by_name(
     exactly. Unmatched rows keep NULLs; a row matching two crosswalk rows
     appears twice.
     """
-    f = facilities.withColumn("county_name", normalize_county(F.col("county_name")))
+    # Two projections: the emptiness test reads the stored result, so the
+    # normalisation runs once per row (Spark keeps the projections apart
+    # rather than copy an expensive expression).
+    cols = facilities.columns
+    f = facilities.select(
+        *[
+            normalize_county(F.col(c), empty_to_null=False).alias(c) if c == "county_name" else c
+            for c in cols
+        ]
+    )
+    f = f.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c == "county_name" else c for c in cols])
     f = repair_aliases(f, aliases)
     xw = crosswalk.select(
         F.col("state_code").alias("_xw_state"),
@@ -255,8 +264,8 @@ def zip5_with_overrides(agencies: DataFrame) -> DataFrame:
         & F.upper(F.col("address")).rlike(r"3505\s+SUMMERHILL")
         & (zip5 == "75502")
     )
-    return agencies.withColumn("zip_raw", F.col("zip")).withColumn(
-        "zip5", F.when(fix, F.lit("75503")).otherwise(zip5)
+    return agencies.select(
+        "*", F.col("zip").alias("zip_raw"), F.when(fix, F.lit("75503")).otherwise(zip5).alias("zip5")
     )
 
 
@@ -289,7 +298,6 @@ def assign_county_by_zip(
     )
     county = F.col("_a_county")
     method = F.when(county.isNotNull(), F.lit(CENSUS_ZCTA))
-    drop = ["_a_state", "_a_zip", "_a_county", "_a_share", "_a_n", "_a_multi"]
     if cached is not None:
         c = cached.select(F.col("zip5").alias("_c_zip"), F.col("county_geoid").alias("_c_county"))
         j = j.join(c, j.zip5 == c._c_zip, "left")
@@ -297,7 +305,6 @@ def assign_county_by_zip(
             F.col("_c_county").isNotNull(), F.lit(HUD_CACHED)
         )
         county = F.coalesce(county, F.col("_c_county"))
-        drop += ["_c_zip", "_c_county"]
     if fresh is not None:
         h = fresh.select(
             F.col("state_code").alias("_h_state"),
@@ -309,14 +316,13 @@ def assign_county_by_zip(
             F.col("_h_county").isNotNull(), F.lit(HUD_FRESH)
         )
         county = F.coalesce(county, F.col("_h_county"))
-        drop += ["_h_state", "_h_zip", "_h_county"]
-    return (
-        j.withColumn("county_geoid", county)
-        .withColumn("land_share_tx", F.col("_a_share"))
-        .withColumn("n_counties_tx", F.col("_a_n"))
-        .withColumn("is_multicounty_tx", F.coalesce(F.col("_a_multi"), F.lit(False)))
-        .withColumn("match_method", method)
-        .drop(*drop)
+    return j.select(
+        *[agencies[c] for c in agencies.columns],
+        county.alias("county_geoid"),
+        F.col("_a_share").alias("land_share_tx"),
+        F.col("_a_n").alias("n_counties_tx"),
+        F.coalesce(F.col("_a_multi"), F.lit(False)).alias("is_multicounty_tx"),
+        method.alias("match_method"),
     )
 
 

@@ -46,13 +46,11 @@ def eligibility_flags(df: DataFrame, min_65p: int = MIN_65P) -> DataFrame:
     if min_65p <= 0:
         raise ValueError("min_65p must be positive")
     eligible = F.coalesce(F.col("pop_65p") >= F.lit(float(min_65p)), F.lit(False))
-    return (
-        df.withColumn("aging_share", guarded_ratio("pop_65p", "total_pop"))
-        .withColumn("eligible_for_rate", eligible)
-        .withColumn(
-            "zero_provider_eligible",
-            F.col("eligible_for_rate") & (F.col("providers_total") == 0),
-        )
+    return df.select(
+        "*",
+        guarded_ratio("pop_65p", "total_pop").alias("aging_share"),
+        eligible.alias("eligible_for_rate"),
+        (eligible & (F.col("providers_total") == 0)).alias("zero_provider_eligible"),
     )
 
 
@@ -100,20 +98,21 @@ def label_quartiles(df: DataFrame, cuts: DataFrame, by: Sequence[str]) -> DataFr
     """
     j = df.join(cuts, list(by), "left")
     rate = F.col("providers_per_10k_65p")
+    eligible = F.col("eligible_for_rate")
     quartile = (
-        F.when(~F.col("eligible_for_rate"), F.lit(None).cast("string"))
+        F.when(~eligible, F.lit(None).cast("string"))
         .when(rate <= F.col("q1_cut"), F.lit(Q1))
         .when(rate <= F.col("q2_cut"), F.lit(Q2))
         .when(rate <= F.col("q3_cut"), F.lit(Q3))
         .otherwise(F.lit(Q4))
     )
-    gap = F.when(F.col("provider_density_quartile").isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.col("provider_density_quartile") == Q1
-    )
-    return (
-        j.withColumn("provider_density_quartile", quartile)
-        .withColumn("preparedness_gap_q1", gap)
-        .drop("q1_cut", "q2_cut", "q3_cut")
+    # Eligible rows always get a quartile, so the gap flag is NULL exactly
+    # for rows that are not eligible, and true exactly for Q1.
+    gap = F.when(eligible, F.coalesce(rate <= F.col("q1_cut"), F.lit(False)))
+    return j.select(
+        *[j[c] for c in df.columns],
+        quartile.alias("provider_density_quartile"),
+        gap.alias("preparedness_gap_q1"),
     )
 
 

@@ -17,6 +17,7 @@ from careatlas.functions.ordering import first_per_group
 from careatlas.functions.text import (
     clean_text,
     digits_only,
+    digits_or_null,
     extract_zip5,
     normalize_county,
     null_tokens,
@@ -119,7 +120,7 @@ def standardize_snf(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Canonical nursing-facility rows: ``SNF_CLEAN_COLUMNS`` plus ``carry``."""
     df = _canonical(raw, SNF_COLUMNS, carry)
     return df.select(
-        F.nullif(digits_only(df.ccn), F.lit("")).alias("ccn"),
+        digits_or_null(df.ccn).alias("ccn"),
         "provider_name",
         F.upper(df.state).alias("state"),
         "county_raw",
@@ -136,7 +137,7 @@ def standardize_hha(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Canonical home-health rows: ``HHA_CLEAN_COLUMNS`` plus ``carry``."""
     df = _canonical(raw, HHA_COLUMNS, carry)
     return df.select(
-        F.nullif(digits_only(df.ccn), F.lit("")).alias("ccn"),
+        digits_or_null(df.ccn).alias("ccn"),
         "provider_name",
         F.upper(df.state).alias("state"),
         "address",
@@ -149,7 +150,7 @@ def standardize_hha(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def filter_state(df: DataFrame, state: str, state_code: str) -> DataFrame:
     """Keep one state's rows (a NULL state never matches) and tag its code."""
-    return df.filter(F.col("state") == state).withColumn("state_code", F.lit(state_code))
+    return df.filter(F.col("state") == state).select("*", F.lit(state_code).alias("state_code"))
 
 
 def attach_states(df: DataFrame, states: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ def merge_on_spine(
     require_columns(supply, ["county_geoid"], "the supply table")
     m = spine.join(demographics, [*demographic_keys, "county_geoid"], "left")
     m = m.join(supply, [*by, "county_geoid"], "left")
-    for c in ("hha_n", "snf_n", "providers_total"):
-        m = m.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("bigint")))
+    zero = F.lit(0).cast("bigint")
+    hha, snf, total = (F.coalesce(F.col(c), zero) for c in ("hha_n", "snf_n", "providers_total"))
     return m.select(
         *by,
         *[k for k in demographic_keys if k not in by],
@@ -81,12 +81,12 @@ def merge_on_spine(
         "county_name",
         "total_pop",
         "pop_65p",
-        "hha_n",
-        "snf_n",
-        "providers_total",
-        guarded_ratio("providers_total", "pop_65p", PER_RESIDENTS).alias("providers_per_10k_65p"),
-        guarded_ratio("hha_n", "pop_65p", PER_RESIDENTS).alias("hha_per_10k_65p"),
-        guarded_ratio("snf_n", "pop_65p", PER_RESIDENTS).alias("snf_per_10k_65p"),
+        hha.alias("hha_n"),
+        snf.alias("snf_n"),
+        total.alias("providers_total"),
+        guarded_ratio(total, "pop_65p", PER_RESIDENTS).alias("providers_per_10k_65p"),
+        guarded_ratio(hha, "pop_65p", PER_RESIDENTS).alias("hha_per_10k_65p"),
+        guarded_ratio(snf, "pop_65p", PER_RESIDENTS).alias("snf_per_10k_65p"),
     )
 
 

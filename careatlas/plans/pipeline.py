@@ -201,7 +201,7 @@ class CountyPipeline:
 
     def _reply_candidates(self) -> DataFrame:
         c = geography.flatten_replies(self.tables["hud_responses"], self.scope.state_code)
-        c = c.withColumn("state_code", F.substring("county_geoid", 1, 2))
+        c = c.select("*", F.substring("county_geoid", 1, 2).alias("state_code"))
         if self.scope.all_states:
             c = c.join(F.broadcast(self.stage("states").select("state_code")), "state_code")
         return c

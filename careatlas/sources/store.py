@@ -97,7 +97,7 @@ class StageStore:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as stage ``name`` (replacing any copy) and return the stored rows."""
         df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored stage if complete, else ``build()`` written and read back."""

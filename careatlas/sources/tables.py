@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careatlas.sources import schemas
+
 
 class TableSet:
     """Lazily opens ``<folder>/<name>.parquet`` tables.
 
     Opening a table only records the scan; Catalyst later prunes its columns
-    and pushes filters into the Parquet reader.
+    and pushes filters into the Parquet reader. Tables with a declared
+    layout are opened with it, which skips reading file footers to infer
+    one; ``infer=True`` reads each file's own layout instead (for registry
+    exports whose headers differ, resolved later through column aliases).
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, infer: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.infer = infer
         self._open: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -22,7 +28,10 @@ class TableSet:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._open:
-            self._open[name] = self.spark.read.parquet(self.path(name))
+            reader = self.spark.read
+            if not self.infer and name in schemas.TABLES:
+                reader = reader.schema(schemas.TABLES[name])
+            self._open[name] = reader.parquet(self.path(name))
         return self._open[name]
 
     def as_text(self, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
