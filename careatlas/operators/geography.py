@@ -70,10 +70,10 @@ def normalized_aliases(aliases: DataFrame) -> DataFrame:
 def repair_aliases(df: DataFrame, aliases: DataFrame, column: str = "county_name") -> DataFrame:
     """Replace known misspellings in ``column`` with their repaired form.
 
-    The alias list is a short curated table (one row per known misspelling),
-    so it is broadcast.
+    The alias list has one row per known misspelling; Spark broadcasts it
+    when its measured size is under the broadcast threshold.
     """
-    j = df.join(F.broadcast(aliases), df[column] == aliases.alias_from, "left")
+    j = df.join(aliases, df[column] == aliases.alias_from, "left")
     repaired = F.coalesce(F.col("alias_to"), df[column]).alias(column)
     return j.select(*[repaired if c == column else df[c] for c in df.columns])
 

@@ -156,9 +156,9 @@ def filter_state(df: DataFrame, state: str, state_code: str) -> DataFrame:
 def attach_states(df: DataFrame, states: DataFrame) -> DataFrame:
     """Keep rows of any listed state and tag each with its code.
 
-    ``states`` holds one row per (state, state_code); it comes from the
-    published code list, so it is bounded by the number of states and is
-    broadcast to every task.
+    ``states`` holds one row per (state, state_code). State codes are two
+    digits, so the list has at most a hundred rows and is broadcast to
+    every task.
     """
     return df.join(F.broadcast(states.select("state", "state_code")), "state", "inner")
 

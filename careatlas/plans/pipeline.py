@@ -196,14 +196,14 @@ class CountyPipeline:
     def _zcta_areas(self) -> DataFrame:
         areas = geography.zcta_areas(self.stage("zcta_relationship"))
         if self.scope.all_states:
-            areas = areas.join(F.broadcast(self.stage("states").select("state_code")), "state_code")
+            areas = areas.join(self.stage("states").select("state_code"), "state_code", "left_semi")
         return areas
 
     def _reply_candidates(self) -> DataFrame:
         c = geography.flatten_replies(self.tables["hud_responses"], self.scope.state_code)
         c = c.select("*", F.substring("county_geoid", 1, 2).alias("state_code"))
         if self.scope.all_states:
-            c = c.join(F.broadcast(self.stage("states").select("state_code")), "state_code")
+            c = c.join(self.stage("states").select("state_code"), "state_code", "left_semi")
         return c
 
     def _reply_primary(self) -> DataFrame:

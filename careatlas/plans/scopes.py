@@ -83,12 +83,15 @@ def preparedness_by_acs_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Provider counts are the same for every year; cuts are computed within
     each year. Each spine county gets one row per survey year present in the
-    extract: the year list is joined to the spine on the state code.
+    extract. The year list is a handful of values, read once, and each
+    spine row is expanded over it in place (no join).
     """
     p = CountyPipeline(spark, data_dir, TEXAS)
     acs = demographics.acs_snapshot(p.tables["acs_county"], None)
-    years = acs.select("acs_year").distinct().withColumn("state_code", F.lit(p.scope.state_code))
-    spine = p.stage("county_spine").join(F.broadcast(years), "state_code")
+    years = sorted(r.acs_year for r in acs.select("acs_year").distinct().collect() if r.acs_year is not None)
+    spine = p.stage("county_spine").select(
+        "*", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")).alias("acs_year")
+    )
     merged = supply.merge_on_spine(
         spine, acs, p.stage("county_supply"), by=["state_code"], demographic_keys=["acs_year"]
     )
