@@ -56,12 +56,40 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
-def default_store_root(spark: SparkSession) -> str | None:
-    """``<spark.checkpoint.dir>/careatlas``, or None when no checkpoint folder is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
+NAMESPACE_KEY = "careatlas.namespace"
+
+
+def checkpoint_base(spark: SparkSession) -> str | None:
+    """The shared folder named by ``spark.checkpoint.dir``, or None when unset.
+
+    The setting is read as configured. When it was set at run time through
+    ``setCheckpointDir`` (which adds a folder per Spark context), the parent
+    of that per-context folder is used, so a restarted run finds what an
+    earlier run stored.
+    """
+    try:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    return f"{root.rstrip('/')}/careatlas" if root else None
+    except Exception:
+        root = None
+    if root:
+        return root.rstrip("/")
+    live = spark.sparkContext.getCheckpointDir()
+    if live:
+        return live.rstrip("/").rsplit("/", 1)[0]
+    return None
+
+
+def default_store_root(spark: SparkSession) -> str | None:
+    """``<checkpoint folder>/careatlas[/<namespace>]``, or None without a folder.
+
+    The optional session setting ``careatlas.namespace`` keeps separate runs
+    (for example timing runs) apart inside the shared folder.
+    """
+    base = checkpoint_base(spark)
+    if base is None:
+        return None
+    ns = spark.conf.get(NAMESPACE_KEY, None)
+    return f"{base}/careatlas/{ns}" if ns else f"{base}/careatlas"
 
 
 def run_key(*parts: object) -> str:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -29,6 +30,8 @@ def spark():
         checkpoint_dir=os.path.join(scratch, "checkpoints"),
     )
     s.sparkContext.setLogLevel("ERROR")
+    # Keep this session's stored stages apart from other runs in the shared folder.
+    s.conf.set("careatlas.namespace", f"tests-{uuid.uuid4().hex[:8]}")
     yield s
 
 

@@ -112,3 +112,24 @@ def test_read_csv_inferred(spark, scratch_dir):
     path = os.path.join(scratch_dir, "inf")
     write_csv(df, path, single_file=True)
     assert dict(read_csv_inferred(spark, path).dtypes) == {"a": "int", "b": "double", "c": "string"}
+
+
+def test_store_root_is_the_configured_folder(spark):
+    from careatlas.sources.store import checkpoint_base, default_store_root
+
+    base = checkpoint_base(spark)
+    assert base
+    # No per-context folder in the path: a restarted run finds the same stages.
+    assert default_store_root(spark).startswith(base + "/careatlas")
+
+
+def test_demographics_layout_must_be_complete(spark):
+    import pytest
+
+    from careatlas.operators import demographics
+
+    partial = spark.createDataFrame([("48001", 2023, 10.0, 5.0)], "GEOID string, acs_year int, DP05_0001E double, pop_65pE double")
+    with pytest.raises(ValueError):
+        demographics.acs_snapshot(partial, 2023)
+    alt = spark.createDataFrame([("48001", 2023, 10.0, 5.0)], "GEOID string, acs_year int, total_popE double, pop_65pE double")
+    assert [tuple(r) for r in demographics.acs_snapshot(alt, 2023).collect()] == [("48001", 10.0, 5.0)]
