@@ -199,3 +199,30 @@ def preparedness_counts(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame
             _n(~F.col("preparedness_gap_q1")).alias("upper_75pct_counties"),
         ],
     )
+
+
+def release_lateness(rows: DataFrame, provider_type: str) -> DataFrame:
+    """Rows per release and how many landed a month or more after it.
+
+    ``rows`` carries ``processing_date`` (the release, yyyy-MM-01 text) and
+    ``loaded_at``. A row is late when it loaded at least one calendar month
+    after its release; ``max_months_late`` counts whole months. Releases
+    whose date does not parse form no group.
+    """
+    release = F.try_to_date(F.trim(F.col("processing_date")), "yyyy-MM-dd")
+    r = rows.select(release.alias("release"), F.col("loaded_at")).filter(F.col("release").isNotNull())
+    late = F.col("loaded_at") >= F.add_months(F.col("release"), 1).cast("timestamp")
+    months = F.floor(F.months_between(F.col("loaded_at"), F.col("release").cast("timestamp"), False))
+    g = r.groupBy("release").agg(
+        F.count(F.lit(1)).alias("rows"),
+        _n(late).alias("late_rows"),
+        F.max(F.when(late, months)).cast("int").alias("max_months_late"),
+    )
+    return g.select(
+        F.lit(provider_type).alias("provider_type"),
+        F.date_format("release", "yyyy-MM-dd").alias("processing_date"),
+        "rows",
+        "late_rows",
+        round_half_even(100 * F.col("late_rows") / F.col("rows"), 2).alias("late_pct"),
+        "max_months_late",
+    )

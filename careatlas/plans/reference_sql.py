@@ -459,3 +459,30 @@ def _blank_trimmed(c: str) -> str:
 REGISTRY_NULL_TOKENS_SQL = (
     "SELECT " + ", ".join(_blank_trimmed(c) for c in _HHA_REGISTRY_TEXT) + ", loaded_at FROM hha_registry"
 )
+
+
+def _lateness(table: str, kind: str) -> str:
+    return f"""
+SELECT '{kind}' AS provider_type, strftime(release, '%Y-%m-%d') AS processing_date, count(*) AS rows,
+       count(*) FILTER (WHERE loaded_at >= CAST(release + INTERVAL 1 MONTH AS TIMESTAMP)) AS late_rows,
+       round_even(100 * count(*) FILTER (WHERE loaded_at >= CAST(release + INTERVAL 1 MONTH AS TIMESTAMP)) / count(*) * 100, 0) / 100 AS late_pct,
+       CAST(max(CASE WHEN loaded_at >= CAST(release + INTERVAL 1 MONTH AS TIMESTAMP)
+                     THEN (year(loaded_at) - year(release)) * 12 + month(loaded_at) - month(release)
+                          - CASE WHEN day(loaded_at) < day(release) THEN 1 ELSE 0 END END) AS INTEGER) AS max_months_late
+FROM (SELECT TRY_CAST(trim(processing_date) AS DATE) AS release, loaded_at FROM {table})
+WHERE release IS NOT NULL GROUP BY release"""
+
+
+RELEASE_LATENESS_PROFILE_SQL = _lateness("snf_registry", "snf") + " UNION ALL " + _lateness("hha_registry", "hha")
+
+PROVIDER_COUNTY_CHANGES_SQL = _chain(TEXAS_STATES, release=True) + """,
+per_release AS (
+  SELECT provider_type, ccn, processing_date, min(county_geoid) AS county_geoid
+  FROM (SELECT 'snf' AS provider_type, ccn, processing_date, geoid AS county_geoid FROM snf_geo
+        UNION ALL SELECT 'hha', ccn, processing_date, county_geoid FROM hha_geo)
+  WHERE ccn IS NOT NULL GROUP BY ALL),
+lagged AS (
+  SELECT *, lag(processing_date) OVER w AS previous_release, lag(county_geoid) OVER w AS previous_county_geoid
+  FROM per_release WINDOW w AS (PARTITION BY provider_type, ccn ORDER BY processing_date))
+SELECT provider_type, ccn, previous_release, processing_date, previous_county_geoid, county_geoid
+FROM lagged WHERE previous_release IS NOT NULL AND county_geoid IS DISTINCT FROM previous_county_geoid"""

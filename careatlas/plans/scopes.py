@@ -119,3 +119,54 @@ __all__ = [
     "preparedness_by_acs_year",
     "supply_by_release",
 ]
+
+
+def release_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registry and monthly release: rows, rows loaded a month or more late,
+    their percentage and the longest delay in whole months (all states).
+
+    Late landings shift a release's supply after it was first reported, so
+    this report shows how much each release kept changing.
+    """
+    p = CountyPipeline(spark, data_dir, TEXAS, store_root=None)
+    snf = quality.release_lateness(p.tables["snf_registry"], "snf")
+    hha = quality.release_lateness(p.tables["hha_registry"], "hha")
+    return snf.unionByName(hha)
+
+
+def provider_county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers whose assigned county differs from the previous release they appear in.
+
+    Each release is cleaned, deduplicated and matched on its own (as in the
+    per-release supply); then, per provider type and id, a window ordered by
+    release compares each release's county with the one before. Rows without
+    an id cannot be followed and are left out; each window holds one row per
+    release of one provider, so no key can grow large.
+    """
+    from pyspark.sql import Window
+
+    p = CountyPipeline(spark, data_dir, TEXAS, Settings(by_release=True))
+    s = p.stage("snf_geocoded").select(
+        F.lit("snf").alias("provider_type"), "ccn", "processing_date", F.col("geoid").alias("county_geoid")
+    )
+    h = p.stage("hha_geocoded").select(
+        F.lit("hha").alias("provider_type"), "ccn", "processing_date", "county_geoid"
+    )
+    rows = s.unionByName(h).filter(F.col("ccn").isNotNull())
+    per_release = rows.groupBy("provider_type", "ccn", "processing_date").agg(
+        F.min("county_geoid").alias("county_geoid")
+    )
+    w = Window.partitionBy("provider_type", "ccn").orderBy("processing_date")
+    lagged = per_release.select(
+        "*",
+        F.lag("processing_date").over(w).alias("previous_release"),
+        F.lag("county_geoid").over(w).alias("previous_county_geoid"),
+    )
+    changed = lagged.filter(
+        F.col("previous_release").isNotNull()
+        & ~F.col("county_geoid").eqNullSafe(F.col("previous_county_geoid"))
+    )
+    return changed.select(
+        "provider_type", "ccn", "previous_release", "processing_date",
+        "previous_county_geoid", "county_geoid",
+    )

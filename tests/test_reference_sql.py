@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from careatlas.plans import jobs, reference_sql, scopes
+from careatlas.plans import jobs, reference_sql, refresh, scopes
 from tests.frames import duck, duck_rows, same_rows, spark_rows
 
 CASES = {
@@ -60,6 +60,12 @@ CASES = {
     "all_states_match_summary": (scopes.all_states_match_summary, reference_sql.ALL_STATES_MATCH_SUMMARY_SQL),
     "preparedness_by_acs_year": (scopes.preparedness_by_acs_year, reference_sql.PREPAREDNESS_BY_ACS_YEAR_SQL),
     "supply_by_release": (scopes.supply_by_release, reference_sql.SUPPLY_BY_RELEASE_SQL),
+    "release_lateness_profile": (scopes.release_lateness_profile, reference_sql.RELEASE_LATENESS_PROFILE_SQL),
+    "provider_county_changes": (scopes.provider_county_changes, reference_sql.PROVIDER_COUNTY_CHANGES_SQL),
+    "registry_null_tokens": (jobs.registry_null_tokens, reference_sql.REGISTRY_NULL_TOKENS_SQL),
+    "hud_cache_refresh": (refresh.hud_cache_refresh, reference_sql.HUD_CACHE_REFRESH_SQL),
+    "stage_table_roundtrip": (refresh.stage_table_roundtrip, reference_sql.COUNTY_DEMOGRAPHICS_MERGE_SQL),
+    "acs_snapshot_stored": (jobs.acs_snapshot, reference_sql.ACS_SNAPSHOT_SQL),
 }
 
 
