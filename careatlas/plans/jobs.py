@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.operators import geography, quality, reports, scoring, standardize, supply
+from careatlas.operators.approximate import approx_county_supply, approx_top_values
+from careatlas.plans import outputs
+from careatlas.plans.outputs import SCATTER_COLUMNS
 from careatlas.plans.pipeline import METRICS_COLUMNS, TEXAS, CountyPipeline, Settings
 
 SNF_COLUMNS = standardize.SNF_CLEAN_COLUMNS
@@ -278,12 +281,6 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return pts.select(*SCATTER_COLUMNS)
 
 
-SCATTER_COLUMNS = (
-    "county_geoid", "county_name", "aging_share", "providers_per_10k_65p",
-    "eligible_for_rate", "point_group", "group_order",
-)
-
-
 def trim_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Axis trimming bounds of the scatter."""
     pts = scoring.scatter_points(texas(spark, data_dir).stage("county_metrics"))
@@ -335,20 +332,16 @@ def county_preparedness(spark: SparkSession, data_dir: str) -> DataFrame:
     resumes after the last stored stage; writes the county metrics table and
     the threshold, count, quartile and zero-provider reports.
     """
-    from careatlas.plans import refresh
-
     p = texas(spark, data_dir)
     for name in FLAGSHIP_STAGES:
         p.materialize(name)
-    refresh.write_reports(p, refresh.PREPAREDNESS_REPORTS)
+    outputs.write_reports(p, outputs.PREPAREDNESS_REPORTS)
     return county_metrics(p)
 
 
 # ------------------------------------------------------------ approximate
 def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct provider counts per county from HyperLogLog++ sketches."""
-    from careatlas.operators.approximate import approx_county_supply
-
     p = texas(spark, data_dir)
     est = approx_county_supply(p.stage("snf_geocoded"), p.stage("hha_geocoded"), by=["state_code"])
     return est.select(*SUPPLY_COLUMNS)
@@ -356,8 +349,6 @@ def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hha_top_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent ZIPs of every raw agency row (all states, before dedup), from a sketch."""
-    from careatlas.operators.approximate import approx_top_values
-
     p = texas(spark, data_dir)
     rows = standardize.standardize_hha(p.tables.as_text("hha_registry"))
     return approx_top_values(rows, "zip", 25)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +57,6 @@ class Settings:
     use_cache: bool = True
     use_replies: bool = True
     by_release: bool = False
-    extra: tuple = field(default_factory=tuple)
 
 
 SNF_ORDER = [c for c in standardize.SNF_CLEAN_COLUMNS if c != "ccn"]
@@ -234,8 +233,7 @@ class CountyPipeline:
         )
 
     def _spine(self) -> DataFrame:
-        spine = geography.county_spine(self.tables["fips_codes"], self.scope.state_code)
-        return spine
+        return geography.county_spine(self.tables["fips_codes"], self.scope.state_code)
 
     def _acs(self) -> DataFrame:
         year = self.settings.acs_year
@@ -260,10 +258,6 @@ class CountyPipeline:
         return scoring.quartile_cuts(flagged, ["state_code"])
 
     # ------------------------------------------------------------ helpers
-    def without_keys(self, df: DataFrame, columns) -> DataFrame:
-        """Project a keyed stage onto the published single-state columns."""
-        return df.select(*columns)
-
     def with_state(self, df: DataFrame) -> DataFrame:
         """Add the two-letter ``state`` of each row's ``state_code``."""
         states = self.stage("states").select("state", "state_code")

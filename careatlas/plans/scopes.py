@@ -7,7 +7,7 @@ plan instead of a loop of small jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careatlas.operators import demographics, quality, scoring, supply
@@ -143,8 +143,6 @@ def provider_county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     an id cannot be followed and are left out; each window holds one row per
     release of one provider, so no key can grow large.
     """
-    from pyspark.sql import Window
-
     p = CountyPipeline(spark, data_dir, TEXAS, Settings(by_release=True))
     s = p.stage("snf_geocoded").select(
         F.lit("snf").alias("provider_type"), "ccn", "processing_date", F.col("geoid").alias("county_geoid")
