@@ -21,6 +21,7 @@ from careatlas.functions.text import (
     squish,
     title_words,
     trim_blanks,
+    trim_space,
 )
 
 __all__ = [
@@ -43,4 +44,5 @@ __all__ = [
     "squish",
     "title_words",
     "trim_blanks",
+    "trim_space",
 ]

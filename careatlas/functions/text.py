@@ -51,6 +51,11 @@ def clean_text(c: Column | str) -> Column:
     return F.when(c.rlike(_BLANK_OR_TOKEN), F.lit(None).cast("string")).otherwise(squish(c))
 
 
+def trim_space(c: Column | str) -> Column:
+    """Trim white space (any Unicode space, tab or line break) from both ends only."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def trim_blanks(c: Column | str) -> Column:
     """Trim leading and trailing spaces and tabs only; inner text is kept."""
     return F.trim(_col(c), F.lit(" \t"))

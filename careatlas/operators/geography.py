@@ -255,8 +255,10 @@ def zip5_with_overrides(agencies: DataFrame) -> DataFrame:
     """Keep the ingest ZIP as ``zip_raw`` and derive ``zip5`` with known fixes.
 
     The one known bad record: a Texarkana, TX agency at 3505 Summerhill is
-    listed under ZIP 75502 but lies in 75503.
+    listed under ZIP 75502 but lies in 75503. Fails when there is no ``zip``.
     """
+    if "zip" not in agencies.columns:
+        raise ValueError(f"the agency table has no zip column; has {agencies.columns}")
     zip5 = format_zip5(F.col("zip"))
     fix = (
         (F.col("state") == "TX")

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.text import clean_text
+from careatlas.functions.text import trim_space
 from careatlas.operators import demographics, geography, scoring, standardize, supply
 from careatlas.sources.store import StageStore, default_store_root, path_exists, run_key, snapshot
 from careatlas.sources.tables import TableSet
@@ -154,7 +154,7 @@ class CountyPipeline:
         else:
             rows = standardize.filter_state(rows, self.scope.state, self.scope.state_code)
         if self.settings.by_release:
-            rows = rows.withColumn("processing_date", clean_text("processing_date")).filter(
+            rows = rows.withColumn("processing_date", trim_space("processing_date")).filter(
                 F.col("processing_date").isNotNull()
             )
         return rows

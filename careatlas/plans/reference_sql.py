@@ -54,7 +54,7 @@ def _nl(cols: list[str]) -> str:
 def _chain(states: str, release: bool = False, year: int | None = 2023) -> str:
     """The shared CTE chain; ``states`` selects (state, state_code) rows."""
     rel = ", processing_date" if release else ""
-    rel_sel = f", {_clean('processing_date')} AS processing_date" if release else ""
+    rel_sel = f", regexp_replace(processing_date, '^{_WS}|{_WS}$', '', 'g') AS processing_date" if release else ""
     rel_filter = "AND processing_date IS NOT NULL" if release else ""
     snf_order = _nl(["provider_name", "state", "county_raw", "city", "zip", "latitude", "longitude", "county_name"])
     hha_order = _nl(["provider_name", "state", "address", "city", "zip", "phone"])
