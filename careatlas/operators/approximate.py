@@ -18,22 +18,31 @@ def approx_county_supply(
     facilities: DataFrame,
     agencies: DataFrame,
     by: Sequence[str] = (),
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
-    """Like ``county_supply`` with HyperLogLog++ distinct counts.
+    """Like ``county_supply`` with HyperLogLog distinct counts (DataSketches).
 
-    One aggregation replaces the exact distinct-then-count pair; the
-    relative standard deviation ``rsd`` bounds the error of each count.
-    A county with rows but no CCN still appears, with 0.
+    One aggregation replaces the exact distinct-then-count pair. A sketch
+    stays a short list of hashes while a county has few providers and grows
+    to at most ``2**lg_config_k`` four-bit registers (8 KiB at the default),
+    so the partial sketches that cross the shuffle are small; the relative
+    standard error is about ``1.04 / sqrt(2**lg_config_k)`` (0.8 %). A county
+    with rows but no CCN still appears, with 0. Sketches are mergeable, so
+    per-release or per-region sketches could be unioned later.
     """
     rows = provider_rows(facilities, agencies, by).filter(
         F.col("county_geoid").isNotNull() & (F.col("county_geoid") != "")
     )
-    g = rows.groupBy(*by, "county_geoid").agg(
-        F.approx_count_distinct(F.when(F.col("ptype") == "hha", F.col("ccn")), rsd).alias("hha_n"),
-        F.approx_count_distinct(F.when(F.col("ptype") == "snf", F.col("ccn")), rsd).alias("snf_n"),
+
+    def sketch(ptype: str):
+        return F.hll_sketch_agg(F.when(F.col("ptype") == ptype, F.col("ccn")), lg_config_k)
+
+    g = rows.groupBy(*by, "county_geoid").agg(sketch("hha").alias("_hha"), sketch("snf").alias("_snf"))
+    hha = F.hll_sketch_estimate("_hha").cast("bigint")
+    snf = F.hll_sketch_estimate("_snf").cast("bigint")
+    return g.select(
+        *by, "county_geoid", hha.alias("hha_n"), snf.alias("snf_n"), (hha + snf).alias("providers_total")
     )
-    return g.withColumn("providers_total", F.col("hha_n") + F.col("snf_n"))
 
 
 def approx_top_values(

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from careatlas.operators import standardize
 from careatlas.plans import jobs
 
 
-def test_approx_distinct_within_bounds(spark, sf001):
-    est = {r.county_geoid: r for r in jobs.approx_distinct_providers(spark, sf001).collect()}
-    exact = {r.county_geoid: r for r in jobs.county_supply_rollup(spark, sf001).collect()}
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_approx_distinct_within_bounds(spark, sf001, odd, dataset):
+    folder = odd if dataset == "odd" else sf001
+    est = {r.county_geoid: r for r in jobs.approx_distinct_providers(spark, folder).collect()}
+    exact = {r.county_geoid: r for r in jobs.county_supply_rollup(spark, folder).collect()}
     assert set(est) == set(exact)
     for k, c in exact.items():
         for col in ("hha_n", "snf_n"):
