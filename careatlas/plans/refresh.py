@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.numbers import plain_double_text
+from careatlas.functions.text import format_geoid
 from careatlas.operators import geography, supply
 from careatlas.plans import jobs
 from careatlas.plans.outputs import ALL_REPORTS, STAGE_TABLES, report_dir, write_reports
@@ -97,7 +98,9 @@ def report_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{root}/county_metrics_csv"
     if not path_complete(spark, path):
         write_csv(jobs.county_metrics(p), path, single_file=True)
-    return read_csv_inferred(spark, path)
+    back = read_csv_inferred(spark, path)
+    # Inference reads county codes as numbers; restore them as zero-padded text.
+    return back.withColumn("county_geoid", format_geoid(F.col("county_geoid").cast("string")))
 
 
 def stage_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,12 +60,13 @@ NAMESPACE_KEY = "careatlas.namespace"
 
 
 def checkpoint_base(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, or None when unset.
+    """The shared folder named by ``spark.checkpoint.dir``.
 
     The setting is read as configured. When it was set at run time through
     ``setCheckpointDir`` (which adds a folder per Spark context), the parent
     of that per-context folder is used, so a restarted run finds what an
-    earlier run stored.
+    earlier run stored. Without either, the session's SQL warehouse folder
+    (its designated table storage) is used.
     """
     try:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -76,7 +77,8 @@ def checkpoint_base(spark: SparkSession) -> str | None:
     live = spark.sparkContext.getCheckpointDir()
     if live:
         return live.rstrip("/").rsplit("/", 1)[0]
-    return None
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    return warehouse.rstrip("/") if warehouse else None
 
 
 def default_store_root(spark: SparkSession) -> str | None:

@@ -90,6 +90,8 @@ def test_report_readback_infers_types(spark, odd):
     back = refresh.report_readback(spark, odd)
     types = dict(back.dtypes)
     assert types["pop_65p"] == "double" and types["hha_n"] in ("int", "bigint")
+    assert types["county_geoid"] == "string"
+    assert {len(r.county_geoid) for r in back.select("county_geoid").collect()} == {5}
     assert back.count() == jobs.county_preparedness(spark, odd).count()
 
 
