@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from careatlas.functions.text import trim_space
 from careatlas.operators import demographics, geography, scoring, standardize, supply
+from careatlas.sources import schemas
 from careatlas.sources.store import StageStore, default_store_root, path_exists, run_key, snapshot
 from careatlas.sources.tables import TableSet
 
@@ -213,7 +214,7 @@ class CountyPipeline:
             "zip5", "county_geoid", "hud_tot_ratio", "match_source", "retrieval_date"
         )
         if self.cache_log and path_exists(self.spark, self.cache_log):
-            log = self.spark.read.parquet(self.cache_log).select(*cache.columns)
+            log = self.spark.read.schema(schemas.HUD_CACHE).parquet(self.cache_log).select(*cache.columns)
             cache = cache.unionByName(log)
         return cache
 

@@ -18,8 +18,9 @@ from careatlas.operators import geography, supply
 from careatlas.plans import jobs
 from careatlas.plans.outputs import ALL_REPORTS, STAGE_TABLES, report_dir, write_reports
 from careatlas.plans.pipeline import TEXAS, CountyPipeline, Settings
+from careatlas.sources import schemas
 from careatlas.sources.csv import read_csv_inferred, write_csv
-from careatlas.sources.store import default_store_root, path_complete
+from careatlas.sources.store import default_store_root, path_complete, path_exists
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from raw registries to metrics, then every report.
@@ -132,12 +133,18 @@ def resolved_by_replies(p: CountyPipeline, as_of) -> DataFrame:
 def append_cache_rows(p: CountyPipeline, as_of=None) -> DataFrame | None:
     """Append this run's resolved ZIPs to the cache log as a new batch folder.
 
-    Earlier batches are never rewritten. Returns the appended rows as stored.
+    Earlier batches are never rewritten, and ZIPs the log already holds are
+    not appended again (a rerun that reuses stored stages adds nothing).
+    Returns the appended rows as stored.
     """
     if not p.cache_log:
         return None
+    rows = resolved_by_replies(p, as_of)
+    if path_exists(p.spark, p.cache_log):
+        logged = p.spark.read.schema(schemas.HUD_CACHE).parquet(p.cache_log).select("zip5")
+        rows = rows.join(logged, "zip5", "left_anti")
     batch = f"{p.cache_log}/batch={uuid.uuid4().hex}"
-    resolved_by_replies(p, as_of).write.mode("overwrite").parquet(batch)
+    rows.write.mode("overwrite").parquet(batch)
     return p.spark.read.parquet(batch)
 
 
