@@ -115,9 +115,10 @@ class CountyPipeline:
         """Write stage ``name`` unless stored, and return the stored rows."""
         if self.store.root is None:
             return self.stage(name)
-        if not self.store.has(name):
-            self.store.write(name, self._builders()[name]())
-        self._memo[name] = self.store.read(name)
+        if self.store.has(name):
+            self._memo[name] = self.store.read(name)
+        else:
+            self._memo[name] = self.store.write(name, self._builders()[name]())
         return self._memo[name]
 
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:

@@ -135,3 +135,21 @@ def test_demographics_layout_must_be_complete(spark):
         demographics.acs_snapshot(partial, 2023)
     alt = spark.createDataFrame([("48001", 2023, 10.0, 5.0)], "GEOID string, acs_year int, total_popE double, pop_65pE double")
     assert [tuple(r) for r in demographics.acs_snapshot(alt, 2023).collect()] == [("48001", 10.0, 5.0)]
+
+
+def test_reports_export_as_single_files(spark, odd):
+    out = refresh.report_csv_export(spark, odd).collect()
+    for r in out:
+        local = r.path.replace("file:", "")
+        parts = [f for f in os.listdir(local) if f.startswith("part-")]
+        if r.kind == "report":
+            assert len(parts) == 1, r.name
+
+
+def test_csv_strings_with_embedded_newlines(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "multi.csv")
+    with open(path, "w") as f:
+        # Made-up registry export: a quoted name spans two lines.
+        f.write('ccn,provider_name\n"45001","Acme\nHome Care"\n"45002",NA\n')
+    rows = sorted((r.ccn, r.provider_name) for r in read_csv_strings(spark, path, multiline=True).collect())
+    assert rows == [("45001", "Acme\nHome Care"), ("45002", None)]
