@@ -61,14 +61,22 @@ def _run(
         if on_batch is not None:
             on_batch(batch_id)
 
-    q = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    # A new stream fixes its number of state partitions in the checkpoint;
+    # start it with at most one per task slot. A restarted stream keeps its own.
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        q = (
+            winners.writeStream.outputMode("update")
+            .foreachBatch(upsert)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
 
 
 def _state_root(spark: SparkSession, name: str, source: str, root: str | None) -> str:
