@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.operators.supply import provider_rows
+from careatlas.operators.supply import provider_rows, valid_keys
 
 
 def approx_county_supply(
@@ -30,9 +30,7 @@ def approx_county_supply(
     with rows but no CCN still appears, with 0. Sketches are mergeable, so
     per-release or per-region sketches could be unioned later.
     """
-    rows = provider_rows(facilities, agencies, by).filter(
-        F.col("county_geoid").isNotNull() & (F.col("county_geoid") != "")
-    )
+    rows = valid_keys(provider_rows(facilities, agencies, by), "county_geoid")
 
     def sketch(ptype: str):
         return F.hll_sketch_agg(F.when(F.col("ptype") == ptype, F.col("ccn")), lg_config_k)

@@ -16,6 +16,15 @@ ELIGIBLE_STATUS = "Eligible (ranked)"
 OTHER_STATUS = "Not eligible / not ranked"
 
 
+def union_labelled(parts: dict[str, DataFrame], label: str = "rank_group") -> DataFrame:
+    """Stack tables by column name, keeping duplicates, each tagged with its label."""
+    tagged = [df.select(F.lit(name).alias(label), *df.columns) for name, df in parts.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def top_supply(supply: DataFrame, k: int = 10) -> DataFrame:
     """Counties by total providers descending, then code; the first ``k``."""
     return (
@@ -33,13 +42,9 @@ def top_bottom_counties(metrics: DataFrame, k: int = 5) -> DataFrame:
     """
     e = metrics.filter(F.col("eligible_for_rate"))
     keys = ["providers_per_10k_65p", "providers_total", "pop_65p", "county_geoid"]
-    bottom = e.orderBy(*[F.col(c).asc() for c in keys]).limit(k).withColumn(
-        "rank_group", F.lit(BOTTOM_GROUP)
-    )
-    top = e.orderBy(*[F.col(c).desc() for c in keys]).limit(k).withColumn(
-        "rank_group", F.lit(TOP_GROUP)
-    )
-    return bottom.unionByName(top).select(
+    bottom = e.orderBy(*[F.col(c).asc() for c in keys]).limit(k)
+    top = e.orderBy(*[F.col(c).desc() for c in keys]).limit(k)
+    return union_labelled({BOTTOM_GROUP: bottom, TOP_GROUP: top}).select(
         "rank_group",
         "county_name",
         "county_geoid",

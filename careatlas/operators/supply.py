@@ -19,6 +19,16 @@ def require_columns(df: DataFrame, columns: Sequence[str], what: str) -> None:
         raise ValueError(f"{what} lacks column(s) {missing}; has {df.columns}")
 
 
+def valid_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is neither NULL nor empty."""
+    return df.filter(F.col(key).isNotNull() & (F.col(key) != ""))
+
+
+def invalid_keys(df: DataFrame, key: str) -> DataFrame:
+    """The complement of ``valid_keys``: rows a quality report should list."""
+    return df.filter(F.col(key).isNull() | (F.col(key) == ""))
+
+
 def provider_rows(
     facilities: DataFrame, agencies: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -43,9 +53,7 @@ def county_supply(
     county; both aggregate map-side first, so a county holding a large
     share of all rows never reaches one task whole.
     """
-    rows = provider_rows(facilities, agencies, by).filter(
-        F.col("county_geoid").isNotNull() & (F.col("county_geoid") != "")
-    )
+    rows = valid_keys(provider_rows(facilities, agencies, by), "county_geoid")
     distinct = rows.select(*by, "county_geoid", "ptype", "ccn").distinct()
     g = distinct.groupBy(*by, "county_geoid").agg(
         F.count(F.when(F.col("ptype") == "hha", F.col("ccn"))).alias("hha_n"),

@@ -140,3 +140,16 @@ def test_summaries_on_empty_input(spark):
     empty_h = spark.createDataFrame([], "ccn string, zip5 string, county_geoid string")
     r = quality.zip_match_summary(empty_h).collect()[0]
     assert (r.total_rows, r.match_rate_among_rows_with_zip5) == (0, None)
+
+
+def test_union_labelled_keeps_duplicates(spark):
+    a = spark.createDataFrame([("1", 1.0)], "k string, v double")
+    b = spark.createDataFrame([("1", 1.0), ("2", None)], "k string, v double")
+    out = sorted(tuple(r) for r in reports.union_labelled({"A": a, "B": b}, "g").collect())
+    assert out == [("A", "1", 1.0), ("B", "1", 1.0), ("B", "2", None)]
+
+
+def test_valid_and_invalid_keys_partition_rows(spark):
+    df = spark.createDataFrame([("a",), ("",), (None,)], "k string")
+    assert [r.k for r in supply.valid_keys(df, "k").collect()] == ["a"]
+    assert supply.invalid_keys(df, "k").count() == 2
