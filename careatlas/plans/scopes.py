@@ -15,6 +15,7 @@ from careatlas.plans.pipeline import ALL_STATES, TEXAS, CountyPipeline, Settings
 
 
 def all_states(spark: SparkSession, data_dir: str) -> CountyPipeline:
+    """The pipeline over every state of the code list, each with its own keys."""
     return CountyPipeline(spark, data_dir, ALL_STATES)
 
 
