@@ -26,14 +26,14 @@ def one_col(spark, values, fn, dtype="string"):
 
 
 def test_clean_text_tokens_and_whitespace(spark):
-    values = ["NA", "N/A", "NULL", "", "  NA\t", "null", "n/a", " a  b\tc ", None, "N A"]
+    values = ["NA", "N/A", "NULL", "", "  NA\t", "null", "n/a", " a\u00a0\u00a0b\tc ", None, "N A"]
     assert one_col(spark, values, clean_text) == [
         None, None, None, None, None, "null", "n/a", "a b c", None, "N A",
     ]
 
 
 def test_squish_unicode_spaces(spark):
-    assert one_col(spark, [" x　 y\n"], squish) == ["x y"]
+    assert one_col(spark, ["\u2003x\u3000 y\n"], squish) == ["x y"]
 
 
 def test_digits(spark):

@@ -41,7 +41,7 @@ def registry(spark, rows):
 def test_standardize_hha_and_state_filter(spark):
     # Made-up registry rows with the kinds of dirt the exports carry.
     raw = registry(spark, [
-        ("'45-7001", " Acme Home  Care ", " tx ", "1 Main St", "Austin", "TX 78701-1234", "--"),
+        ("'45-7001", " Acme\u00a0Home  Care ", " tx ", "1 Main St", "Austin", "TX 78701-1234", "--"),
         ("457002", "Beta", "Texas", "2 Main", "Austin", "7870", "NA"),
         ("--", "Gamma", "TX", None, "NULL", "78702.0", "(555) 010-0000"),
         ("457003", "Delta", None, "3 Main", "Austin", "78703", ""),
