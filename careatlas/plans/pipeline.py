@@ -143,7 +143,6 @@ class CountyPipeline:
             "acs_snapshot": self._acs,
             "county_merged": self._merged,
             "county_metrics": self._metrics,
-            "quartile_cuts": self._cuts,
         }
 
     # ------------------------------------------------------------- states
@@ -255,10 +254,6 @@ class CountyPipeline:
     def _metrics(self) -> DataFrame:
         return score(self.stage("county_merged"), ["state_code"], self.settings.min_65p)
 
-    def _cuts(self) -> DataFrame:
-        flagged = scoring.eligibility_flags(self.stage("county_merged"), self.settings.min_65p)
-        return scoring.quartile_cuts(flagged, ["state_code"])
-
     # ------------------------------------------------------------ helpers
     def with_state(self, df: DataFrame) -> DataFrame:
         """Add the two-letter ``state`` of each row's ``state_code``."""
