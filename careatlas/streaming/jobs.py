@@ -21,7 +21,7 @@ from careatlas.operators import geography, standardize, supply
 from careatlas.plans.pipeline import HHA_ORDER, SNF_ORDER, TEXAS, CountyPipeline, Scope
 from careatlas.sources import schemas
 from careatlas.sources.store import default_store_root, run_key
-from careatlas.streaming.table import VersionedTable
+from careatlas.streaming.table import ChangeLogTable
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -51,13 +51,14 @@ def _winners(rows: DataFrame, keys: Sequence[str], order: Sequence[str], descend
 def _run(
     spark: SparkSession,
     winners: DataFrame,
-    table: VersionedTable,
-    keys: Sequence[str],
+    table: ChangeLogTable,
     checkpoint: str,
     on_batch=None,
 ) -> None:
+    """Run the stream until the available input is processed, then compact."""
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, keys, batch_id)
+        table.append(batch, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -77,6 +78,7 @@ def _run(
         q.awaitTermination()
     finally:
         spark.conf.set(key, before)
+    table.compact()
 
 
 def _state_root(spark: SparkSession, name: str, source: str, root: str | None) -> str:
@@ -119,8 +121,8 @@ def registry_stream_ingest(
     rows = standardize.filter_state(std, scope.state, scope.state_code).drop("state_code")
     order = SNF_ORDER if kind == "snf" else HHA_ORDER
     winners = _winners(rows, ["ccn"], order)
-    table = VersionedTable(spark, f"{state}/table", _clean_schema(kind))
-    _run(spark, winners, table, ["ccn"], f"{state}/checkpoint", on_batch)
+    table = ChangeLogTable(spark, f"{state}/table", _clean_schema(kind), ["ccn"])
+    _run(spark, winners, table, f"{state}/checkpoint", on_batch)
     return table.read()
 
 
@@ -157,8 +159,8 @@ def reply_stream_cache(
         F.min(min_by_order(order, descending=("tot_ratio", "res_ratio"))).alias("_w")
     )
     winners = g.select("zip5", *[F.col(f"_w.{c}").alias(c) for c in ["county_geoid", "tot_ratio", "res_ratio"]])
-    table = VersionedTable(spark, f"{state}/table", REPLY_SCHEMA)
-    _run(spark, winners, table, ["zip5"], f"{state}/checkpoint")
+    table = ChangeLogTable(spark, f"{state}/table", REPLY_SCHEMA, ["zip5"])
+    _run(spark, winners, table, f"{state}/checkpoint")
     return table.read()
 
 
@@ -200,39 +202,33 @@ def maintain_county_supply(
     Each registry stream maintains its cleaned table (one winner per
     provider id); after every micro-batch the county counts are recomputed
     from the two maintained tables and the counties whose counts changed are
-    upserted into the supply table; a county left without providers gets a
-    row with NULL counts that readers skip. A provider changes county only
-    when its winning row changes, so counts never double-count repeats or
-    releases.
+    appended to the supply table's change log; a county left without
+    providers is recorded as deleted. A provider changes county only when its
+    winning row changes, so counts never double-count repeats or releases.
     """
     p = CountyPipeline(spark, lookups_dir, TEXAS, store_root=None)
     state = _state_root(spark, "county_supply", f"{snf_source}|{hha_source}", root)
-    table = VersionedTable(spark, f"{state}/table", SUPPLY_SCHEMA)
+    table = ChangeLogTable(spark, f"{state}/table", SUPPLY_SCHEMA, ["county_geoid"])
     snf_state = _state_root(spark, "snf_clean", snf_source, root)
     hha_state = _state_root(spark, "hha_clean", hha_source, root)
-    snf_table = VersionedTable(spark, f"{snf_state}/table", _clean_schema("snf"))
-    hha_table = VersionedTable(spark, f"{hha_state}/table", _clean_schema("hha"))
-    counter = {"n": max(table.versions(), default=-1)}
+    snf_table = ChangeLogTable(spark, f"{snf_state}/table", _clean_schema("snf"), ["ccn"])
+    hha_table = ChangeLogTable(spark, f"{hha_state}/table", _clean_schema("hha"), ["ccn"])
+    counter = {"n": max(table.batches(), default=-1)}
 
     def refresh(_batch_id: int) -> None:
         counter["n"] += 1
         fresh = supply_from_clean(p, snf_table.read(), hha_table.read())
-        current = table.read(before=counter["n"])
+        current = table.read()
         changed = fresh.join(current, list(SUPPLY_SCHEMA.names), "left_anti")
-        gone = current.filter(F.col("providers_total").isNotNull()).join(
-            fresh, "county_geoid", "left_anti"
-        ).select(
-            "county_geoid",
-            *[F.lit(None).cast("bigint").alias(c) for c in ("hha_n", "snf_n", "providers_total")],
-        )
-        table.upsert(changed.unionByName(gone), ["county_geoid"], counter["n"])
+        gone = current.join(fresh, "county_geoid", "left_anti").select("county_geoid")
+        table.append(changed, counter["n"], deleted=gone)
 
     registry_stream_ingest(spark, snf_source, "snf", root, TEXAS, max_files_per_trigger, refresh)
     registry_stream_ingest(spark, hha_source, "hha", root, TEXAS, max_files_per_trigger, refresh)
-    if not table.versions():
+    if not table.batches():
         refresh(0)
-    return table.read().filter(F.col("providers_total").isNotNull())
-
+    table.compact()
+    return table.read()
 
 
 # ------------------------------------------------------------ published jobs

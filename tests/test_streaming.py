@@ -91,3 +91,26 @@ def test_supply_stream_equals_batch_rollup(spark, odd, scratch_dir):
     got = streams.maintain_county_supply(spark, snf_landing, hha_landing, odd, root, max_files_per_trigger=1)
     ok, why = same_rows(spark_rows(got), spark_rows(jobs.county_supply_rollup(spark, odd)))
     assert ok, why
+
+
+def test_change_log_upserts_deletes_replays_and_compacts(spark, scratch_dir):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from careatlas.streaming.table import ChangeLogTable
+
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    t = ChangeLogTable(spark, os.path.join(scratch_dir, "t"), schema, ["k"])
+    assert t.read().count() == 0
+
+    def rows(*r):
+        return spark.createDataFrame(list(r), schema)
+
+    t.append(rows(("a", 1), ("b", 2), (None, 3)), 0)
+    t.append(rows(("a", 10)), 1, deleted=rows(("b", None)).select("k"))
+    t.append(rows(("a", 10)), 1, deleted=rows(("b", None)).select("k"))  # a replayed batch
+    assert sorted((r.k or "", r.v) for r in t.read().collect()) == [("", 3), ("a", 10)]
+    assert sorted((r.k or "", r.v) for r in t.read(upto=0).collect()) == [("", 3), ("a", 1), ("b", 2)]
+    t.compact()
+    assert t.snapshots() == [1]
+    t.append(rows(("c", 5)), 2)
+    assert sorted((r.k or "", r.v) for r in t.read().collect()) == [("", 3), ("a", 10), ("c", 5)]
