@@ -153,3 +153,12 @@ def test_csv_strings_with_embedded_newlines(spark, scratch_dir):
         f.write('ccn,provider_name\n"45001","Acme\nHome Care"\n"45002",NA\n')
     rows = sorted((r.ccn, r.provider_name) for r in read_csv_strings(spark, path, multiline=True).collect())
     assert rows == [("45001", "Acme\nHome Care"), ("45002", None)]
+
+
+def test_cache_log_keeps_every_run(spark, odd, sf0001, scratch_dir):
+    log = os.path.join(scratch_dir, "shared_log")
+    first = refresh.hud_cache_refresh(spark, odd, as_of="2025-01-01", cache_log=log).collect()
+    second = refresh.hud_cache_refresh(spark, sf0001, as_of="2025-02-01", cache_log=log).collect()
+    kept = spark.read.parquet(log).collect()
+    assert len(kept) == len(first) + len(second)
+    assert {r.retrieval_date for r in kept} <= {"2025-01-01", "2025-02-01"}
