@@ -29,7 +29,7 @@ SUPPLY_COLUMNS = ("county_geoid", "hha_n", "snf_n", "providers_total")
 
 
 def texas(spark: SparkSession, data_dir: str, **kw) -> CountyPipeline:
-    """The single-state pipeline with the published parameters."""
+    """The single-state pipeline (Texas) with the default parameters."""
     return CountyPipeline(spark, data_dir, TEXAS, **kw)
 
 

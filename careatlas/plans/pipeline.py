@@ -50,7 +50,7 @@ ALL_STATES = Scope(None, None, "")
 
 @dataclass(frozen=True)
 class Settings:
-    """Run parameters; the defaults are those of the published analysis."""
+    """Run parameters: survey year, eligibility threshold, expected county count and lookup tiers."""
 
     acs_year: int = 2023
     min_65p: int = scoring.MIN_65P
