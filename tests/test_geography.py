@@ -84,6 +84,7 @@ def body(results, zip_key="zip", county_key="geoid"):
 
 
 def test_flatten_replies_edge_cases(spark):
+    # Made-up lookup replies: good, aliased keys, empty, missing results, truncated, error.
     r = replies(spark, [
         (1, 200, body([("75001", "48001", "0.6", 0.5), ("75001", "40001", 0.4, 0.5)])),
         (2, 200, body([("501", "48003", None, "n/a")], zip_key="ZIP", county_key="GEOID")),
@@ -102,6 +103,7 @@ def test_flatten_replies_edge_cases(spark):
 
 
 def test_flatten_uses_one_zip_key_per_reply(spark):
+    # A made-up reply whose results spell the ZIP key two ways.
     mixed = json.dumps({"data": {"results": [
         {"ZIP": "75001", "geoid": "48001", "tot_ratio": 0.5},
         {"zip": "75002", "geoid": "48003", "tot_ratio": 0.5},
@@ -141,6 +143,7 @@ def test_cache_latest_normalises_and_keeps_newest(spark):
 
 
 def test_cascade_outcomes_and_pending(spark):
+    # Made-up agencies and lookup tables covering each tier and the unmatched cases.
     agencies = spark.createDataFrame(
         [("1", "48", "75001"), ("2", "48", "75002"), ("3", "48", "75003"), ("4", "48", "75004"), ("5", "48", None)],
         "ccn string, state_code string, zip5 string",
@@ -164,6 +167,7 @@ def test_cascade_outcomes_and_pending(spark):
 
 
 def test_zip5_override_for_known_record(spark):
+    # Made-up agency rows shaped like the one known bad record, and one without an address.
     df = spark.createDataFrame(
         [("TX", "Texarkana", "3505  Summerhill Rd", "75502"), ("TX", "Texarkana", None, "75502")],
         "state string, city string, address string, zip string",

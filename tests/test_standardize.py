@@ -55,6 +55,7 @@ def test_standardize_hha_and_state_filter(spark):
 
 
 def test_dedup_lowest_name_null_last_and_null_ids_collapse(spark):
+    # Made-up provider rows: one id listed three times, and three rows without an id.
     rows = spark.createDataFrame(
         [
             Row(ccn="1", provider_name="B", state="TX", zip="1"),
