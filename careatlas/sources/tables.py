@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.sources import schemas
+from careatlas.sources.csv import read_csv_strings
+from careatlas.sources.store import path_exists
 
 
 class TableSet:
-    """Lazily opens ``<folder>/<name>.parquet`` tables.
+    """Lazily opens ``<folder>/<name>.parquet`` tables (or ``<name>.csv`` exports).
 
     Opening a table only records the scan; Catalyst later prunes its columns
     and pushes filters into the Parquet reader. Tables with a declared
@@ -26,12 +28,23 @@ class TableSet:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def csv_path(self, name: str) -> str:
+        return f"{self.folder}/{name}.csv"
+
     def __getitem__(self, name: str) -> DataFrame:
+        """The table as Parquet, or, when only ``<name>.csv`` was landed, as CSV text.
+
+        A CSV export is read with every column as text and the missing-value
+        tokens as NULL; later steps parse what they need.
+        """
         if name not in self._open:
-            reader = self.spark.read
-            if not self.infer and name in schemas.TABLES:
-                reader = reader.schema(schemas.TABLES[name])
-            self._open[name] = reader.parquet(self.path(name))
+            if not path_exists(self.spark, self.path(name)) and path_exists(self.spark, self.csv_path(name)):
+                self._open[name] = read_csv_strings(self.spark, self.csv_path(name))
+            else:
+                reader = self.spark.read
+                if not self.infer and name in schemas.TABLES:
+                    reader = reader.schema(schemas.TABLES[name])
+                self._open[name] = reader.parquet(self.path(name))
         return self._open[name]
 
     def as_text(self, name: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -50,3 +50,25 @@ def test_reconciliation_matches_supply(spark, sf001):
     r = jobs.supply_rollup_reconciliation(spark, sf001).collect()[0]
     sup = jobs.county_supply_rollup(spark, sf001).agg(F.sum("providers_total")).collect()[0][0]
     assert r.total_providers_counted == sup == r.total_hha_counted + r.total_snf_counted
+
+
+@pytest.fixture(scope="module")
+def csv_landed(spark, odd, tmp_path_factory):
+    """The odd tables with both registries landed as CSV exports instead of Parquet."""
+    from careatlas.sources.csv import write_csv
+
+    folder = str(tmp_path_factory.mktemp("csv_landed"))
+    for t in TABLES:
+        df = spark.read.parquet(os.path.join(odd, f"{t}.parquet"))
+        if t in ("hha_registry", "snf_registry"):
+            write_csv(df.repartition(3), os.path.join(folder, f"{t}.csv"))
+        else:
+            df.write.parquet(os.path.join(folder, f"{t}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["hha_ingest", "snf_ingest", "county_supply_rollup", "county_preparedness"])
+def test_csv_landed_registries_give_the_same_results(spark, odd, csv_landed, name):
+    job = getattr(jobs, name)
+    ok, why = same_rows(spark_rows(job(spark, csv_landed)), spark_rows(job(spark, odd)))
+    assert ok, why
