@@ -67,7 +67,8 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export = f"{root}/export-{uuid.uuid4().hex[:8]}"
     outputs = []
     for name in STAGE_TABLES:
-        df = p.stage(name)
+        # Stored once (or reused), so no stage's upstream work is repeated per export.
+        df = p.materialize(name)
         keep = [c for c, t in df.dtypes if t != "binary"]
         write_csv(df.select(*keep), f"{export}/stages/{name}")
         outputs.append(("stage", name, f"{export}/stages/{name}"))
