@@ -10,6 +10,8 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
+    initial_partitions: int | None = None,
+    advisory_partition_mb: int | None = None,
 ) -> SparkSession:
     """Create or reuse a session with adaptive execution and UTC time.
 
@@ -17,6 +19,11 @@ def build_session(
     when a side is small, sort-merge with skew splitting otherwise) and
     coalesces small shuffle partitions. ``checkpoint_dir`` is applied only
     when the session has none, so a cluster's shared setting always wins.
+
+    For large inputs, ``initial_partitions`` sets how many partitions a
+    shuffle starts with (about the shuffled bytes divided by the advisory
+    size, so each fits in executor memory without spilling), and
+    ``advisory_partition_mb`` the size adaptive execution coalesces towards.
     """
     b = SparkSession.builder.appName(app)
     if master:
@@ -31,6 +38,10 @@ def build_session(
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if initial_partitions:
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(initial_partitions)
+    if advisory_partition_mb:
+        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = f"{int(advisory_partition_mb)}m"
     for k, v in conf.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
