@@ -18,3 +18,9 @@ def test_runs_a_job_to_csv(spark, odd, scratch_dir):
     assert main(["preparedness_counts", "--data", odd, "--out", out, "--format", "csv"]) == 0
     rows = spark.read.option("header", True).csv(out).collect()
     assert len(rows) == 1 and int(rows[0].counties_total) == 254
+
+
+def test_runs_a_job_to_parquet(spark, odd, scratch_dir):
+    out = os.path.join(scratch_dir, "spine")
+    assert main(["county_spine", "--data", odd, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 254
