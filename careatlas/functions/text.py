@@ -92,10 +92,12 @@ def title_words(c: Column | str) -> Column:
     """Upper-case the first letter of each word and lower-case the rest.
 
     Words are split at spaces and at hyphens, so ``miami-dade`` gives
-    ``Miami-Dade``. Casing follows Unicode rules.
+    ``Miami-Dade``. Casing follows Unicode rules. ``initcap`` starts words
+    only after spaces, so a space is put after every hyphen first and taken
+    out again afterwards; all three steps stay inside generated code.
     """
-    parts = F.split(_col(c), "-")
-    return F.array_join(F.transform(parts, lambda w: F.initcap(w)), "-")
+    spaced = F.replace(_col(c), F.lit("-"), F.lit("- "))
+    return F.replace(F.initcap(spaced), F.lit("- "), F.lit("-"))
 
 
 def normalize_county(c: Column | str, empty_to_null: bool = True) -> Column:
