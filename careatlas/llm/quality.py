@@ -113,21 +113,21 @@ def risk_controlled_cutoffs(good: DataFrame, risk: float = 0.02, error: float =
 
     Values are whole numbers up to 1,000, so counts per value stay small.
     """
-    counts = good.unpivot("stratum", list(RULES), "rule", "value").groupBy("stratum", "rule", "value").count()
+    counts = stored(good.unpivot("stratum", list(RULES), "rule", "value").groupBy("stratum", "rule", "value").count(), "values")
+    tests = counts.select("stratum").distinct().count() * len(RULES)
     group = Window.partitionBy("stratum", "rule")
     above = F.sum("count").over(group.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1))
     tested = counts.select(
         "stratum", "rule", "value", F.coalesce(above, F.lit(0)).alias("rejected"), F.sum("count").over(group).alias("texts"))
-    tests = good.agg((F.count_distinct(F.coalesce("stratum", F.lit(""))) * len(RULES)).alias("tests"))
-    proven = binomial_tail(F.col("rejected"), F.col("texts"), risk / len(RULES)) <= error / F.col("tests")
-    lowest = tested.crossJoin(F.broadcast(tests)).where(proven).groupBy("stratum", "rule").agg(F.min("value").alias("cutoff"))
+    proven = binomial_tail(F.col("rejected"), F.col("texts"), risk / len(RULES)) <= error / max(tests, 1)
+    lowest = tested.where(proven).groupBy("stratum", "rule").agg(F.min("value").alias("cutoff"))
     return lowest.groupBy("stratum").agg(*[
         F.max(F.when(F.col("rule") == rule, F.greatest("cutoff", F.lit(least)))).alias(rule)
         for rule, least in RULES.items()])
 
 
-def _judged(docs: DataFrame, labels: DataFrame, measures: str, stratum: str, kept: str) -> DataFrame:
-    measured = stored(with_measures(docs, measures), "measured")
+def _judged(measured: DataFrame, labels: DataFrame, measures: str, stratum: str, kept: str) -> DataFrame:
+    """Stored rows with measures, and whether each passes the base rules and its stratum's cutoffs."""
     m = F.col(measures)
     good_ids = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     good = (
@@ -152,7 +152,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return their row. Without labels only the base rules reject. Other columns
     are ignored.
     """
-    judged = _judged(docs.select("doc_id", "text", "lang").select("doc_id", "lang", "text"), labels, "m", "lang", "kept")
+    measured = stored(with_measures(docs.select("doc_id", "lang", "text"), "m").drop("text"), "measured")
+    judged = _judged(measured, labels, "m", "lang", "kept")
     m = F.col("m")
     return judged.select(
         "doc_id", *[m[x].alias(x) for x in MEASURES], base_failed(m).alias("base_failed"), "kept")
@@ -161,4 +162,5 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns."""
     measures, kept = spare_names(docs, "measures", "kept")
-    return _judged(docs, labels, measures, "lang", kept).where(F.col(kept)).select(*docs.columns)
+    measured = stored(with_measures(docs, measures), "measured")
+    return _judged(measured, labels, measures, "lang", kept).where(F.col(kept)).select(*docs.columns)
