@@ -15,7 +15,17 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # such spaces can be encoded one by one. Runs of spaces stay with what follows.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 _OTHER_SPACE = re.compile(r" (?:\s|$)")
-MAX_WORDS = 400_000
+# Byte-level BPE also starts a new token between a letter or digit and one of ``.,`` or a
+# line end, and after a single line end. New words are cut there too, as they repeat more often without them.
+_INNER_CUT = re.compile(r"(?<=[^\W_])(?=[.,\n])|(?<=[.,])(?=[^\W_]|\n)|(?<=\S\n)(?=[^\W_])")
+_LATIN = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+MAX_WORDS = 1_000_000
+
+
+def byte_letters() -> dict[int, str]:
+    """How byte-level BPE writes bytes: printable Latin-1 as itself, others from U+0100 on in order."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {b: chr(0x100 + i) for i, b in enumerate(b for b in range(0x100) if b not in plain)}
 
 
 def spaced_parts(text: str) -> list[str]:
@@ -44,13 +54,26 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = byte_letters()
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found))
+    def _merged(self, word: str) -> bytes:
+        """The ids of Latin letters after at most one space: one unit, so merging it is all."""
+        if word.isascii():
+            written = word.replace(" ", self.letters[0x20])
+        else:
+            written = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        known, latin = self.known, _LATIN.fullmatch
+        cut = {w: _INNER_CUT.split(w) for w in words if not latin(w)}
+        new = words.difference(cut).union(*cut.values()).difference(known)
+        known.update([(w, self._merged(w)) for w in new if latin(w)])
+        others = [w for w in new if w not in known]
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, found))
+        known.update((w, b"".join([known[p] for p in parts])) for w, parts in cut.items() if len(parts) > 1)
 
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -59,11 +82,12 @@ class WordEncoder:
             for text in some:
                 first, *rest = spaced_parts(text)
                 cut.append([first, *map(" ".__add__, rest)])
-            wanted = set().union(*cut)
-            new = wanted.difference(self.known)
+            words = set().union(*cut)
+            new = words.difference(self.known)
             if len(self.known) + len(new) > MAX_WORDS:
-                new = wanted
-            self._learn(list(new))
+                self.known.clear()
+                new = words
+            self._learn(new)
             get = self.known.__getitem__
             for parts in cut:
                 yield b"".join(map(get, parts))
