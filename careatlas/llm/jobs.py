@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.llm import exact_dedup, html_text, mixing, packing, quality, secrets, simhash, token_counts, url_filter
+from careatlas.llm import exact_dedup, html_text, language_model, mixing, packing, quality, secrets, simhash, token_counts, url_filter
 from careatlas.llm.common import table
 
 ALLOWED_URLS = ("org/", "com/fr/")
@@ -63,3 +63,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint and component of near duplicates."""
     return simhash.near_duplicate_components(table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable two models learnt from the corpus find every document."""
+    return language_model.language_model_scores(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
