@@ -55,16 +55,24 @@ def _distances() -> np.ndarray:
     return np.arange(CONTEXT, SPAN)[:, None] - np.arange(SPAN)
 
 
+def row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which a matrix product adds faster than ``sum``."""
+    return x @ np.ones((x.shape[-1], 1), x.dtype)
+
+
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     """Masked attention for all windows at once; ``logits`` are over classes."""
     apart = _distances()
     reach = np.where(apart >= 0, np.exp(w["distance"][np.maximum(apart, 0)]), 0).astype(np.float32)
     e = w["embed"][inputs]
     q, k, v = e[:, CONTEXT:] @ w["query"], e @ w["key"], e @ w["value"]
-    a = np.exp(np.clip(q @ k.transpose(0, 2, 1), -30, 30))
+    a = q @ k.transpose(0, 2, 1)
+    np.minimum(a, 30, out=a)
+    np.exp(a, out=a)
     a *= reach
-    a *= real[:, None, :]
-    a /= a.sum(axis=2, keepdims=True)
+    if not real.all():
+        a *= real[:, None, :]
+    a /= row_sums(a)
     o = a @ v
     h = e[:, CONTEXT:] + o @ w["mix"]
     return {"e": e, "q": q, "k": k, "v": v, "a": a, "o": o, "h": h, "logits": h @ w["out"] + w["bias"]}
@@ -74,7 +82,7 @@ def class_log_probs(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarr
     """Natural log of the probability of each scored token's class."""
     logits = forward(w, inputs, real)["logits"]
     chosen = np.take_along_axis(logits, classes[..., None], axis=2)[..., 0]
-    return chosen - np.log(np.exp(logits).sum(axis=2))
+    return chosen - np.log(row_sums(np.exp(logits, out=logits))[..., 0])
 
 
 def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray,
