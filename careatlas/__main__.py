@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"careatlas-{args.job}")
     df = available[args.job](spark, args.data)
     if args.format == "csv":
-        write_csv(df, args.out, single_file=True)
+        write_csv(df, args.out)
     else:
         df.write.mode("overwrite").parquet(args.out)
     return 0

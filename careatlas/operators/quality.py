@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.functions.numbers import round_half_even
+from careatlas.functions.text import trim_space
 
 
 def _blank(c: str) -> Column:
@@ -209,7 +210,7 @@ def release_lateness(rows: DataFrame, provider_type: str) -> DataFrame:
     after its release; ``max_months_late`` counts whole months. Releases
     whose date does not parse form no group.
     """
-    release = F.try_to_date(F.trim(F.col("processing_date")), "yyyy-MM-dd")
+    release = F.try_to_date(trim_space("processing_date"), "yyyy-MM-dd")
     r = rows.select(release.alias("release"), F.col("loaded_at")).filter(F.col("release").isNotNull())
     late = F.col("loaded_at") >= F.add_months(F.col("release"), 1).cast("timestamp")
     months = F.floor(F.months_between(F.col("loaded_at"), F.col("release").cast("timestamp"), False))

@@ -30,7 +30,6 @@ SNF_COLUMNS: dict[str, tuple[str, ...]] = {
     "ccn": (
         "cms_certification_number_ccn",
         "cms_certification_number",
-        "cms_certification_number__ccn",
         "provider_ccn",
         "provider_id",
         "ccn",
@@ -156,11 +155,9 @@ def filter_state(df: DataFrame, state: str, state_code: str) -> DataFrame:
 def attach_states(df: DataFrame, states: DataFrame) -> DataFrame:
     """Keep rows of any listed state and tag each with its code.
 
-    ``states`` holds one row per (state, state_code). State codes are two
-    digits, so the list has at most a hundred rows and is broadcast to
-    every task.
+    ``states`` may list a state with several names; each (state, state_code) counts once.
     """
-    return df.join(F.broadcast(states.select("state", "state_code")), "state", "inner")
+    return df.join(states.select("state", "state_code").distinct(), "state", "inner")
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from careatlas.operators import geography, quality, reports, scoring, standardize, supply
 from careatlas.operators.approximate import approx_county_supply, approx_top_values
 from careatlas.plans import outputs
+from careatlas.plans.lookup_cache import append_cache_rows
 from careatlas.plans.outputs import SCATTER_COLUMNS
 from careatlas.plans.pipeline import METRICS_COLUMNS, TEXAS, CountyPipeline, Settings
 
@@ -35,13 +36,27 @@ def texas(spark: SparkSession, data_dir: str, **kw) -> CountyPipeline:
 
 # ------------------------------------------------------------------ ingest
 def snf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned nursing facilities of the state, one row per provider id."""
-    return texas(spark, data_dir).materialize("snf_clean").select(*SNF_COLUMNS)
+    """Cleaned nursing facilities of the state, one row per provider id.
+
+    Also writes the ingest profile and the 25 most frequent county names.
+    """
+    p = texas(spark, data_dir)
+    p.materialize("snf_rows")
+    clean = p.materialize("snf_clean").select(*SNF_COLUMNS)
+    outputs.write_reports(p, ("qc_snf_ingest_summary", "qc_snf_top_counties"))
+    return clean
 
 
 def hha_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned home health agencies of the state, one row per provider id."""
-    return texas(spark, data_dir).materialize("hha_clean").select(*HHA_COLUMNS)
+    """Cleaned home health agencies of the state, one row per provider id.
+
+    Also writes the ingest profile and the 25 most frequent ZIPs.
+    """
+    p = texas(spark, data_dir)
+    p.materialize("hha_rows")
+    clean = p.materialize("hha_clean").select(*HHA_COLUMNS)
+    outputs.write_reports(p, ("qc_hha_ingest_summary", "qc_hha_top_zips"))
+    return clean
 
 
 def snf_ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +102,15 @@ def county_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snf_county_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned facilities with the county their repaired name matches."""
+    """Cleaned facilities with the county their repaired name matches.
+
+    Also writes the match summary and the names without a match.
+    """
     p = texas(spark, data_dir)
     p.materialize("county_crosswalk")
-    return p.materialize("snf_geocoded").select(*SNF_GEOCODED_COLUMNS)
+    placed = p.materialize("snf_geocoded").select(*SNF_GEOCODED_COLUMNS)
+    outputs.write_reports(p, ("qc_snf_geoid_match_summary", "qc_snf_unmatched_county_names"))
+    return placed
 
 
 def zcta_relationship_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +154,19 @@ def hud_cache_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hha_county_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned agencies with their county by ZIP and the matching method."""
+    """Cleaned agencies with their county by ZIP and the matching method.
+
+    Also appends ZIPs that replies resolved to the lookup cache, and writes the match
+    summary, the methods and the ZIPs without a match.
+    """
     p = texas(spark, data_dir)
-    p.materialize("zcta_areas")
-    return p.materialize("hha_geocoded").select(*HHA_GEOCODED_COLUMNS)
+    for name in ("zcta_areas", "reply_primary"):
+        p.materialize(name)
+    placed = p.materialize("hha_geocoded").select(*HHA_GEOCODED_COLUMNS)
+    append_cache_rows(p)
+    outputs.write_reports(
+        p, ("qc_hha_geoid_match_summary", "qc_hha_match_method_breakdown", "qc_hha_unmatched_zips"))
+    return placed
 
 
 def pending_lookup_zips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +208,16 @@ def hha_unmatched_zips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- supply
 def county_supply_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct facilities and agencies per county."""
-    return texas(spark, data_dir).materialize("county_supply").select(*SUPPLY_COLUMNS)
+    """Distinct facilities and agencies per county.
+
+    Also writes the reconciliation and the ten counties with the most providers.
+    """
+    p = texas(spark, data_dir)
+    for name in ("snf_geocoded", "hha_geocoded"):
+        p.materialize(name)
+    counts = p.materialize("county_supply").select(*SUPPLY_COLUMNS)
+    outputs.write_reports(p, ("qc_county_supply_rollup_summary", "qc_county_supply_top10"))
+    return counts
 
 
 def supply_rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,8 +239,14 @@ def county_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_demographics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every county with demographics, provider counts and rates."""
-    return texas(spark, data_dir).materialize("county_merged").select(*supply.MERGED_COLUMNS)
+    """Every county with demographics, provider counts and rates.
+
+    Also writes the counties without demographics and the coverage.
+    """
+    p = texas(spark, data_dir)
+    merged = p.materialize("county_merged").select(*supply.MERGED_COLUMNS)
+    outputs.write_reports(p, ("qc_counties_missing_acs", "qc_merge_coverage_summary"))
+    return merged
 
 
 def counties_missing_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +384,7 @@ def county_preparedness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ approximate
 def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct provider counts per county from HyperLogLog++ sketches."""
+    """Distinct provider counts per county from HyperLogLog sketches."""
     p = texas(spark, data_dir)
     est = approx_county_supply(p.stage("snf_geocoded"), p.stage("hha_geocoded"), by=["state_code"])
     return est.select(*SUPPLY_COLUMNS)

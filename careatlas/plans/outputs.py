@@ -6,7 +6,7 @@ as one CSV file under the run's report folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from careatlas.operators import quality, reports, scoring
 from careatlas.plans.pipeline import CountyPipeline
 from careatlas.sources.csv import write_csv
+from careatlas.sources.store import path_complete
 
 SCATTER_COLUMNS = (
     "county_geoid", "county_name", "aging_share", "providers_per_10k_65p",
@@ -93,6 +94,10 @@ ALL_REPORTS: dict[str, Report] = {
     **INGEST_REPORTS, **MATCH_REPORTS, **SUPPLY_REPORTS, **PREPAREDNESS_REPORTS, **FIGURE_REPORTS,
 }
 
+# The state's registry rows and the county chosen per replied ZIP: stored first, so that
+# the tables and reports made from them read the raw tables once.
+ROW_STAGES = ("snf_rows", "hha_rows", "reply_primary")
+
 STAGE_TABLES = (
     "snf_clean", "hha_clean", "county_crosswalk", "snf_geocoded", "zcta_areas", "hha_geocoded",
     "county_supply", "acs_snapshot", "county_merged", "county_metrics",
@@ -103,14 +108,18 @@ def report_dir(p: CountyPipeline) -> str | None:
     return f"{p.store.root}/reports" if p.store.root else None
 
 
-def write_reports(p: CountyPipeline, which: dict[str, Report]) -> list[tuple[str, str]]:
-    """Write each report as one headed CSV under the run's report folder."""
+def write_reports(p: CountyPipeline, which: Iterable[str]) -> list[tuple[str, str]]:
+    """Write the named reports, each as one headed CSV, under the run's report folder.
+
+    The folder belongs to the state of the input, so reports already there are kept.
+    """
     root = report_dir(p)
     if root is None:
         return []
     written = []
-    for name, build in which.items():
+    for name in which:
         path = f"{root}/{name}"
-        write_csv(build(p), path, single_file=True)
+        if not path_complete(p.spark, path):
+            write_csv(ALL_REPORTS[name](p), path, single_file=True)
         written.append((name, path))
     return written

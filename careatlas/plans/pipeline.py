@@ -16,8 +16,6 @@ run is the same plan with one more key.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,7 +25,9 @@ from pyspark.sql import functions as F
 from careatlas.functions.text import trim_space
 from careatlas.operators import demographics, geography, scoring, standardize, supply
 from careatlas.sources import schemas
-from careatlas.sources.store import StageStore, default_store_root, path_exists, run_key, snapshot
+from careatlas.sources.store import (
+    StageStore, default_store_root, file_states, path_exists, path_key, qualified, run_key, snapshot,
+)
 from careatlas.sources.tables import TableSet
 
 
@@ -68,9 +68,12 @@ class CountyPipeline:
     """Stages of one run over the tables in ``data_dir``.
 
     ``store_root`` is a shared folder for stored stages; ``"auto"`` uses the
-    session's checkpoint folder and ``None`` stores nothing. ``cache_log``
-    is a folder of lookup-cache rows appended by earlier runs; they join the
-    given cache table.
+    session's checkpoint folder and ``None`` stores nothing. Stored stages
+    belong to the state of the input files, so a changed table is computed anew.
+
+    ``cache_log`` is a folder of lookup-cache rows appended by earlier runs; they
+    join the given cache table. ``"auto"`` uses this input's folder under the one
+    that the session setting ``careatlas.cacheLog`` names, or none without it.
     """
 
     def __init__(
@@ -80,20 +83,25 @@ class CountyPipeline:
         scope: Scope = TEXAS,
         settings: Settings = Settings(),
         store_root: str | None = "auto",
-        cache_log: str | None = None,
+        cache_log: str | None = "auto",
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = TableSet(spark, data_dir)
         self.scope = scope
         self.settings = settings
+        folder = qualified(spark, data_dir)
+        if cache_log == "auto":
+            logs = spark.conf.get("careatlas.cacheLog", None)
+            cache_log = f"{logs.rstrip('/')}/{path_key(folder)}" if logs else None
         self.cache_log = cache_log
         root = default_store_root(spark) if store_root == "auto" else store_root
         self.store_root = root
-        key = run_key(os.path.abspath(data_dir), scope, settings, cache_log)
+        inputs = [s for name in schemas.TABLES for path in self.tables.paths(name) for s in file_states(spark, path)]
+        logged = file_states(spark, cache_log) if cache_log else []
+        key = run_key(folder, scope, settings, inputs, logged)
         self.store = StageStore(spark, f"{root}/stages/{key}" if root else None)
-        data_key = _data_key(data_dir)
-        self.snapshot_root = f"{root}/snapshots/{data_key}" if root else None
+        self.snapshot_root = f"{root}/snapshots/{path_key(folder)}" if root else None
         self._memo: dict[str, DataFrame] = {}
 
     # ----------------------------------------------------------- plumbing
@@ -257,13 +265,8 @@ class CountyPipeline:
     # ------------------------------------------------------------ helpers
     def with_state(self, df: DataFrame) -> DataFrame:
         """Add the two-letter ``state`` of each row's ``state_code``."""
-        states = self.stage("states").select("state", "state_code")
-        return df.join(F.broadcast(states), "state_code", "left")
-
-
-def _data_key(data_dir: str) -> str:
-    """A key for the input folder alone: snapshots and caches outlive code changes."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+        states = self.stage("states").select("state", "state_code").distinct()
+        return df.join(states, "state_code", "left")
 
 
 def score(merged: DataFrame, by: list[str], min_65p: int = scoring.MIN_65P) -> DataFrame:

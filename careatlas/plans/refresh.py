@@ -12,15 +12,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.functions.numbers import plain_double_text
 from careatlas.functions.text import format_geoid
-from careatlas.operators import geography, supply
+from careatlas.operators import supply
 from careatlas.plans import jobs
-from careatlas.plans.outputs import ALL_REPORTS, STAGE_TABLES, report_dir, write_reports
+from careatlas.plans.lookup_cache import append_cache_rows
+from careatlas.plans.outputs import ALL_REPORTS, ROW_STAGES, STAGE_TABLES, report_dir, write_reports
 from careatlas.plans.pipeline import TEXAS, CountyPipeline, Settings
-from careatlas.sources import schemas
 from careatlas.sources.csv import read_csv_inferred, write_csv
-from careatlas.sources.store import default_store_root, path_complete, path_exists
+from careatlas.sources.store import default_store_root, path_complete
+
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from raw registries to metrics, then every report.
@@ -30,12 +30,10 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     kept across runs. Returns one row per written output: its kind, name,
     path and row count read back from storage.
     """
-    root = default_store_root(spark)
-    log = f"{root}/cache_log" if root else None
-    p = CountyPipeline(spark, data_dir, TEXAS, store_root=root, cache_log=log)
-    for name in STAGE_TABLES:
+    p = jobs.texas(spark, data_dir)
+    for name in (*ROW_STAGES, *STAGE_TABLES):
         p.materialize(name)
-    append_cache_rows(p, as_of=None)
+    append_cache_rows(p)
     written = write_reports(p, ALL_REPORTS)
     parts = [
         p.store.read(name).select(
@@ -62,8 +60,8 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = jobs.texas(spark, data_dir)
     root = report_dir(p)
-    if root is None:
-        raise ValueError("no checkpoint folder is set for the export")
+    for name in ROW_STAGES:
+        p.materialize(name)
     export = f"{root}/export-{uuid.uuid4().hex[:8]}"
     outputs = []
     for name in STAGE_TABLES:
@@ -114,41 +112,6 @@ def stage_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.store.write("county_merged_roundtrip", merged)
 
 
-# ------------------------------------------------------------- cache append
-def resolved_by_replies(p: CountyPipeline, as_of) -> DataFrame:
-    """Rows to append to the lookup cache: ZIPs this run resolved from replies."""
-    geo = p.stage("hha_geocoded")
-    zips = geo.filter(F.col("match_method") == geography.HUD_FRESH).select("zip5", "state_code").distinct()
-    best = p.stage("reply_primary")
-    j = zips.join(best, ["state_code", "zip5"], "inner")
-    date = F.date_format(F.current_date(), "yyyy-MM-dd") if as_of is None else F.lit(str(as_of))
-    return j.select(
-        "zip5",
-        "county_geoid",
-        plain_double_text("tot_ratio").alias("hud_tot_ratio"),
-        F.lit("hud_usps_api").alias("match_source"),
-        date.alias("retrieval_date"),
-    )
-
-
-def append_cache_rows(p: CountyPipeline, as_of=None) -> DataFrame | None:
-    """Append this run's resolved ZIPs to the cache log as a new batch folder.
-
-    Earlier batches are never rewritten, and ZIPs the log already holds are
-    not appended again (a rerun that reuses stored stages adds nothing).
-    Returns the appended rows as stored.
-    """
-    if not p.cache_log:
-        return None
-    rows = resolved_by_replies(p, as_of)
-    if path_exists(p.spark, p.cache_log):
-        logged = p.spark.read.schema(schemas.HUD_CACHE).parquet(p.cache_log).select("zip5")
-        rows = rows.join(logged, "zip5", "left_anti")
-    batch = f"{p.cache_log}/batch={uuid.uuid4().hex}"
-    rows.write.mode("overwrite").parquet(batch)
-    return p.spark.read.parquet(batch)
-
-
 def hud_cache_refresh(
     spark: SparkSession, data_dir: str, as_of: str | None = None, cache_log: str | None = None
 ) -> DataFrame:
@@ -156,14 +119,12 @@ def hud_cache_refresh(
 
     ``cache_log`` is the folder of appended cache batches; earlier batches
     join the given cache table, so ZIPs appended before resolve from the
-    cache on a rerun and are not appended again. Without a folder, a fresh
-    one under the checkpoint folder is used. ``as_of`` (yyyy-MM-dd) stamps
+    cache on a rerun and are not appended again. Without a folder, that of the session
+    setting ``careatlas.cacheLog`` is used, or else a fresh one. ``as_of`` (yyyy-MM-dd) stamps
     the rows; by default it is the run date. Returns the appended rows.
     """
     if cache_log is None:
-        root = default_store_root(spark)
-        if root is None:
-            raise ValueError("no checkpoint folder is set for the lookup cache")
-        cache_log = f"{root}/cache_logs/{uuid.uuid4().hex}"
+        set_log = jobs.texas(spark, data_dir).cache_log
+        cache_log = set_log or f"{default_store_root(spark)}/cache_logs/{uuid.uuid4().hex}"
     p = CountyPipeline(spark, data_dir, TEXAS, Settings(), store_root=None, cache_log=cache_log)
     return append_cache_rows(p, as_of)

@@ -12,6 +12,7 @@ def read_csv_strings(
     path: str,
     na: tuple[str, ...] = NULL_TOKENS,
     multiline: bool = False,
+    separator: str = ",",
 ) -> DataFrame:
     """A headed CSV with every column as text and the ``na`` tokens as NULL.
 
@@ -21,6 +22,7 @@ def read_csv_strings(
     """
     df = (
         spark.read.option("header", True)
+        .option("sep", separator)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("inferSchema", False)

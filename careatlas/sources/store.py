@@ -11,6 +11,7 @@ recomputing everything before it.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 from collections.abc import Callable
 from pathlib import Path
 
@@ -45,6 +46,24 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and in full, the same from any working directory."""
+    fs, hpath = _hadoop_path(spark, path)
+    return hpath.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of every file at or under ``path``."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 def _code_digest() -> str:
     root = Path(careatlas.__file__).parent
     h = hashlib.sha1(careatlas.__version__.encode())
@@ -59,41 +78,42 @@ CODE_DIGEST = _code_digest()
 NAMESPACE_KEY = "careatlas.namespace"
 
 
-def checkpoint_base(spark: SparkSession) -> str | None:
+def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The setting is read as configured. When it was set at run time through
     ``setCheckpointDir`` (which adds a folder per Spark context), the parent
     of that per-context folder is used, so a restarted run finds what an
-    earlier run stored. Without either, the session's SQL warehouse folder
-    (its designated table storage) is used.
+    earlier run stored. Without either, a local session gets a new temporary
+    folder; a cluster must name a folder that all executors share.
     """
-    try:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        root = None
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    live = spark.sparkContext.getCheckpointDir()
-    if live:
-        return live.rstrip("/").rsplit("/", 1)[0]
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    return warehouse.rstrip("/") if warehouse else None
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="careatlas-"))
+    return context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
-def default_store_root(spark: SparkSession) -> str | None:
-    """``<checkpoint folder>/careatlas[/<namespace>]``, or None without a folder.
+def default_store_root(spark: SparkSession) -> str:
+    """``<checkpoint folder>/careatlas[/<namespace>]``.
 
     The optional session setting ``careatlas.namespace`` keeps separate runs
     (for example timing runs) apart inside the shared folder.
     """
     base = checkpoint_base(spark)
-    if base is None:
-        return None
     ns = spark.conf.get(NAMESPACE_KEY, None)
     return f"{base}/careatlas/{ns}" if ns else f"{base}/careatlas"
 
 
+def path_key(*parts: str) -> str:
+    """A short stable key for folders and names alone: it outlives changes of code and data."""
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+
+
 def run_key(*parts: object) -> str:
     """A short stable key for a run configuration and the code that runs it."""
     h = hashlib.sha1(CODE_DIGEST.encode())

@@ -31,15 +31,24 @@ class TableSet:
     def csv_path(self, name: str) -> str:
         return f"{self.folder}/{name}.csv"
 
+    def text_path(self, name: str) -> str:
+        return f"{self.folder}/{name}.txt"
+
+    def paths(self, name: str) -> tuple[str, ...]:
+        """Where the table may have landed."""
+        return self.path(name), self.csv_path(name), self.text_path(name)
+
     def __getitem__(self, name: str) -> DataFrame:
         """The table as Parquet, or, when only ``<name>.csv`` was landed, as CSV text.
 
-        A CSV export is read with every column as text and the missing-value
+        ``<name>.txt`` is read likewise, with fields separated by ``|``. A text export is read with every column as text and the missing-value
         tokens as NULL; later steps parse what they need.
         """
         if name not in self._open:
-            if not path_exists(self.spark, self.path(name)) and path_exists(self.spark, self.csv_path(name)):
-                self._open[name] = read_csv_strings(self.spark, self.csv_path(name))
+            landed = next((p for p in self.paths(name) if path_exists(self.spark, p)), self.path(name))
+            if landed != self.path(name):
+                self._open[name] = read_csv_strings(
+                    self.spark, landed, separator="|" if landed == self.text_path(name) else ",")
             else:
                 reader = self.spark.read
                 if not self.infer and name in schemas.TABLES:

@@ -9,7 +9,6 @@ batch sizes, and late rows are never dropped.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from careatlas.functions.ordering import min_by_order
 from careatlas.operators import geography, standardize, supply
 from careatlas.plans.pipeline import HHA_ORDER, SNF_ORDER, TEXAS, CountyPipeline, Scope
 from careatlas.sources import schemas
-from careatlas.sources.store import default_store_root, run_key
+from careatlas.sources.store import default_store_root, path_key, qualified
 from careatlas.streaming.table import ChangeLogTable
 
 
@@ -48,44 +47,26 @@ def _winners(rows: DataFrame, keys: Sequence[str], order: Sequence[str], descend
     return g.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order])
 
 
-def _run(
-    spark: SparkSession,
-    winners: DataFrame,
-    table: ChangeLogTable,
-    checkpoint: str,
-    on_batch=None,
-) -> None:
-    """Run the stream until the available input is processed, then compact."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
-        if on_batch is not None:
-            on_batch(batch_id)
-
-    # A new stream fixes its number of state partitions in the checkpoint;
-    # start it with at most one per task slot. A restarted stream keeps its own.
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(min(int(before), spark.sparkContext.defaultParallelism)))
-    try:
-        q = (
-            winners.writeStream.outputMode("update")
-            .foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-    finally:
-        spark.conf.set(key, before)
+def _run(winners: DataFrame, table: ChangeLogTable, checkpoint: str) -> None:
+    """Run the stream until the available input is processed, then compact.
+
+    A stream's first run fixes its number of state partitions to the session's
+    ``spark.sql.shuffle.partitions``; set that for the state expected in time.
+    """
+    q = (
+        winners.writeStream.outputMode("update")
+        .foreachBatch(table.append)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
     table.compact()
 
 
-def _state_root(spark: SparkSession, name: str, source: str, root: str | None) -> str:
-    base = root or default_store_root(spark)
-    if base is None:
-        raise ValueError("no checkpoint folder is set for the streaming state")
-    return f"{base}/streams/{name}/{run_key(os.path.abspath(source))}"
+def _state_root(spark: SparkSession, name: str, source: str, root: str | None, *filters: str) -> str:
+    """Where a stream keeps its progress: one folder per source and filter, whatever the code's version."""
+    return f"{root or default_store_root(spark)}/streams/{name}/{path_key(qualified(spark, source), *filters)}"
 
 
 def _registry_schema(kind: str) -> StructType:
@@ -106,7 +87,6 @@ def registry_stream_ingest(
     root: str | None = None,
     scope: Scope = TEXAS,
     max_files_per_trigger: int | None = None,
-    on_batch=None,
 ) -> DataFrame:
     """Keep the cleaned ``kind`` (``"snf"`` or ``"hha"``) table current from a stream.
 
@@ -114,7 +94,7 @@ def registry_stream_ingest(
     maintained table lives under ``root`` (default: the checkpoint folder)
     and is returned as read back after all available rows were processed.
     """
-    state = _state_root(spark, f"{kind}_clean", source, root)
+    state = _state_root(spark, f"{kind}_clean", source, root, scope.state)
     raw = _read_stream(spark, source, _registry_schema(kind), max_files_per_trigger)
     text = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
     std = standardize.standardize_snf(text) if kind == "snf" else standardize.standardize_hha(text)
@@ -122,7 +102,7 @@ def registry_stream_ingest(
     order = SNF_ORDER if kind == "snf" else HHA_ORDER
     winners = _winners(rows, ["ccn"], order)
     table = ChangeLogTable(spark, f"{state}/table", _clean_schema(kind), ["ccn"])
-    _run(spark, winners, table, f"{state}/checkpoint", on_batch)
+    _run(winners, table, f"{state}/checkpoint")
     return table.read()
 
 
@@ -151,7 +131,7 @@ def reply_stream_cache(
     Error, empty and unparsable replies flatten to no rows, so they pass
     without failing the stream.
     """
-    state = _state_root(spark, "reply_primary", source, root)
+    state = _state_root(spark, "reply_primary", source, root, prefix)
     replies = _read_stream(spark, source, schemas.HUD_RESPONSES, max_files_per_trigger)
     cands = geography.flatten_replies(replies, prefix)
     order = ["tot_ratio", "res_ratio", "county_geoid"]
@@ -160,7 +140,7 @@ def reply_stream_cache(
     )
     winners = g.select("zip5", *[F.col(f"_w.{c}").alias(c) for c in ["county_geoid", "tot_ratio", "res_ratio"]])
     table = ChangeLogTable(spark, f"{state}/table", REPLY_SCHEMA, ["zip5"])
-    _run(spark, winners, table, f"{state}/checkpoint")
+    _run(winners, table, f"{state}/checkpoint")
     return table.read()
 
 
@@ -200,33 +180,21 @@ def maintain_county_supply(
     """Keep per-county distinct provider counts current as both registries stream in.
 
     Each registry stream maintains its cleaned table (one winner per
-    provider id); after every micro-batch the county counts are recomputed
-    from the two maintained tables and the counties whose counts changed are
-    appended to the supply table's change log; a county left without
-    providers is recorded as deleted. A provider changes county only when its
-    winning row changes, so counts never double-count repeats or releases.
+    provider id). After both have caught up, the county counts are computed once
+    from the two tables, whichever run took in their rows, and the counties whose
+    counts changed are appended to the supply table's change log; a county left
+    without providers is recorded as deleted. A provider changes county only when
+    its winning row changes, so counts never double-count repeats or releases.
     """
     p = CountyPipeline(spark, lookups_dir, TEXAS, store_root=None)
-    state = _state_root(spark, "county_supply", f"{snf_source}|{hha_source}", root)
+    state = _state_root(spark, "county_supply", snf_source, root, qualified(spark, hha_source), qualified(spark, lookups_dir))
     table = ChangeLogTable(spark, f"{state}/table", SUPPLY_SCHEMA, ["county_geoid"])
-    snf_state = _state_root(spark, "snf_clean", snf_source, root)
-    hha_state = _state_root(spark, "hha_clean", hha_source, root)
-    snf_table = ChangeLogTable(spark, f"{snf_state}/table", _clean_schema("snf"), ["ccn"])
-    hha_table = ChangeLogTable(spark, f"{hha_state}/table", _clean_schema("hha"), ["ccn"])
-    counter = {"n": max(table.batches(), default=-1)}
-
-    def refresh(_batch_id: int) -> None:
-        counter["n"] += 1
-        fresh = supply_from_clean(p, snf_table.read(), hha_table.read())
-        current = table.read()
-        changed = fresh.join(current, list(SUPPLY_SCHEMA.names), "left_anti")
-        gone = current.join(fresh, "county_geoid", "left_anti").select("county_geoid")
-        table.append(changed, counter["n"], deleted=gone)
-
-    registry_stream_ingest(spark, snf_source, "snf", root, TEXAS, max_files_per_trigger, refresh)
-    registry_stream_ingest(spark, hha_source, "hha", root, TEXAS, max_files_per_trigger, refresh)
-    if not table.batches():
-        refresh(0)
+    snf = registry_stream_ingest(spark, snf_source, "snf", root, TEXAS, max_files_per_trigger)
+    hha = registry_stream_ingest(spark, hha_source, "hha", root, TEXAS, max_files_per_trigger)
+    fresh, current = supply_from_clean(p, snf, hha), table.read()
+    changed = fresh.join(current, list(SUPPLY_SCHEMA.names), "left_anti")
+    gone = current.join(fresh, "county_geoid", "left_anti").select("county_geoid")
+    table.append(changed, max(table.batches(), default=-1) + 1, deleted=gone)
     table.compact()
     return table.read()
 
