@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -118,7 +119,7 @@ def repeated_tokens(streams: list[list[str]], least: int) -> list[np.ndarray]:
     while length < least:
         step = min(length, least - length)
         later = np.full(len(rank), -1)
-        later[: len(rank) - step] = rank[step:]
+        later[: max(0, len(rank) - step)] = rank[step:]
         rank = np.unique(rank * (len(rank) + len(numbers) + 2) + later + 1, return_inverse=True)[1]
         length += step
     order = np.lexsort((page, rank))
@@ -133,6 +134,15 @@ def repeated_tokens(streams: list[list[str]], least: int) -> list[np.ndarray]:
     return [covered[e - n + 1 : e] for e, n in zip(ends, sizes)]
 
 
+def _own_tokens(block: list[str], repeated: np.ndarray, least: int) -> list[str]:
+    """A block without its repeated runs. Shorter runs go only if they are the whole block.
+
+    Else a few common words at its edge would go with a repeated block beside it.
+    """
+    runs = [(r, [t for t, _ in run]) for r, run in groupby(zip(block, repeated), key=lambda x: bool(x[1]))]
+    return [t for r, run in runs if not r or len(run) < min(least, len(block)) for t in run]
+
+
 def unique_text(blocks: list[list[tuple[str, bool]]], least: int) -> list[str]:
     """The text of each page that markup doesn't name as boilerplate and other pages don't repeat."""
     streams = [[t for text, _ in page for t in text.split(" ")] for page in blocks]
@@ -141,7 +151,7 @@ def unique_text(blocks: list[list[tuple[str, bool]]], least: int) -> list[str]:
         kept, at = [], 0
         for text, known in page:
             n = text.count(" ") + 1
-            own = [t for t, r in zip(stream[at : at + n], repeated[at : at + n]) if not r]
+            own = _own_tokens(stream[at : at + n], repeated[at : at + n], least)
             at += n
             if own and not known:
                 kept.append(" ".join(own))

@@ -74,7 +74,8 @@ def _rule_values(m: Column) -> dict[str, Column]:
 def log_gamma(x: Column) -> Column:
     """ln of the gamma function for x >= 1, by Stirling's series eight steps up."""
     up = x + 8
-    series = (up - 0.5) * F.log(up) - up + 0.5 * math.log(2 * math.pi) + 1 / (12 * up) - 1 / (360 * up * up * up)
+    series = (up - 0.5) * F.log(up) - up + 0.5 * math.log(2 * math.pi) + (
+        1 / (12 * up) - 1 / (360 * up * up * up) + 1 / (1260 * F.pow(up, F.lit(5.0))))
     steps = x
     for i in range(1, 8):
         steps = steps * (x + i)
