@@ -1,7 +1,7 @@
 """A small causal self-attention model over subword ids, in numpy.
 
 Ids are ranks by frequency. The model predicts the class of the next id, and ids within a class
-have their share of the class's tokens, so probabilities over all ids sum to 1.
+have shares that add up to 1, so probabilities over all ids do too.
 """
 
 from __future__ import annotations
@@ -17,15 +17,18 @@ SPAN = CONTEXT + SCORED
 BEGIN = INPUTS    # input before the first token
 
 
-def new_weights(class_share: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
-    """Small random weights; the output starts at the classes' shares."""
+def new_weights(log_next: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
+    """Small random weights, and the log shares of classes after each input, which training keeps.
+
+    The output starts near those shares, so attention learns what lies beyond the last input.
+    """
     rng = np.random.default_rng(seed)
     draw = lambda *shape: rng.normal(0, shape[0] ** -0.5 / 2, shape).astype(np.float32)
     return {
         "embed": rng.normal(0, 0.3, (INPUTS + 1, WIDTH)).astype(np.float32),
         "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH), "value": draw(WIDTH, WIDTH), "mix": draw(WIDTH, WIDTH),
         "distance": np.zeros(SPAN, np.float32),
-        "out": draw(WIDTH, CLASSES) * 0.1, "bias": np.log(class_share + 1e-6).astype(np.float32),
+        "out": draw(WIDTH, CLASSES) * 0.1, "next": log_next,
     }
 
 
@@ -75,7 +78,9 @@ def forward(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray) -> d
     a /= row_sums(a)
     o = a @ v
     h = e[:, CONTEXT:] + o @ w["mix"]
-    return {"e": e, "q": q, "k": k, "v": v, "a": a, "o": o, "h": h, "logits": h @ w["out"] + w["bias"]}
+    logits = h @ w["out"]
+    logits += w["next"][inputs[:, CONTEXT:]]
+    return {"e": e, "q": q, "k": k, "v": v, "a": a, "o": o, "h": h, "logits": logits}
 
 
 def class_log_probs(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -109,7 +114,7 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray,
         "embed": embed, "query": seen.T @ flat(dq), "key": flat(f["e"]).T @ flat(dk), "value": flat(f["e"]).T @ flat(dv),
         "mix": flat(f["o"]).T @ flat(dh),
         "distance": np.bincount(apart[apart >= 0], by_place[apart >= 0], SPAN).astype(np.float32),
-        "out": flat(f["h"]).T @ flat(p), "bias": flat(p).sum(axis=0),
+        "out": flat(f["h"]).T @ flat(p),
     }
 
 
@@ -117,7 +122,7 @@ def train(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray, classe
           batch: int = 64, rate: float = 0.01) -> dict[str, np.ndarray]:
     """One pass of Adam over the windows, in their order."""
     w = {k: v.copy() for k, v in w.items()}
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    mean, square = ({k: np.zeros_like(v) for k, v in w.items() if k != "next"} for _ in range(2))
     for step, at in enumerate(range(0, len(inputs), batch), 1):
         some = slice(at, at + batch)
         for k, g in gradients(w, inputs[some], real[some], classes[some], counted[some]).items():
@@ -132,7 +137,7 @@ def to_bytes(w: dict[str, np.ndarray]) -> bytes:
 
 
 def from_bytes(data: bytes) -> dict[str, np.ndarray]:
-    like, flat, at, out = new_weights(np.ones(CLASSES)), np.frombuffer(data, np.float32), 0, {}
+    like, flat, at, out = new_weights(np.zeros((INPUTS + 1, CLASSES), np.float32)), np.frombuffer(data, np.float32), 0, {}
     for k in sorted(like):
         out[k] = flat[at : at + like[k].size].reshape(like[k].shape)
         at += like[k].size

@@ -20,6 +20,8 @@ COMMON_SHARE = 1e-6        # words with a higher share travel with the tasks: at
 SHARD_TEXTS = 20_000       # excerpts that one task trains on
 ROUNDS = 2
 EXCERPT_CHARS = 120
+PRIOR = 5                  # weight of general shares against counts after a given subword
+PIECE = np.dtype([("rank", np.uint32), ("log", np.float32)])
 _TO_SPACE = bytes.maketrans(BLANK_CHARS.encode(), b" " * len(BLANK_CHARS))
 
 
@@ -49,35 +51,90 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 where ``keys`` (sorted) lack it."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
 class SubwordTable:
     """Subword ids of tokens, numbered by frequency, with their classes and shares in them.
 
     Classes hold about equal shares of the corpus. Ids that ``starts`` a word and others that
-    go on with one have different classes, so the model learns where words end.
+    go on with one have different classes, so the model learns where words end. The share of
+    an id in its class depends on the id before it in the word, as far as ``pairs`` (before,
+    id, n) tells; there, the number after the last id stands for the edge of a word.
     """
 
-    def __init__(self, tokenizer: str, counts: np.ndarray, starts: np.ndarray):
+    def __init__(self, tokenizer: str, counts: np.ndarray, starts: np.ndarray, pairs: pd.DataFrame):
         self.tokenizer = tokenizer
-        self.rank = np.empty(len(counts), np.int64)
+        self.size = len(counts)
         order = np.argsort(-counts, kind="stable")
-        self.rank[order] = np.arange(len(counts))
+        self.rank = np.append(np.empty(self.size, np.int64), self.size)
+        self.rank[order] = np.arange(self.size)
         share = (counts[order] + 0.5) / (counts + 0.5).sum()
-        grouped = np.argsort(~starts[order], kind="stable")
-        middle = np.empty(len(counts))
-        middle[grouped] = np.cumsum(share[grouped]) - share[grouped] / 2
-        self.classes = np.minimum((middle * attention.CLASSES).astype(np.int64), attention.CLASSES - 1)
-        self.class_share = np.bincount(self.classes, share, attention.CLASSES)
-        self.log_in_class = np.log(share / self.class_share[self.classes])
+        self.classes = np.empty(self.size, np.int64)
+        starting = share[starts[order]].sum()
+        first_classes = int(np.clip(round(starting * attention.CLASSES), 1, attention.CLASSES - 1))
+        for some, begin, end in ((starts[order], 0, first_classes), (~starts[order], first_classes, attention.CLASSES)):
+            middle = np.cumsum(share[some]) - share[some] / 2
+            self.classes[some] = begin + np.minimum(middle / share[some].sum() * (end - begin), end - begin - 1).astype(np.int64)
+        class_share = np.bincount(self.classes, share, attention.CLASSES)
+        self.share = share / np.maximum(class_share, 1e-12)[self.classes]
+        before, after = (self.rank[pairs[c].to_numpy(np.int64)] for c in ("before", "id"))
+        n = pairs["n"].to_numpy(np.float64)
+        self.log_next = self._next_classes(before, after, n, counts[order], class_share)
+        inside = (before < self.size) & (after < self.size)
+        before, after, n = before[inside], after[inside], n[inside]
+        keys = before * self.size + after
+        self.pairs, self.pair_counts = np.sort(keys), n[np.argsort(keys)]
+        self.groups, group = np.unique(before * attention.CLASSES + self.classes[after], return_inverse=True)
+        self.group_counts = np.bincount(group, n, len(self.groups))
         self.known: dict[str, bytes] = {}
 
-    def ranks(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbered ids of all texts' tokens, joined, and how many each text has."""
+    def _next_classes(self, before, after, n, counts, class_share) -> np.ndarray:
+        """Log share of each class after each input of the attention model."""
+        row = np.where(before == self.size, attention.BEGIN, np.minimum(before, attention.INPUTS - 1))
+        size, ends = (attention.INPUTS + 1, attention.CLASSES), after == self.size
+        seen = np.zeros(size)
+        np.add.at(seen, (row[~ends], self.classes[after[~ends]]), n[~ends])
+        ended = np.bincount(row[ends], n[ends], size[0])
+        total = np.bincount(np.minimum(np.arange(self.size), attention.INPUTS - 1), counts, size[0])
+        others = np.maximum(total - ended - seen.sum(axis=1), 0) + PRIOR
+        first = seen[attention.BEGIN] + PRIOR * class_share
+        expected = seen + np.outer(ended, first / first.sum()) + np.outer(others, class_share) + 1e-6
+        return np.log(expected / expected.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def shares(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The share of each id in its class, after the id before it in the same word."""
+        pair = _looked_up(self.pairs, self.pair_counts, before * self.size + ids)
+        group = _looked_up(self.groups, self.group_counts, before * attention.CLASSES + self.classes[ids])
+        return (pair + PRIOR * self.share[ids]) / (group + PRIOR)
+
+    def _learn(self, tokens: list[str]) -> None:
+        found = subword_ids(self.tokenizer, tokens, self.size - 1)
+        ends = np.cumsum([len(i) // 4 for i in found])
+        ranks = self.rank[np.frombuffer(b"".join(found), np.uint32)]
+        shares = self.shares(np.append(0, ranks[:-1]), ranks)
+        first = np.append(0, ends[:-1])
+        shares[first] = self.share[ranks[first]]
+        pieces = np.empty(len(ranks), PIECE)
+        pieces["rank"], pieces["log"] = ranks, np.log(shares)
+        data = pieces.tobytes()
+        self.known.update((t, data[PIECE.itemsize * a : PIECE.itemsize * b]) for t, a, b in zip(tokens, first, ends))
+
+    def pieces(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All texts' numbered ids, joined, the log share of each in its class, and how many each text has."""
         if len(self.known) > MAX_WORDS:
             self.known = {}
         new = list(set().union(*texts).difference(self.known))
-        self.known.update(zip(new, subword_ids(self.tokenizer, new, len(self.rank) - 1)))
+        if new:
+            self._learn(new)
         joined = [b"".join(map(self.known.__getitem__, t)) for t in texts]
-        return self.rank[np.frombuffer(b"".join(joined), np.uint32)], np.array([len(j) // 4 for j in joined])
+        found = np.frombuffer(b"".join(joined), PIECE)
+        return found["rank"].astype(np.int64), found["log"].astype(np.float64), np.array([len(j) // PIECE.itemsize for j in joined])
 
 
 def subword_ids(tokenizer: str, tokens: Sequence[str], end_id: int) -> list[bytes]:
@@ -89,23 +146,33 @@ def subword_ids(tokenizer: str, tokens: Sequence[str], end_id: int) -> list[byte
 
 
 def subword_table(counts: DataFrame, tokenizer: str) -> SubwordTable:
-    """From the token counts (token, n); only one row per subword comes to the driver."""
+    """From the token counts (token, n).
+
+    To the driver come one row per subword, and the pairs of neighbours in words with
+    more than COMMON_SHARE of all pairs: at most a million.
+    """
     encoder = word_encoder(tokenizer)
     size = encoder.tokenizer.get_vocab_size()
     space = encoder.letters[0x20]
     starts = np.array([encoder.tokenizer.id_to_token(i).startswith(space) for i in range(size)] + [True])
+    edge = size + 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size + 1)
+        mark = edge.to_bytes(4, "little")
         for batch in batches:
-            ids = subword_ids(tokenizer, list(batch["token"]), size)
+            ids = [mark + i for i in subword_ids(tokenizer, list(batch["token"]), size)]
             times = np.repeat(batch["n"].to_numpy(), [len(i) // 4 for i in ids])
-            total += np.bincount(np.frombuffer(b"".join(ids), np.uint32), times, size + 1)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"id": used, "n": total[used].astype(np.int64)})
+            joined = np.frombuffer(b"".join(ids) + mark, np.uint32).astype(np.int64)
+            keys, place = np.unique(joined[:-1] * (edge + 1) + joined[1:], return_inverse=True)
+            n = np.zeros(len(keys), np.int64)
+            np.add.at(n, place, times)
+            yield pd.DataFrame({"before": keys // (edge + 1), "id": keys % (edge + 1), "n": n})
 
-    rows = counts.mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    return SubwordTable(tokenizer, np.bincount(rows["id"].astype(int), rows["n"].astype(float), size + 1), starts)
+    pairs = stored(counts.mapInPandas(count, "before long, id long, n long").groupBy("before", "id").agg(F.sum("n").alias("n")), "pairs")
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = pairs.where(F.col("id") != edge).groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    common = pairs.where(F.col("n") > total * COMMON_SHARE).toPandas()
+    return SubwordTable(tokenizer, np.bincount(rows["id"].astype(int), rows["n"].astype(float), edge), starts, common)
 
 
 def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarray]:
@@ -120,7 +187,7 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
         F.substring("text", start + 1, F.lit(EXCERPT_CHARS)).alias("excerpt"),
         (start + EXCERPT_CHARS >= length).alias("ends"), F.xxhash64("text", F.lit(1)).alias("order")), "excerpts")
     shards = max(1, -(-excerpts.count() // (SHARD_TEXTS * ROUNDS)))
-    weights = attention.new_weights(table.class_share)
+    weights = attention.new_weights(table.log_next)
 
     def mean(group: pd.DataFrame) -> pd.DataFrame:
         total = sum(n * np.frombuffer(w, np.float32) for w, n in zip(group["weights"], group["n"]))
@@ -131,7 +198,7 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
         def fit(group: pd.DataFrame) -> pd.DataFrame:
             group = group.sort_values(["order", "excerpt"])
             tokens = [tokens_of(t)[: None if end else -1] or [END] for t, end in zip(group["excerpt"], group["ends"])]
-            ranks, sizes = table.ranks(tokens)
+            ranks, _, sizes = table.pieces(tokens)
             inputs, real, scored = attention.windows(ranks, sizes)
             last = np.cumsum(-(-sizes // attention.SCORED)) - 1
             last = np.maximum(last - (scored[last, -1] < 0), np.append(0, last[:-1] + 1))  # a full window if there is one
@@ -156,9 +223,9 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
 
 def text_scores(table: SubwordTable, weights: dict[str, np.ndarray], texts: Sequence[list[str]], batch: int = 256) -> np.ndarray:
     """log10 of the model's probability of each text's tokens."""
-    ranks, sizes = table.ranks(texts)
+    ranks, logs, sizes = table.pieces(texts)
     inputs, real, scored = attention.windows(ranks, sizes)
-    classes, logs = table.classes[ranks], table.log_in_class[ranks]
+    classes = table.classes[ranks]
     for at in range(0, len(inputs), batch):
         some = slice(at, at + batch)
         found = attention.class_log_probs(weights, inputs[some], real[some], classes[scored[some]])

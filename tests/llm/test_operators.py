@@ -11,6 +11,7 @@ from math import comb
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,7 +250,7 @@ def test_url_rules_and_held_out_accuracy(spark):
 
 def test_attention_gradients():
     rng = np.random.default_rng(1)
-    w = attention.new_weights(np.full(attention.CLASSES, 1 / attention.CLASSES))
+    w = attention.new_weights(np.zeros((attention.INPUTS + 1, attention.CLASSES), np.float32))
     w = {k: v.astype(np.float64) for k, v in w.items()}
     inputs, real, scored = attention.windows(rng.integers(0, 50, 70), np.array([50, 20]))
     assert sorted(scored[scored >= 0]) == list(range(70))
@@ -265,6 +266,19 @@ def test_attention_gradients():
         w[name][at] = before
 
 
+def test_subword_shares_add_up_to_one():
+    rng = np.random.default_rng(2)
+    size = 300
+    pairs = pd.DataFrame({"before": rng.integers(0, size + 1, 900), "id": rng.integers(150, size + 1, 900)}).drop_duplicates()
+    pairs["n"] = rng.integers(1, 50, len(pairs))
+    table = language_model.SubwordTable("", rng.integers(0, 99, size), np.arange(size) < 150, pairs)
+    ids = np.arange(size)
+    for before in (0, 7, 299):
+        sums = np.bincount(table.classes, table.shares(np.full(size, before), ids), attention.CLASSES)
+        assert np.allclose(sums[np.unique(table.classes)], 1)
+    assert np.allclose(np.exp(table.log_next).sum(axis=1), 1, atol=1e-4)
+
+
 def test_language_model_scores(spark, docs, tokenizers):
     got = language_model.language_model_scores(docs, os.path.join(tokenizers, "byte_bpe_50k.json")).collect()
     tokens = lambda t: [*(w.decode() for w in (t or "").encode().lower().split()), ""]
