@@ -139,9 +139,7 @@ class SubwordTable:
 
 def subword_ids(tokenizer: str, tokens: Sequence[str], end_id: int) -> list[bytes]:
     """Unsigned 32-bit ids of each token as it stands after a space; END is ``end_id``."""
-    encoder = word_encoder(tokenizer)
-    found = list(encoder.encode([f" {t}" for t in tokens]))
-    encoder.known.clear()  # callers keep what they need
+    found = word_encoder(tokenizer).encode_parts([f" {t}" for t in tokens])
     return [ids if t else end_id.to_bytes(4, "little") for t, ids in zip(tokens, found)]
 
 

@@ -75,6 +75,13 @@ class WordEncoder:
         known.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, found))
         known.update((w, b"".join([known[p] for p in parts])) for w, parts in cut.items() if len(parts) > 1)
 
+    def encode_parts(self, parts: Sequence[str]) -> list[bytes]:
+        """The ids of each part; the only space that a part may have is its first character."""
+        if len(self.known) > MAX_WORDS // 4:  # callers keep the ids that they need again
+            self.known.clear()
+        self._learn(set(parts).difference(self.known))
+        return [*map(self.known.__getitem__, parts)]
+
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         for some in chunks_of(texts):
