@@ -15,8 +15,15 @@ from careatlas.plans.pipeline import ALL_STATES, TEXAS, CountyPipeline, Settings
 
 
 def all_states(spark: SparkSession, data_dir: str) -> CountyPipeline:
-    """The pipeline over every state of the code list, each with its own keys."""
-    return CountyPipeline(spark, data_dir, ALL_STATES)
+    """The pipeline over every state of the code list, each with its own keys.
+
+    Both registries with their counties are stored: the all-states jobs share them,
+    so each registry is read once, and a late failure doesn't start from raw rows.
+    """
+    p = CountyPipeline(spark, data_dir, ALL_STATES)
+    p.materialize("snf_geocoded")
+    p.materialize("hha_geocoded")
+    return p
 
 
 def all_states_supply_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +36,7 @@ def all_states_supply_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_states_preparedness(spark: SparkSession, data_dir: str) -> DataFrame:
     """County preparedness for every state, each ranked against its own counties."""
     p = all_states(spark, data_dir)
+    p.materialize("county_supply")
     m = p.with_state(p.stage("county_metrics"))
     return m.select(
         "state", "county_geoid", "county_name", "total_pop", "pop_65p", "providers_total",
@@ -40,6 +48,7 @@ def all_states_preparedness(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_states_quartile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile cuts of provider density per state."""
     p = all_states(spark, data_dir)
+    p.materialize("county_supply")
     cuts = scoring.quartile_cuts(p.stage("county_metrics"), ["state_code"])
     return p.with_state(cuts).select(
         "state",
@@ -64,7 +73,7 @@ def all_states_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("matched_to_county_geoid").alias("hha_matched_rows"),
         F.col("match_rate_among_rows_with_zip5").alias("hha_match_rate"),
     )
-    states = p.stage("states").select("state", "state_code")
+    states = p.stage("states").select("state", "state_code").distinct()
     j = states.join(s, "state_code", "left").join(h, "state_code", "left")
     zero = F.lit(0).cast("bigint")
     return j.select(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import shutil
 
+import pandas as pd
 import pytest
 
-from careatlas.plans import jobs, refresh
+from careatlas.plans import jobs, refresh, scopes
 from careatlas.plans.pipeline import CountyPipeline
 from careatlas.sources.store import list_children
 from careatlas.sources.tables import TableSet
@@ -80,3 +81,18 @@ def test_pipe_delimited_table(spark, odd, scratch_dir):
     table.coalesce(1).write.option("header", True).option("sep", "|").csv(f"{scratch_dir}/zcta_county_rel.txt")
     scan = lambda rows: sorted(map(repr, jobs.geography.zcta_relationship(rows, "48").collect()))
     assert scan(TableSet(spark, scratch_dir)["zcta_county_rel"]) == scan(table)
+
+
+def test_all_states_jobs_share_stored_registries(spark, landing):
+    """Later jobs read stored rows; a second spelling of a state's name (made up here) doubles nothing."""
+    path = os.path.join(landing, "fips_codes.parquet")
+    codes = spark.read.parquet(path).toPandas()
+    again = codes[codes["state"] == "TX"].head(1).assign(state_name="Texas (made up)")
+    pd.concat([codes, again]).to_parquet(path, coerce_timestamps="us", allow_truncated_timestamps=True)
+    supply = scopes.all_states_supply_rollup(spark, landing).select("state", "county_geoid").collect()
+    assert len(supply) == len(set(supply))
+    for job in (scopes.all_states_match_summary, scopes.all_states_preparedness, scopes.all_states_quartile_thresholds):
+        result = job(spark, landing)
+        assert not [f for f in result.inputFiles() if "_registry" in f]
+        keys = [tuple(r[c] for c in ("state", "county_geoid") if c in result.columns) for r in result.collect()]
+        assert len(keys) == len(set(keys))
