@@ -63,12 +63,14 @@ def row_sums(x: np.ndarray) -> np.ndarray:
     return x @ np.ones((x.shape[-1], 1), x.dtype)
 
 
-def forward(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
-    """Masked attention for all windows at once; ``logits`` are over classes."""
+def _reach(w: dict[str, np.ndarray]) -> np.ndarray:
+    """The weight of each input by its distance to each scored place; 0 for later inputs."""
     apart = _distances()
-    reach = np.where(apart >= 0, np.exp(w["distance"][np.maximum(apart, 0)]), 0).astype(np.float32)
-    e = w["embed"][inputs]
-    q, k, v = e[:, CONTEXT:] @ w["query"], e @ w["key"], e @ w["value"]
+    return np.where(apart >= 0, np.exp(w["distance"][np.maximum(apart, 0)]), 0).astype(np.float32)
+
+
+def _attention(q: np.ndarray, k: np.ndarray, reach: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """How much each scored place attends to each input of its window."""
     a = q @ k.transpose(0, 2, 1)
     np.minimum(a, 30, out=a)
     np.exp(a, out=a)
@@ -76,6 +78,14 @@ def forward(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray) -> d
     if not real.all():
         a *= real[:, None, :]
     a /= row_sums(a)
+    return a
+
+
+def forward(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
+    """Masked attention for all windows at once; ``logits`` are over classes."""
+    e = w["embed"][inputs]
+    q, k, v = e[:, CONTEXT:] @ w["query"], e @ w["key"], e @ w["value"]
+    a = _attention(q, k, _reach(w), real)
     o = a @ v
     h = e[:, CONTEXT:] + o @ w["mix"]
     logits = h @ w["out"]
@@ -83,11 +93,24 @@ def forward(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray) -> d
     return {"e": e, "q": q, "k": k, "v": v, "a": a, "o": o, "h": h, "logits": logits}
 
 
-def class_log_probs(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def scoring_tables(w: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """What ``forward`` works out for each input alone, worked out once for all windows."""
+    return {
+        "query": w["embed"] @ w["query"], "key": w["embed"] @ w["key"], "value": w["embed"] @ w["value"],
+        "reach": _reach(w), "mix": w["mix"] @ w["out"], "next": w["next"] + w["embed"] @ w["out"],
+    }
+
+
+def class_log_probs(tables: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Natural log of the probability of each scored token's class."""
-    logits = forward(w, inputs, real)["logits"]
-    chosen = np.take_along_axis(logits, classes[..., None], axis=2)[..., 0]
-    return chosen - np.log(row_sums(np.exp(logits, out=logits))[..., 0])
+    of = lambda name, ids: tables[name].take(ids, axis=0, mode="clip")  # faster than indexing
+    last = inputs[:, CONTEXT:]
+    a = _attention(of("query", last), of("key", inputs), tables["reach"], real)
+    o = a @ of("value", inputs)
+    logits = of("next", last.ravel())
+    logits += o.reshape(-1, o.shape[-1]) @ tables["mix"]
+    chosen = logits[np.arange(len(logits)), classes.ravel()]
+    return (chosen - np.log(row_sums(np.exp(logits, out=logits))[:, 0])).reshape(classes.shape)
 
 
 def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray,

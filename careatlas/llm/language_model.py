@@ -219,14 +219,14 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
     return weights
 
 
-def text_scores(table: SubwordTable, weights: dict[str, np.ndarray], texts: Sequence[list[str]], batch: int = 256) -> np.ndarray:
-    """log10 of the model's probability of each text's tokens."""
+def text_scores(table: SubwordTable, model: dict[str, np.ndarray], texts: Sequence[list[str]], batch: int = 128) -> np.ndarray:
+    """log10 of the probability of each text's tokens; ``model`` has the attention model's scoring tables."""
     ranks, logs, sizes = table.pieces(texts)
     inputs, real, scored = attention.windows(ranks, sizes)
     classes = table.classes[ranks]
     for at in range(0, len(inputs), batch):
         some = slice(at, at + batch)
-        found = attention.class_log_probs(weights, inputs[some], real[some], classes[scored[some]])
+        found = attention.class_log_probs(model, inputs[some], real[some], classes[scored[some]])
         counted = scored[some] >= 0
         logs[scored[some][counted]] += found[counted]
     return np.add.reduceat(logs, np.cumsum(sizes) - sizes) / math.log(10)
@@ -255,7 +255,7 @@ def language_model_scores(docs: DataFrame, tokenizer: str) -> DataFrame:
         r.token: math.log10(r.n + 0.5) for r in counts.where(F.col("n") > total * COMMON_SHARE).toLocalIterator()
     } if total > 1 / COMMON_SHARE else {})
     table = subword_table(counts, tokenizer)
-    weights = trained_weights(train, table)
+    model = attention.scoring_tables(trained_weights(train, table))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of = common.value.get
@@ -263,7 +263,7 @@ def language_model_scores(docs: DataFrame, tokenizer: str) -> DataFrame:
             rows = []
             for some in chunks_of(batch["text"]):
                 tokens = [tokens_of(t) for t in some]
-                for t, s in zip(tokens, text_scores(table, weights, tokens)):
+                for t, s in zip(tokens, text_scores(table, model, tokens)):
                     logs = list(map(of, t))
                     rare = [w for w, x in zip(t, logs) if x is None]
                     rows.append((len(t), sum(filter(None, logs)), rare, s))

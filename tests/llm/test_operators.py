@@ -255,7 +255,7 @@ def test_attention_gradients():
     inputs, real, scored = attention.windows(rng.integers(0, 50, 70), np.array([50, 20]))
     assert sorted(scored[scored >= 0]) == list(range(70))
     classes = rng.integers(0, attention.CLASSES, scored.shape)
-    loss = lambda: -attention.class_log_probs(w, inputs, real, classes)[scored >= 0].mean()
+    loss = lambda: -attention.class_log_probs(attention.scoring_tables(w), inputs, real, classes)[scored >= 0].mean()
     for name, g in attention.gradients(w, inputs, real, classes, scored >= 0).items():
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
         before = w[name][at]
