@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import groupby
@@ -24,6 +24,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _SPACE = re.compile(BLANKS)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying loses nothing
+_NO_KEYS = np.empty(0, np.int64)
 
 # Elements that start and end a block of text; others run on inside it.
 BLOCKS = frozenset(
@@ -99,11 +101,23 @@ def parse(html: str) -> Page:
     return page
 
 
-def repeated_tokens(streams: list[list[str]], least: int) -> list[np.ndarray]:
+def run_keys(stream: list[str], least: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``least`` tokens, by its start."""
+    n = len(stream) - least + 1
+    if n < 1:
+        return np.empty(0, np.int64)
+    tokens, keys = pd.util.hash_array(np.array(stream, object)), np.zeros(n, np.uint64)
+    for i in range(least):
+        keys = keys * _FACTOR + tokens[i : i + n]
+    return keys.view(np.int64)
+
+
+def repeated_tokens(streams: list[list[str]], least: int, elsewhere: np.ndarray = _NO_KEYS) -> list[np.ndarray]:
     """For each page's tokens, whether a run of ``least`` or more that holds them is also on another page.
 
     The streams are joined and all suffixes sorted by their first ``least`` tokens,
-    doubling the sorted length each time. Equal neighbours are repeated runs.
+    doubling the sorted length each time. Equal neighbours are repeated runs, and so
+    are those whose ``run_keys`` are among ``elsewhere``, from pages not given here.
     """
     sizes = np.array([len(s) + 1 for s in streams])
     page = np.repeat(np.arange(len(streams)), sizes)
@@ -126,6 +140,10 @@ def repeated_tokens(streams: list[list[str]], least: int) -> list[np.ndarray]:
     first = np.flatnonzero(np.append(True, np.diff(rank[order]) != 0))
     last = np.append(first[1:], len(order)) - 1
     shared = (page[order[first]] != page[order[last]])[rank]  # ranks are numbered in order
+    if len(elsewhere):
+        for stream, start in zip(streams, ends - sizes + 1):
+            keys = run_keys(stream, least)
+            shared[start : start + len(keys)] |= np.isin(keys, elsewhere)
     marks = np.zeros(len(page) + least + 1, np.int64)
     starts = np.flatnonzero(shared)
     np.add.at(marks, starts, 1)
@@ -143,11 +161,15 @@ def _own_tokens(block: list[str], repeated: np.ndarray, least: int) -> list[str]
     return [t for r, run in runs if not r or len(run) < min(least, len(block)) for t in run]
 
 
-def unique_text(blocks: list[list[tuple[str, bool]]], least: int) -> list[str]:
+def tokens_of(blocks: Iterable[str]) -> list[str]:
+    return [t for text in blocks for t in text.split(" ")]
+
+
+def unique_text(blocks: list[list[tuple[str, bool]]], least: int, elsewhere: np.ndarray = _NO_KEYS) -> list[str]:
     """The text of each page that markup doesn't name as boilerplate and other pages don't repeat."""
-    streams = [[t for text, _ in page for t in text.split(" ")] for page in blocks]
+    streams = [tokens_of(text for text, _ in page) for page in blocks]
     out = []
-    for page, stream, repeated in zip(blocks, streams, repeated_tokens(streams, least)):
+    for page, stream, repeated in zip(blocks, streams, repeated_tokens(streams, least, elsewhere)):
         kept, at = [], 0
         for text, known in page:
             n = text.count(" ") + 1
@@ -166,7 +188,8 @@ def main_text(pages: DataFrame, least: int = 8, shard_pages: int = 1000) -> Data
     repeat of it. On pages without one, text that markup doesn't name as boilerplate
     counts, except runs of ``least`` or more tokens that another page of the host has too.
     For those runs the text outside articles of all pages is sorted by suffix, host
-    by host; hosts with over ``shard_pages`` pages are dealt to shards of about that size.
+    by host; hosts with over ``shard_pages`` pages are dealt to shards of about that size,
+    and runs that several shards of a host have are found by grouping their hashes.
 
     Blocks are one-spaced, trimmed and joined by newlines. Returns page_id, url,
     text and n_chars. NULL and empty pages have an empty text. Pages without a
@@ -192,10 +215,16 @@ def main_text(pages: DataFrame, least: int = 8, shard_pages: int = 1000) -> Data
                 known=[[k for _, k in p.outside] for p in parsed],
             )
 
-    def unique(group: pd.DataFrame) -> pd.DataFrame:
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = [np.unique(run_keys(tokens_of(b), least)) for b in batch["blocks"]]
+            some = batch[["host", "shard"]].loc[batch.index.repeat([len(k) for k in keys])]
+            yield some.assign(key=np.concatenate([_NO_KEYS, *keys]))
+
+    def unique(group: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
         same = group.groupby("page_id", dropna=False, sort=False).ngroup()
         firsts = group[~same.duplicated()]
-        texts = unique_text([list(zip(b, k)) for b, k in zip(firsts["blocks"], firsts["known"])], least)
+        texts = unique_text([list(zip(b, k)) for b, k in zip(firsts["blocks"], firsts["known"])], least, elsewhere["key"].to_numpy())
         out = group[["page_id", "url"]].assign(text=[texts[i] for i in same])
         return out[~group["has_article"]]
 
@@ -204,6 +233,10 @@ def main_text(pages: DataFrame, least: int = 8, shard_pages: int = 1000) -> Data
     streams = hosted.mapInPandas(
         outsides, f"page_id {id_type}, url {url_type}, host string, has_article boolean, blocks array<string>, known array<boolean>")
     shards = stored(hosted.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards")), "hosts")
-    dealt = streams.join(shards, "host").withColumn("shard", F.pmod(F.xxhash64("page_id"), "shards"))
-    others = dealt.groupBy("host", "shard").applyInPandas(unique, shape)
+    dealt = stored(streams.join(shards, "host").withColumn("shard", F.pmod(F.xxhash64("page_id"), "shards")), "outside")
+    # A shard gives each run once, so a run has no more rows than its host has shards.
+    seen = dealt.where("shards > 1").select("host", "shard", "blocks").mapInPandas(runs, "host string, shard long, key long")
+    shared = seen.groupBy("host", "key").agg(F.collect_set("shard").alias("on")).where(F.size("on") > 1).select(
+        "host", F.explode("on").alias("shard"), "key")
+    others = dealt.groupBy("host", "shard").cogroup(shared.groupBy("host", "shard")).applyInPandas(unique, shape)
     return whole.mapInPandas(articles, shape).union(others).withColumn("n_chars", F.length("text").cast("long"))

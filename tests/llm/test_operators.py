@@ -227,8 +227,9 @@ def test_main_text_of_pages(spark):
         (4, None, None), (5, "x", "<article>cut &am"), (6, "x", ""),
     ]
     rows = spark.createDataFrame([(*p, "clash") for p in pages], "page_id long, url string, html string, text string")
-    got = {r.page_id: r.text for r in html_text.main_text(rows).collect()}
-    assert got == {1: "A & B\none two\nthree", 2: "own words", 3: "other words", 4: "", 5: "cut &am", 6: ""}
+    for shard_pages in (1000, 1):  # also with pages of a host in different shards
+        got = {r.page_id: r.text for r in html_text.main_text(rows, shard_pages=shard_pages).collect()}
+        assert got == {1: "A & B\none two\nthree", 2: "own words", 3: "other words", 4: "", 5: "cut &am", 6: ""}
 
 
 def test_url_rules_and_held_out_accuracy(spark):
