@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = (
     "hha_registry", "snf_registry", "hud_responses", "hud_cache", "county_boundaries",
@@ -22,26 +21,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+def _plain(v):
+    """NaN stays apart from NULL."""
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    return bytes(v) if isinstance(v, (bytearray, memoryview)) else v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(None if (isinstance(v, float) and math.isnan(v)) or v is pd.NA or v is pd.NaT
-                         else _norm_value(v) for v in rec))
-    return out
+def _plain_rows(rows) -> list[tuple]:
+    return [tuple(map(_plain, row)) for row in rows]
 
 
 def _key(row: tuple):
@@ -63,9 +51,8 @@ def same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9) -> tuple
 
 
 def spark_rows(df) -> list[tuple]:
-    pdf = df.toPandas()
-    return rows_of(pdf)
+    return _plain_rows(df.collect())
 
 
 def duck_rows(con, sql: str) -> list[tuple]:
-    return rows_of(con.execute(sql).df())
+    return _plain_rows(con.execute(sql).fetchall())
