@@ -102,29 +102,40 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, 1.0).otherwise(F.exp(log_term) * total)
 
 
+def _score() -> Column:
+    """A text's highest measure among those above their rules' lowest cutoffs, else 0."""
+    return F.greatest(*[F.when(F.col(rule) > least, F.col(rule)).otherwise(0) for rule, least in RULES.items()])
+
+
 def risk_controlled_cutoffs(good: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
     """One row per stratum with a cutoff for each rule, from measures of good texts.
 
-    ``good`` has stratum and one column per rule. A cutoff is the lowest value
-    for which an exact binomial test shows that the rule rejects under
-    ``risk`` / rules of the stratum's good texts. Tests share ``error`` over all
-    rules and strata (Bonferroni), so with chance 1 - ``error`` no stratum loses
-    more than ``risk`` of its good texts. Rules without enough labelled texts
-    for such proof get no cutoff and reject nothing.
+    ``good`` has stratum and one column per rule. All rules of a stratum share one
+    cutoff on the texts' scores, so one test covers them together: the cutoff is the
+    lowest value for which an exact binomial test shows that the rules reject under
+    ``risk`` of the stratum's good texts. Tests share ``error`` over all strata, and
+    strata proven down to the lowest cutoffs pass their part on (Holm), so with
+    chance 1 - ``error`` no stratum loses more than ``risk`` of its good texts. Strata without enough labelled texts for such proof get no
+    cutoffs and reject nothing; with four strata, 217 good texts can be enough.
 
     Values are whole numbers up to 1,000, so counts per value stay small.
     """
-    counts = stored(good.unpivot("stratum", list(RULES), "rule", "value").groupBy("stratum", "rule", "value").count(), "values")
-    tests = counts.select("stratum").distinct().count() * len(RULES)
-    group = Window.partitionBy("stratum", "rule")
+    counts = stored(good.groupBy("stratum", _score().alias("value")).count(), "values")
+    texts, over = F.sum("count"), F.sum(F.when(F.col("value") > 0, F.col("count")).otherwise(0))
+    chances = counts.groupBy("stratum").agg(texts.alias("texts"), over.alias("over")).select(
+        binomial_tail(F.col("over"), F.col("texts"), risk).alias("p")).collect()
+    left = len(chances)
+    for (p,) in sorted(chances):
+        if p > error / left:
+            break
+        left -= 1
+    group = Window.partitionBy("stratum")
     above = F.sum("count").over(group.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1))
     tested = counts.select(
-        "stratum", "rule", "value", F.coalesce(above, F.lit(0)).alias("rejected"), F.sum("count").over(group).alias("texts"))
-    proven = binomial_tail(F.col("rejected"), F.col("texts"), risk / len(RULES)) <= error / max(tests, 1)
-    lowest = tested.where(proven).groupBy("stratum", "rule").agg(F.min("value").alias("cutoff"))
-    return lowest.groupBy("stratum").agg(*[
-        F.max(F.when(F.col("rule") == rule, F.greatest("cutoff", F.lit(least)))).alias(rule)
-        for rule, least in RULES.items()])
+        "stratum", "value", F.coalesce(above, F.lit(0)).alias("rejected"), F.sum("count").over(group).alias("texts"))
+    proven = binomial_tail(F.col("rejected"), F.col("texts"), risk) <= error / max(left, 1)
+    lowest = tested.where(proven).groupBy("stratum").agg(F.min("value").alias("cutoff"))
+    return lowest.select("stratum", *[F.greatest("cutoff", F.lit(least)).alias(rule) for rule, least in RULES.items()])
 
 
 def _judged(measured: DataFrame, labels: DataFrame, measures: str, stratum: str, kept: str) -> DataFrame:

@@ -94,6 +94,12 @@ def test_cutoffs_reject_junk_and_few_good_texts(spark):
     assert quality.risk_controlled_cutoffs(good.limit(50)).count() == 0
 
 
+def test_small_strata_get_cutoffs(spark):
+    good = spark.range(1000).select((F.col("id") % 4).alias("stratum"), *[F.lit(1).alias(r) for r in quality.RULES])
+    found = quality.risk_controlled_cutoffs(good).collect()
+    assert {r.stratum: {k: r[k] for k in quality.RULES} for r in found} == {i: quality.RULES for i in range(4)}
+
+
 def test_secret_spans(docs):
     kinds = [("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
              ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
