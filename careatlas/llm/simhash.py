@@ -174,13 +174,17 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _labelled(prints: DataFrame, bits: int, blocks: int) -> DataFrame:
-    """(fp, component_id) of all distinct fingerprints of ``prints`` (doc_id, fp)."""
+    """(fp, first_id, root, component_id) of all distinct fingerprints of ``prints`` (doc_id, fp).
+
+    first_id is the fingerprint's smallest doc_id. Only root tells components apart:
+    several can have the same component_id, or none.
+    """
     firsts = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     rooted = components(links(firsts, bits, blocks))
     joined = firsts.join(rooted, firsts.fp == rooted.node, "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
     lowest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return joined.join(lowest, "root").select("fp", "component_id")
+    return joined.join(lowest, "root").select("fp", "first_id", "root", "component_id")
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, bits: int = 4, blocks: int = 7) -> DataFrame:
@@ -199,15 +203,17 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, bits: int
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, bits: int = 4, blocks: int = 7) -> DataFrame:
-    """``docs`` with all its columns and only the smallest doc_id of each component."""
+    """``docs`` with all its columns and only the smallest doc_id of each component.
+
+    Of a component without any doc_id, one row stays too.
+    """
     fp, place = spare_names(docs, "fp", "place")
     marked = stored(docs.withColumn(fp, fingerprint_column(whole_text(), shingle_words)), "marked")
     prints = marked.select("doc_id", F.col(fp).alias("fp"))
     # Of several rows with the smallest id, one fingerprint stays, then one row.
     first = (
-        prints.join(_labelled(prints, bits, blocks), "fp")
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id").agg(F.min("fp").alias("kept_fp"))
+        _labelled(prints, bits, blocks).where(F.col("first_id").eqNullSafe(F.col("component_id")))
+        .groupBy("root", "component_id").agg(F.min("fp").alias("kept_fp"))
     )
     same = Window.partitionBy(fp, "doc_id").orderBy("text")
     kept = marked.join(first, (marked[fp] == first.kept_fp) & marked["doc_id"].eqNullSafe(first.component_id), "left_semi")

@@ -214,6 +214,14 @@ def test_near_duplicate_components(spark, docs):
     assert simhash.keep_one_of_each(docs).columns == docs.columns
 
 
+def test_one_row_of_each_component_stays_whatever_its_ids(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(200)) for c in "abcd"]
+    # Made up: unlike texts without ids, and two with the same id, one of which has a copy.
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[3])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3])])
+
+
 def test_crowded_blocks_lose_no_link(spark):
     # A chain in which each number differs from the next by four bits, and a distant one.
     chain = [sum(0xF << 4 * j for j in range(i)) for i in range(12)]
