@@ -16,12 +16,12 @@ from careatlas.llm.common import BLANK_CHARS, stored, whole_text
 from careatlas.llm.subwords import MAX_WORDS, chunks_of, word_encoder
 
 END = ""                   # the token after a text's last word; no word is empty
-COMMON_SHARE = 1e-6        # words with a higher share travel with the tasks: at most a million
+COMMON_SHARE = 1e-6        # words and subword pairs with a higher share travel with the tasks: at most a million
 SHARD_TEXTS = 20_000       # excerpts that one task trains on
 ROUNDS = 2
 EXCERPT_CHARS = 120
 PRIOR = 5                  # weight of general shares against counts after a given subword
-PIECE = np.dtype([("rank", np.uint32), ("log", np.float32)])
+PIECE = np.dtype([("rank", np.uint32), ("log", np.float32), ("rare", np.bool_)])
 _TO_SPACE = bytes.maketrans(BLANK_CHARS.encode(), b" " * len(BLANK_CHARS))
 
 
@@ -65,7 +65,9 @@ class SubwordTable:
     Classes hold about equal shares of the corpus. Ids that ``starts`` a word and others that
     go on with one have different classes, so the model learns where words end. The share of
     an id in its class depends on the id before it in the word, as far as ``pairs`` (before,
-    id, n) tells; there, the number after the last id stands for the edge of a word.
+    id, n) tells; there, the number after the last id stands for the edge of a word. If more
+    pairs exist than are given, ``sum_up`` takes the sums over all, and ``gains`` tells what
+    the others add to the log shares.
     """
 
     def __init__(self, tokenizer: str, counts: np.ndarray, starts: np.ndarray, pairs: pd.DataFrame):
@@ -83,30 +85,44 @@ class SubwordTable:
             self.classes[some] = begin + np.minimum(middle / share[some].sum() * (end - begin), end - begin - 1).astype(np.int64)
         class_share = np.bincount(self.classes, share, attention.CLASSES)
         self.share = share / np.maximum(class_share, 1e-12)[self.classes]
+        self.counts, self.class_share = counts[order], class_share
         before, after = (self.rank[pairs[c].to_numpy(np.int64)] for c in ("before", "id"))
         n = pairs["n"].to_numpy(np.float64)
-        self.log_next = self._next_classes(before, after, n, counts[order], class_share)
+        self.sum_up(before, self.next_classes(after), n)
+        self.all_pairs = True
         inside = (before < self.size) & (after < self.size)
-        before, after, n = before[inside], after[inside], n[inside]
-        keys = before * self.size + after
+        keys, n = (before * self.size + after)[inside], n[inside]
         self.pairs, self.pair_counts = np.sort(keys), n[np.argsort(keys)]
-        self.groups, group = np.unique(before * attention.CLASSES + self.classes[after], return_inverse=True)
-        self.group_counts = np.bincount(group, n, len(self.groups))
         self.known: dict[str, bytes] = {}
 
-    def _next_classes(self, before, after, n, counts, class_share) -> np.ndarray:
+    def next_classes(self, after: np.ndarray) -> np.ndarray:
+        """The class of each rank; the number after the last class for the edge of a word."""
+        return np.append(self.classes, attention.CLASSES)[after]
+
+    def sum_up(self, before: np.ndarray, classes: np.ndarray, n: np.ndarray) -> None:
+        """Take how often each of ``classes`` follows the rank before it."""
+        self.log_next = self._log_next(before, classes, n)
+        inside = (before < self.size) & (classes < attention.CLASSES)
+        self.groups, group = np.unique((before * attention.CLASSES + classes)[inside], return_inverse=True)
+        self.group_counts = np.bincount(group, n[inside], len(self.groups))
+
+    def _log_next(self, before: np.ndarray, classes: np.ndarray, n: np.ndarray) -> np.ndarray:
         """Log share of each class after each input of the attention model."""
         row = np.where(before == self.size, attention.BEGIN, np.minimum(before, attention.INPUTS - 1))
-        size, ends = (attention.INPUTS + 1, attention.CLASSES), after == self.size
+        size, ends = (attention.INPUTS + 1, attention.CLASSES), classes == attention.CLASSES
         seen = np.zeros(size)
-        np.add.at(seen, (row[~ends], self.classes[after[~ends]]), n[~ends])
+        np.add.at(seen, (row[~ends], classes[~ends]), n[~ends])
         ended = np.bincount(row[ends], n[ends], size[0])
-        total = np.bincount(np.minimum(np.arange(self.size), attention.INPUTS - 1), counts, size[0])
+        total = np.bincount(np.minimum(np.arange(self.size), attention.INPUTS - 1), self.counts, size[0])
         others = np.maximum(total - ended - seen.sum(axis=1), 0) + PRIOR
-        first = seen[attention.BEGIN] + PRIOR * class_share
-        expected = seen + np.outer(ended, first / first.sum()) + np.outer(others, class_share) + 1e-6
+        first = seen[attention.BEGIN] + PRIOR * self.class_share
+        expected = seen + np.outer(ended, first / first.sum()) + np.outer(others, self.class_share) + 1e-6
         return np.log(expected / expected.sum(axis=1, keepdims=True)).astype(np.float32)
 
+    def gains(self, after: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What ``n`` sightings of a pair add to the log share that its last rank has without any."""
+        return np.log1p(n / (PRIOR * self.share[after]))
+
     def shares(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The share of each id in its class, after the id before it in the same word."""
         pair = _looked_up(self.pairs, self.pair_counts, before * self.size + ids)
@@ -121,12 +137,16 @@ class SubwordTable:
         first = np.append(0, ends[:-1])
         shares[first] = self.share[ranks[first]]
         pieces = np.empty(len(ranks), PIECE)
-        pieces["rank"], pieces["log"] = ranks, np.log(shares)
+        pieces["rank"], pieces["log"], pieces["rare"] = ranks, np.log(shares), False
+        if not self.all_pairs:
+            pieces["rare"][1:] = _looked_up(self.pairs, self.pair_counts, ranks[:-1] * self.size + ranks[1:]) == 0
+            pieces["rare"][first] = False
         data = pieces.tobytes()
         self.known.update((t, data[PIECE.itemsize * a : PIECE.itemsize * b]) for t, a, b in zip(tokens, first, ends))
 
-    def pieces(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All texts' numbered ids, joined, the log share of each in its class, and how many each text has."""
+    def pieces(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All texts' numbered ids, joined, the log share of each in its class, how many each text has, and
+        which ids make a pair with the one before that this table lacks."""
         if len(self.known) > MAX_WORDS:
             self.known = {}
         new = list(set().union(*texts).difference(self.known))
@@ -134,7 +154,7 @@ class SubwordTable:
             self._learn(new)
         joined = [b"".join(map(self.known.__getitem__, t)) for t in texts]
         found = np.frombuffer(b"".join(joined), PIECE)
-        return found["rank"].astype(np.int64), found["log"].astype(np.float64), np.array([len(j) // PIECE.itemsize for j in joined])
+        return found["rank"].astype(np.int64), found["log"].astype(np.float64), np.array([len(j) // PIECE.itemsize for j in joined]), found["rare"]
 
 
 def subword_ids(tokenizer: str, tokens: Sequence[str], end_id: int) -> list[bytes]:
@@ -143,11 +163,12 @@ def subword_ids(tokenizer: str, tokens: Sequence[str], end_id: int) -> list[byte
     return [ids if t else end_id.to_bytes(4, "little") for t, ids in zip(tokens, found)]
 
 
-def subword_table(counts: DataFrame, tokenizer: str) -> SubwordTable:
-    """From the token counts (token, n).
+def subword_table(counts: DataFrame, tokenizer: str, common_share: float = COMMON_SHARE) -> tuple[SubwordTable, DataFrame]:
+    """From the token counts (token, n): the table, and (pair, gain) of the pairs that it lacks.
 
-    To the driver come one row per subword, and the pairs of neighbours in words with
-    more than COMMON_SHARE of all pairs: at most a million.
+    To the driver come one row per subword, the pairs of neighbours in words with more than
+    ``common_share`` of all pairs, and sums over all pairs per subword and class after it. None
+    of these grows with the corpus without bound.
     """
     encoder = word_encoder(tokenizer)
     size = encoder.tokenizer.get_vocab_size()
@@ -169,8 +190,26 @@ def subword_table(counts: DataFrame, tokenizer: str) -> SubwordTable:
     pairs = stored(counts.mapInPandas(count, "before long, id long, n long").groupBy("before", "id").agg(F.sum("n").alias("n")), "pairs")
     total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     rows = pairs.where(F.col("id") != edge).groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    common = pairs.where(F.col("n") > total * COMMON_SHARE).toPandas()
-    return SubwordTable(tokenizer, np.bincount(rows["id"].astype(int), rows["n"].astype(float), edge), starts, common)
+    is_common = F.col("n") > total * common_share
+    table = SubwordTable(
+        tokenizer, np.bincount(rows["id"].astype(int), rows["n"].astype(float), edge), starts, pairs.where(is_common).toPandas())
+
+    def by_class(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            before, after = (table.rank[batch[c].to_numpy()] for c in ("before", "id"))
+            yield pd.DataFrame({"before": before, "next": table.next_classes(after), "n": batch["n"]})
+
+    def gains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            before, after = (table.rank[batch[c].to_numpy()] for c in ("before", "id"))
+            yield pd.DataFrame({"pair": before * table.size + after, "gain": table.gains(after, batch["n"].to_numpy())})
+
+    if total * common_share >= 1:  # else every pair is common
+        sums = pairs.mapInPandas(by_class, "before long, next long, n long").groupBy("before", "next").agg(F.sum("n").alias("n")).toPandas()
+        table.sum_up(*(sums[c].to_numpy() for c in ("before", "next", "n")))
+        table.all_pairs = False
+    rare = pairs.where(~is_common & (F.col("before") != edge) & (F.col("id") != edge))
+    return table, rare.mapInPandas(gains, "pair long, gain double")
 
 
 def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarray]:
@@ -196,7 +235,7 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
         def fit(group: pd.DataFrame) -> pd.DataFrame:
             group = group.sort_values(["order", "excerpt"])
             tokens = [tokens_of(t)[: None if end else -1] or [END] for t, end in zip(group["excerpt"], group["ends"])]
-            ranks, _, sizes = table.pieces(tokens)
+            ranks, _, sizes, _ = table.pieces(tokens)
             inputs, real, scored = attention.windows(ranks, sizes)
             last = np.cumsum(-(-sizes // attention.SCORED)) - 1
             last = np.maximum(last - (scored[last, -1] < 0), np.append(0, last[:-1] + 1))  # a full window if there is one
@@ -219,9 +258,12 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
     return weights
 
 
-def text_scores(table: SubwordTable, model: dict[str, np.ndarray], texts: Sequence[list[str]], batch: int = 128) -> np.ndarray:
-    """log10 of the probability of each text's tokens; ``model`` has the attention model's scoring tables."""
-    ranks, logs, sizes = table.pieces(texts)
+def text_scores(table: SubwordTable, model: dict[str, np.ndarray], texts: Sequence[list[str]], batch: int = 128) -> tuple[np.ndarray, list[np.ndarray]]:
+    """log10 of the probability of each text's tokens, and the pairs whose gains it lacks.
+
+    ``model`` has the attention model's scoring tables.
+    """
+    ranks, logs, sizes, rare = table.pieces(texts)
     inputs, real, scored = attention.windows(ranks, sizes)
     classes = table.classes[ranks]
     for at in range(0, len(inputs), batch):
@@ -229,16 +271,18 @@ def text_scores(table: SubwordTable, model: dict[str, np.ndarray], texts: Sequen
         found = attention.class_log_probs(model, inputs[some], real[some], classes[scored[some]])
         counted = scored[some] >= 0
         logs[scored[some][counted]] += found[counted]
-    return np.add.reduceat(logs, np.cumsum(sizes) - sizes) / math.log(10)
+    places, ends = np.flatnonzero(rare), np.cumsum(sizes)
+    lacking = np.split(ranks[places - 1] * table.size + ranks[places], np.searchsorted(places, ends[:-1]))
+    return np.add.reduceat(logs, ends - sizes) / math.log(10), lacking
 
 
-def language_model_scores(docs: DataFrame, tokenizer: str) -> DataFrame:
+def language_model_scores(docs: DataFrame, tokenizer: str, common_share: float = COMMON_SHARE) -> DataFrame:
     """Both models' log10 probabilities of every row of ``docs`` (doc_id, text).
 
     The models learn from all documents that aren't held out. base_score adds up
     log10((c + 0.5) / (N + 0.5 (V + 1))) over a text's tokens, c being the token's
-    count, N that of all tokens and V that of distinct ones. Counts of common tokens travel with the
-    tasks; the rest are joined. score is that of the attention model over
+    count, N that of all tokens and V that of distinct ones. Counts of common tokens and subword
+    pairs, with over ``common_share`` of all, travel with the tasks; the rest are joined. score is that of the attention model over
     subwords, each scored once in overlapping windows.
 
     Returns doc_id, held_out, n_tokens, n_known (c > 0), train_tokens (N),
@@ -252,9 +296,9 @@ def language_model_scores(docs: DataFrame, tokenizer: str) -> DataFrame:
     counts = stored(token_counts(train), "tokens")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = spark.sparkContext.broadcast({
-        r.token: math.log10(r.n + 0.5) for r in counts.where(F.col("n") > total * COMMON_SHARE).toLocalIterator()
-    } if total > 1 / COMMON_SHARE else {})
-    table = subword_table(counts, tokenizer)
+        r.token: math.log10(r.n + 0.5) for r in counts.where(F.col("n") > total * common_share).toLocalIterator()
+    } if total > 1 / common_share else {})
+    table, rare_pairs = subword_table(counts, tokenizer, common_share)
     model = attention.scoring_tables(trained_weights(train, table))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -263,25 +307,27 @@ def language_model_scores(docs: DataFrame, tokenizer: str) -> DataFrame:
             rows = []
             for some in chunks_of(batch["text"]):
                 tokens = [tokens_of(t) for t in some]
-                for t, s in zip(tokens, text_scores(table, model, tokens)):
+                for t, s, pairs in zip(tokens, *text_scores(table, model, tokens)):
                     logs = list(map(of, t))
                     rare = [w for w, x in zip(t, logs) if x is None]
-                    rows.append((len(t), sum(filter(None, logs)), rare, s))
-            out = pd.DataFrame(rows, columns=["n_tokens", "common_logs", "rare", "score"], index=batch.index)
+                    rows.append((len(t), sum(filter(None, logs)), rare, s, pairs))
+            out = pd.DataFrame(rows, columns=["n_tokens", "common_logs", "rare", "score", "pairs"], index=batch.index)
             yield pd.concat([batch[["doc_id", "held_out"]], out], axis=1)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(whole.mapInPandas(
-        score, f"doc_id {kind}, held_out boolean, n_tokens long, common_logs double, rare array<string>, score double",
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, common_logs double, rare array<string>, score double, pairs array<long>",
     ).withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (
-        scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
-        .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.count_if(F.col("n").isNull()).alias("unknown"))
-    )
+    rare = scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left").select(
+        "row", F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("rare_logs"), F.col("n").isNull().cast("long").alias("unknown"), F.lit(0.0).alias("gain"))
+    if not table.all_pairs:
+        rare = rare.union(scored.select("row", F.explode("pairs").alias("pair")).join(rare_pairs, "pair").select(
+            "row", F.lit(0.0), F.lit(0).cast("long"), F.col("gain") / math.log(10)))
+    rare = rare.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("rare_logs", "unknown", "gain")])
     zero = F.lit(0)
     return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_logs") + F.coalesce("rare_logs", zero) - F.col("n_tokens") * math.log10(total + 0.5 * (distinct + 1))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("gain", zero)).alias("score"),
     )

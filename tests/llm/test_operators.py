@@ -306,6 +306,14 @@ def test_language_model_scores(spark, docs, tokenizers):
     assert all(r.score < 0 for r in got)
 
 
+def test_rare_subword_pairs_count(spark, tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    texts = [BASE, "zyxgrublet quorvixen " * 3, "the unseen wugglyfroth"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    every, few = ({r.doc_id: r.score for r in language_model.language_model_scores(docs, path, share).collect()} for share in (1e-6, 0.02))
+    assert few == pytest.approx(every, rel=1e-4)
+
+
 def test_empty_tables(spark, docs, tokenizers):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
