@@ -155,6 +155,13 @@ def train(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray, classe
     return w
 
 
+def train_on(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
+    """``train`` on windows whose ``classes`` are CLASSES where nothing is scored."""
+    begun = inputs[:, 1:] != BEGIN  # of the places before a text, only the last belongs to it
+    real = np.append(begun, np.ones((len(inputs), 1), bool), axis=1)
+    return train(w, inputs, real, np.minimum(classes, CLASSES - 1), classes < CLASSES)
+
+
 def to_bytes(w: dict[str, np.ndarray]) -> bytes:
     return b"".join(w[k].tobytes() for k in sorted(w))
 

@@ -17,9 +17,9 @@ from careatlas.llm.subwords import MAX_WORDS, chunks_of, word_encoder
 
 END = ""                   # the token after a text's last word; no word is empty
 COMMON_SHARE = 1e-6        # words and subword pairs with a higher share travel with the tasks: at most a million
-SHARD_TEXTS = 20_000       # excerpts that one task trains on
+SHARD_WINDOWS = 100_000    # windows that one task trains on
+LOT = 64                   # windows of a text that are stored and dealt together
 ROUNDS = 2
-EXCERPT_CHARS = 120
 PRIOR = 5                  # weight of general shares against counts after a given subword
 PIECE = np.dtype([("rank", np.uint32), ("log", np.float32), ("rare", np.bool_)])
 _TO_SPACE = bytes.maketrans(BLANK_CHARS.encode(), b" " * len(BLANK_CHARS))
@@ -212,18 +212,42 @@ def subword_table(counts: DataFrame, tokenizer: str, common_share: float = COMMO
     return table, rare.mapInPandas(gains, "pair long, gain double")
 
 
+def training_windows(texts: DataFrame, table: SubwordTable) -> DataFrame:
+    """The attention model's windows over the whole of each of ``texts`` (doc_id, text), in lots.
+
+    Returns order (a hash), n (windows), inputs and classes; the class of places beyond
+    the text's end is CLASSES.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            done = 0
+            for some in chunks_of(batch["text"]):
+                ranks, _, sizes, _ = table.pieces([tokens_of(t) for t in some])
+                inputs, _, scored = attention.windows(ranks, sizes)
+                classes = np.where(scored >= 0, table.classes[ranks[scored]], attention.CLASSES).astype(np.uint8)
+                inputs = inputs.astype(np.uint16)
+                ends = np.cumsum(-(-sizes // attention.SCORED))
+                lots = [(order, a, min(a + LOT, end)) for order, begin, end in zip(
+                    batch["order"].iloc[done : done + len(sizes)], np.append(0, ends[:-1]), ends) for a in range(begin, end, LOT)]
+                done += len(sizes)
+                yield pd.DataFrame(
+                    [(order, b - a, inputs[a:b].tobytes(), classes[a:b].tobytes()) for order, a, b in lots],
+                    columns=["order", "n", "inputs", "classes"])
+
+    lots = texts.select(F.xxhash64("doc_id", "text").alias("order"), "text").mapInPandas(
+        cut, "order long, n long, inputs binary, classes binary")
+    return lots.withColumn("order", F.xxhash64("order", "inputs", "classes"))
+
+
 def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarray]:
-    """Train the attention model on an excerpt of each of ``texts`` (text).
+    """Train the attention model on the whole of each of ``texts`` (doc_id, text).
 
-    In each round, tasks train on shards of the excerpts from the same weights,
+    In each round, tasks train on shards of the windows from the same weights,
     and the results are averaged. The work grows with the corpus, a task's does not.
     """
-    length = F.length("text")
-    start = F.pmod(F.xxhash64("text"), F.greatest(length - EXCERPT_CHARS, F.lit(0)) + 1).cast("int")
-    excerpts = stored(texts.select(
-        F.substring("text", start + 1, F.lit(EXCERPT_CHARS)).alias("excerpt"),
-        (start + EXCERPT_CHARS >= length).alias("ends"), F.xxhash64("text", F.lit(1)).alias("order")), "excerpts")
-    shards = max(1, -(-excerpts.count() // (SHARD_TEXTS * ROUNDS)))
+    lots = stored(training_windows(texts, table), "windows")
+    shards = max(1, -(-(lots.agg(F.sum("n")).first()[0] or 0) // (SHARD_WINDOWS * ROUNDS)))
     weights = attention.new_weights(table.log_next)
 
     def mean(group: pd.DataFrame) -> pd.DataFrame:
@@ -233,21 +257,18 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
 
     def fit_from(weights: dict[str, np.ndarray]):
         def fit(group: pd.DataFrame) -> pd.DataFrame:
-            group = group.sort_values(["order", "excerpt"])
-            tokens = [tokens_of(t)[: None if end else -1] or [END] for t, end in zip(group["excerpt"], group["ends"])]
-            ranks, _, sizes, _ = table.pieces(tokens)
-            inputs, real, scored = attention.windows(ranks, sizes)
-            last = np.cumsum(-(-sizes // attention.SCORED)) - 1
-            last = np.maximum(last - (scored[last, -1] < 0), np.append(0, last[:-1] + 1))  # a full window if there is one
-            inputs, real, scored = inputs[last], real[last], scored[last]
-            fitted = attention.train(weights, inputs, real, table.classes[ranks[scored]], scored >= 0)
-            return pd.DataFrame({"shard": [group["shard"].iloc[0]], "weights": [attention.to_bytes(fitted)], "n": [len(group)]})
+            group = group.sort_values(["order", "inputs"])
+            inputs = np.frombuffer(b"".join(group["inputs"]), np.uint16).reshape(-1, attention.SPAN)
+            classes = np.frombuffer(b"".join(group["classes"]), np.uint8).reshape(-1, attention.SCORED)
+            mixed = np.random.default_rng(0).permutation(len(inputs))  # a text's windows are alike
+            fitted = attention.train_on(weights, inputs[mixed], classes[mixed])
+            return pd.DataFrame({"shard": [group["shard"].iloc[0]], "weights": [attention.to_bytes(fitted)], "n": [len(inputs)]})
 
         return fit
 
     shape = "shard long, weights binary, n long"
     for turn in range(ROUNDS):
-        mine = excerpts.where(F.pmod("order", F.lit(ROUNDS)) == turn).withColumn(
+        mine = lots.where(F.pmod("order", F.lit(ROUNDS)) == turn).withColumn(
             "shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
         found, left = mine.groupBy("shard").applyInPandas(fit_from(weights), shape), shards
         while left > 1:
@@ -292,8 +313,8 @@ def language_model_scores(docs: DataFrame, tokenizer: str, common_share: float =
     """
     spark = docs.sparkSession
     whole = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), whole_text().alias("text"))
-    train = whole.where(~F.col("held_out")).select("text")
-    counts = stored(token_counts(train), "tokens")
+    train = whole.where(~F.col("held_out")).select("doc_id", "text")
+    counts = stored(token_counts(train.select("text")), "tokens")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = spark.sparkContext.broadcast({
         r.token: math.log10(r.n + 0.5) for r in counts.where(F.col("n") > total * common_share).toLocalIterator()

@@ -306,6 +306,17 @@ def test_language_model_scores(spark, docs, tokenizers):
     assert all(r.score < 0 for r in got)
 
 
+def test_attention_trains_on_whole_texts(spark, tokenizers):
+    texts = spark.createDataFrame([(1, BASE * 20), (2, "one two")], "doc_id long, text string")
+    counts = language_model.token_counts(texts.select("text"))
+    table, _ = language_model.subword_table(counts, os.path.join(tokenizers, "byte_bpe_50k.json"))
+    lots = language_model.training_windows(texts, table).toPandas()
+    classes = np.frombuffer(b"".join(lots["classes"]), np.uint8)
+    _, _, sizes, _ = table.pieces([language_model.tokens_of(t) for t in (BASE * 20, "one two")])
+    assert (classes < attention.CLASSES).sum() == sizes.sum()
+    assert lots["n"].max() <= language_model.LOT
+
+
 def test_rare_subword_pairs_count(spark, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     texts = [BASE, "zyxgrublet quorvixen " * 3, "the unseen wugglyfroth"]
