@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,26 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus menu modal "
     "nav navbar navigation newsletter notice popup promo related replies share sidebar social sponsored subscribe".split()
 )
+# Of these, the ones that hold articles of their own: teasers and comments. An article inside another one,
+# such as a form or a layout named "has-sidebar", is the page's.
+OWN_ARTICLES = frozenset("aside button dialog footer head menu nav select".split())
+OWN_ARTICLE_WORDS = frozenset("comment comments disqus promo related replies sponsored".split())
+
+# What a start tag ends by itself, and the elements that this doesn't reach beyond.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ROWS = frozenset("tbody tfoot thead".split())
+_IN_LISTS = BLOCKS - {"address", "div", "p"}
+_TABLE = frozenset(("table",))
+_ENDED = {tag: [(frozenset(("p",)), BLOCKS)] for tag in BLOCKS - _ROWS - {"tr", "head", "body", "html"}}
+for _tags, _ended, _until in (
+    (("li",), ("li",), _IN_LISTS), (("dd", "dt"), ("dd", "dt"), _IN_LISTS), (_HEADINGS, _HEADINGS, BLOCKS), (("option",), ("option",), BLOCKS),
+    (("td", "th"), ("td", "th"), _TABLE), (("tr",), ("td", "th", "tr"), _TABLE), (_ROWS, ("td", "th", "tr", *_ROWS), _TABLE),
+):
+    for _tag in _tags:
+        _ENDED.setdefault(_tag, []).append((frozenset(_ended), _until))
+
+# What an end tag doesn't reach beyond; for others, every block.
+_STOPS = {tag: _TABLE | MAIN for tag in (*BLOCKS, "td", "th")} | dict.fromkeys((*MAIN, "body", "html"), frozenset())
 
 
 @dataclass
@@ -52,28 +73,71 @@ class Page:
     outside: list[tuple[str, bool]] = field(default_factory=list)
 
 
-def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in ASIDES or tag == "header" and not in_main:
-        return True
-    if tag in ("html", "body") or tag in MAIN or "=" not in attributes:
-        return False
-    words = re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower())
-    return not ASIDE_WORDS.isdisjoint(words)
+class _Place(NamedTuple):
+    """What the open elements say about the text inside them."""
+
+    main: bool = False         # inside an article or main element
+    aside: bool = False        # inside boilerplate, seen from there
+    own_articles: bool = False  # that boilerplate has articles of its own
+    around: int = 0            # boilerplate elements around, however far out
+    level: int = -1            # of the article: boilerplate elements around it; -1 outside articles
+
+
+def _inside(place: _Place, tag: str, attributes: str) -> _Place:
+    """The place inside a new element."""
+    if place.own_articles:
+        return place
+    if tag in MAIN:
+        return place._replace(main=True, aside=False, level=place.around if tag == "article" else -1)
+    words: set[str] = set()
+    if tag not in ("html", "body") and "=" in attributes:
+        words.update(re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()))
+    if tag in ASIDES or tag == "header" and not place.main or not ASIDE_WORDS.isdisjoint(words):
+        own = tag in OWN_ARTICLES or not OWN_ARTICLE_WORDS.isdisjoint(words)
+        return place._replace(aside=True, own_articles=own, around=place.around + 1)
+    return place
+
+
+def _innermost(opened: list[tuple[str, _Place]], tags: Container[str], until: Container[str]) -> int | None:
+    """Where the innermost of ``tags`` is open, with those of them right around it; None if ``until`` comes first."""
+    found = None
+    for i in range(len(opened) - 1, -1, -1):
+        if opened[i][0] in tags:
+            found = i
+        elif found is not None or opened[i][0] in until:
+            break
+    return found
 
 
 def parse(html: str) -> Page:
-    """Split a page into blocks. Elements left open, also by a cut page, reach to the end of what holds them."""
-    page, text = Page(), []
-    main = aside = 0          # how many main elements are open; depth inside an aside
-    aside_tag = ""
+    """Split a page into blocks.
+
+    Elements left open, also by a cut page, reach to the end of what holds them, or to the
+    tag that ends them in HTML. A stray end tag doesn't end the article around it. Of articles
+    inside boilerplate, those with the least of it around them count.
+    """
+    page, text, articles = Page(), [], []
+    opened: list[tuple[str, _Place]] = []  # open elements, and the place around each
+    place = _Place()
 
     def close_block() -> None:
         block = _SPACE.sub(" ", unescape("".join(text))).strip(" ")
         text.clear()
-        if block and main and not aside:
-            page.article.append(block)
-        elif block and not main:
-            page.outside.append((block, aside > 0))
+        if block and place.main and not place.aside:
+            articles.append((block, place.level))
+        elif block and not place.main:
+            page.outside.append((block, place.aside))
+
+    def move(to: _Place) -> None:
+        nonlocal place
+        if to != place:
+            close_block()
+            place = to
+
+    def leave(i: int | None) -> None:
+        if i is not None:
+            move(opened[i][1])
+            del opened[i:]
 
     at = 0
     for m in _MARKUP.finditer(html):
@@ -82,22 +146,26 @@ def parse(html: str) -> Page:
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
-        if tag in BLOCKS or tag in MAIN or aside and tag == aside_tag:
+        if tag in BLOCKS:
             close_block()
         elif tag in ("br", "td", "th"):
             text.append(" ")
-        ends = bool(m["end"])
-        if aside:
-            if tag == aside_tag:
-                aside += -1 if ends else 1
-        elif tag in MAIN:
-            main = max(0, main - 1) if ends else main + 1
-            page.has_article = True
-        elif not ends and tag not in VOID and _is_aside(tag, m["more"], main > 0):
-            close_block()
-            aside, aside_tag = 1, tag
+        if m["end"]:
+            i = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag or opened[i][0] in _STOPS.get(tag, BLOCKS)), None)
+            leave(i if i is not None and opened[i][0] == tag else None)
+            continue
+        if opened and opened[-1][0] == "head" and tag not in VOID:
+            leave(len(opened) - 1)
+        for ended, until in _ENDED.get(tag, ()):
+            leave(_innermost(opened, ended, until))
+        if tag not in VOID:
+            opened.append((tag, place))
+            move(_inside(place, tag, m["more"]))
+            page.has_article |= place.main
     text.append(html[at:])
     close_block()
+    least = min((level for _, level in articles if level >= 0), default=0)
+    page.article = [block for block, level in articles if level <= least]
     return page
 
 

@@ -246,6 +246,18 @@ def test_main_text_of_pages(spark):
         assert got == {1: "A & B\none two\nthree", 2: "own words", 3: "other words", 4: "", 5: "cut &am", 6: ""}
 
 
+@pytest.mark.parametrize("html, article", [
+    ("<form><nav>Home</nav><article>one</article><div class=related><article>teaser</article></div></form>", ["one"]),
+    ("<main><h1>title</h1><div class='has-sidebar'><article>one</article></div></main>", ["title", "one"]),
+    ("<article><p class=notice>sign up<p>one</p><div><div class=ad>buy</div>two</div></article>", ["one", "two"]),
+    ("<article><section><div class=ad>buy</section>one<ul><li class=share>x<li>two</ul></div>three</article>", ["one", "two", "three"]),
+    ("<article>one<div class=comments><article>reply</article></div></article>", ["one"]),
+    ("<head><meta a=b><body><article>one <span class=ad>buy</span> two</article>", ["one", "two"]),
+])
+def test_boilerplate_ends_with_what_holds_it(html, article):
+    assert html_text.parse(html).article == article
+
+
 def test_url_rules_and_held_out_accuracy(spark):
     urls = [(1, "https://News.ORG/a"), (2, "http://x.example.org/es/1"), (3, "http://example.org/en/12?q"), (4, None),
             (5, "no host"), (6, "http://borg/x"), (7, "http://a.org"), (8, "http://a.org?x=/")]
