@@ -261,8 +261,8 @@ def main_text(pages: DataFrame, least: int = 8, shard_pages: int = 1000) -> Data
 
     Blocks are one-spaced, trimmed and joined by newlines. Returns page_id, url,
     text and n_chars. NULL and empty pages have an empty text. Pages without a
-    host are one host. Repeated rows each return their row, so a repeated page
-    without an article counts as a repeat only if its page_id differs.
+    host are one host. Repeated rows each return their row. Rows are one page only if
+    page_id and html are both equal; else what they share counts as repeated.
     """
     id_type, url_type = (pages.schema[c].dataType.simpleString() for c in ("page_id", "url"))
     whole = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -277,7 +277,7 @@ def main_text(pages: DataFrame, least: int = 8, shard_pages: int = 1000) -> Data
     def outsides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parsed = [parse(h) for h in batch["html"]]
-            yield batch[["page_id", "url", "host"]].assign(
+            yield batch[["page_id", "url", "host", "digest"]].assign(
                 has_article=[p.has_article for p in parsed],
                 blocks=[[t for t, _ in p.outside] for p in parsed],
                 known=[[k for _, k in p.outside] for p in parsed],
@@ -290,18 +290,18 @@ def main_text(pages: DataFrame, least: int = 8, shard_pages: int = 1000) -> Data
             yield some.assign(key=np.concatenate([_NO_KEYS, *keys]))
 
     def unique(group: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
-        same = group.groupby("page_id", dropna=False, sort=False).ngroup()
+        same = group.groupby(["page_id", "digest"], dropna=False, sort=False).ngroup()
         firsts = group[~same.duplicated()]
         texts = unique_text([list(zip(b, k)) for b, k in zip(firsts["blocks"], firsts["known"])], least, elsewhere["key"].to_numpy())
         out = group[["page_id", "url"]].assign(text=[texts[i] for i in same])
         return out[~group["has_article"]]
 
     shape = f"page_id {id_type}, url {url_type}, text string"
-    hosted = whole.withColumn("host", host_of("url"))
+    hosted = whole.withColumns({"host": host_of("url"), "digest": F.md5("html")})
     streams = hosted.mapInPandas(
-        outsides, f"page_id {id_type}, url {url_type}, host string, has_article boolean, blocks array<string>, known array<boolean>")
+        outsides, f"page_id {id_type}, url {url_type}, host string, digest string, has_article boolean, blocks array<string>, known array<boolean>")
     shards = stored(hosted.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards")), "hosts")
-    dealt = stored(streams.join(shards, "host").withColumn("shard", F.pmod(F.xxhash64("page_id"), "shards")), "outside")
+    dealt = stored(streams.join(shards, "host").withColumn("shard", F.pmod(F.xxhash64("page_id", "digest"), "shards")), "outside")
     # A shard gives each run once, so a run has no more rows than its host has shards.
     seen = dealt.where("shards > 1").select("host", "shard", "blocks").mapInPandas(runs, "host string, shard long, key long")
     shared = seen.groupBy("host", "key").agg(F.collect_set("shard").alias("on")).where(F.size("on") > 1).select(

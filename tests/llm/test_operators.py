@@ -258,6 +258,15 @@ def test_boilerplate_ends_with_what_holds_it(html, article):
     assert html_text.parse(html).article == article
 
 
+def test_pages_with_the_same_or_no_id_keep_their_own_text(spark):
+    # Made-up pages without articles.
+    pages = [(None, "one text"), (None, "another text"), (1, "old text"), (1, "new text"), (2, "twice"), (2, "twice")]
+    rows = spark.createDataFrame([(i, "http://a.example/", f"<p>{t}</p>") for i, t in pages], "page_id long, url string, html string")
+    for shard_pages in (1000, 1):
+        got = html_text.main_text(rows, shard_pages=shard_pages).collect()
+        assert Counter((r.page_id, r.text) for r in got) == Counter(pages)
+
+
 def test_url_rules_and_held_out_accuracy(spark):
     urls = [(1, "https://News.ORG/a"), (2, "http://x.example.org/es/1"), (3, "http://example.org/en/12?q"), (4, None),
             (5, "no host"), (6, "http://borg/x"), (7, "http://a.org"), (8, "http://a.org?x=/")]
