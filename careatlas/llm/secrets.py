@@ -16,9 +16,7 @@ OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za
 ENDPOINT = r"""(?i)(?:https?|s3|ftp|jdbc|postgres|mysql|mongodb)[:a-z]*://[^\s"'<>]+"""
 
 KINDS = ("assign", "access", "hex", "account", "opaque", "endpoint")
-SCOPE = 200       # characters between the starts of parts that belong together
-_SHORTEST = 8     # no part is shorter, and parts of one kind do not overlap
-_REACH = len(KINDS) * (SCOPE // _SHORTEST + 1)
+SCOPE = 200       # at most so many characters lie between parts that belong together
 
 
 def running_sums(values: Column, block: int = 256) -> Column:
@@ -48,26 +46,22 @@ def spans(text: Column, pattern: str, kind: str, value_group: int = 0, least: in
         (m["end"] - F.length(m["all"])).alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end")))).otherwise(none)
 
 
-def _confirmed(parts: str) -> Column:
-    """The parts that are strong by themselves or have their complements within SCOPE.
+def _near(part: Column, *kinds: str) -> Column:
+    """Whether a part in the columns ``kinds`` has at most SCOPE characters between it and ``part``.
 
-    Parts are sorted by start. As parts have a least length and those of one
-    kind do not overlap, all parts within SCOPE are among the next _REACH.
+    Parts of one kind are sorted and do not overlap. So the last that starts in reach
+    also ends last, and a binary search finds it, however long the parts are.
     """
-    ids, keys = ("access", "account"), ("assign", "hex", "opaque")
-    rank = {k: i for i, k in enumerate(KINDS)}
+    def one(kind: str) -> Column:
+        steps = F.filter(F.array(*[F.lit(1 << b) for b in range(30, -1, -1)]), lambda s: s <= F.size(kind))
+        n = F.aggregate(steps, F.lit(0), lambda n, s: F.when(
+            F.get(kind, n + s - 1)["start"] <= part["end"] + SCOPE, n + s).otherwise(n))
+        return F.coalesce(F.get(kind, n - 1)["end"] >= part["start"] - SCOPE, F.lit(False))
 
-    def near(p: Column, i: Column, kinds: tuple[str, ...]) -> Column:
-        first = F.greatest(i + 1 - _REACH, F.lit(1))
-        return F.exists(F.slice(parts, first, 2 * _REACH + 1), lambda q: q["rank"].isin(
-            *[rank[k] for k in kinds]) & (F.abs(q["start"] - p["start"]) <= SCOPE))
-
-    return F.filter(parts, lambda p, i: (
-        (p["rank"] <= rank["hex"])
-        | ((p["rank"] == rank["opaque"]) & near(p, i, ids))
-        | ((p["rank"] == rank["account"]) & near(p, i, keys))
-        | ((p["rank"] == rank["endpoint"]) & near(p, i, ids) & near(p, i, keys))
-    ))
+    found = one(kinds[0])
+    for kind in kinds[1:]:
+        found |= one(kind)
+    return found
 
 
 def _listed(parts: Column) -> Column:
@@ -94,15 +88,22 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     strong = F.concat(spans(body, ASSIGN, "assign", 2, 6), spans(body, ACCESS, "access"), spans(body, HEX, "hex"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
     ids = F.exists("strong", lambda p: p["rank"] == KINDS.index("access")) | (F.size("account") > 0)
-    weak = F.when(ids, F.concat("account", spans(body, OPAQUE, "opaque"), spans(body, ENDPOINT, "endpoint"))).otherwise(none)
-    count = lambda kind: F.size(F.filter("strong", lambda p: p["rank"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    weak = lambda pattern, kind: F.when(ids, spans(body, pattern, kind)).otherwise(none).alias(kind)
+    of_kind = lambda kind: F.filter("strong", lambda p: p["rank"] == KINDS.index(kind)).alias(kind)
+    ids_of, keys_of = ("access", "account"), ("assign", "hex", "opaque")
+    confirmed = F.concat(
+        "strong",
+        F.filter("account", lambda p: _near(p, *keys_of)),
+        F.filter("opaque", lambda p: _near(p, *ids_of)),
+        F.filter("endpoint", lambda p: _near(p, *ids_of) & _near(p, *keys_of)),
+    )
     return (
         docs.select("doc_id", whole_text().alias("body"))
         .select("doc_id", "body", F.sort_array(strong).alias("strong"), spans(body, ACCOUNT, "account").alias("account"))
-        .select("doc_id", "strong", F.sort_array(F.concat("strong", weak)).alias("parts"))
+        .select("doc_id", "strong", "account", weak(OPAQUE, "opaque"), weak(ENDPOINT, "endpoint"), *[of_kind(k) for k in KINDS[:3]])
         .select(
-            "doc_id", *[count(k) for k in KINDS[:3]],
+            "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:3]],
             F.sha2(_listed(F.col("strong")), 256).alias("base_sha256"),
-            _listed(_confirmed("parts")).alias("spans"),
+            _listed(F.sort_array(confirmed)).alias("spans"),
         )
     )

@@ -120,6 +120,16 @@ def test_opaque_strings_alone_are_no_secrets(spark):
     assert secrets.secret_spans(rows).first().spans == ""
 
 
+def test_long_parts_belong_to_what_follows_them(spark):
+    # Made-up credentials.
+    opaque, url = "qL7" + "x9Y" * 100, "https://host.example/" + "x/" * 200
+    texts = [f"{opaque} client_id=someone", f"client_id=someone {opaque}", f"{url} client_id=someone password=hunter2hunter2",
+             f"{opaque}{' ' * 201}client_id=someone"]
+    got = secrets.secret_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    kinds = {r.doc_id: [s.split(":")[0] for s in r.spans.split(",")] for r in got}
+    assert kinds == {0: ["opaque", "account"], 1: ["account", "opaque"], 2: ["endpoint", "account", "assign"], 3: [""]}
+
+
 def test_running_sums_cross_blocks(spark):
     row = spark.range(1).select(secrets.running_sums(F.sequence(F.lit(1), F.lit(1000)), 7).alias("s")).first()
     assert row.s == list(np.cumsum(range(1, 1001)))
