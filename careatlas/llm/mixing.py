@@ -52,9 +52,11 @@ def _taken(rows: DataFrame, source: str, size: str, order: str, taken: str, abou
     bucket = F.shiftrightunsigned(order, 64 - _BUCKET_BITS)
     sizes = stored(rows.groupBy(F.col(source).alias("source"), bucket.alias("bucket")).agg(F.sum(size).alias("words")), "buckets")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("words").alias("source_size")), **options)
-    repeats = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    # Rounded first, so that the extra words are always fewer than the source has.
+    words = F.round("target").cast("long")
+    repeats = F.floor(words / F.greatest("source_size", F.lit(1)))
     plan = stored(targets.withColumn("repeats", repeats).withColumn(
-        "extra", F.round(F.col("target") - F.col("repeats") * F.col("source_size")).cast("long")), "targets")
+        "extra", words - F.col("repeats") * F.col("source_size")), "targets")
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
     edges = (
         sizes.withColumn("upto", upto).withColumnRenamed("source", "edge_source")
@@ -67,7 +69,7 @@ def _taken(rows: DataFrame, source: str, size: str, order: str, taken: str, abou
     joined = rows.join(small_side(figures), rows[source].eqNullSafe(F.col(f"{about}.source")))
     whole = F.col(size) * F.col(f"{about}.repeats")
     on_edge = F.coalesce(bucket == F.col(f"{about}.edge"), F.lit(False))
-    # Without an edge the extra words are the whole source or none; whole repetitions cover both.
+    # Without an edge the source has no words.
     more = F.when(bucket < F.col(f"{about}.edge"), F.col(size)).otherwise(0)
     in_turn = Window.partitionBy(source).orderBy(order, *[c for c in ("doc_id", size) if c != order])
     before = F.sum(size).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)

@@ -163,6 +163,13 @@ def test_mixture_meets_targets(docs):
     assert sum(len(_words(r.text)) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_target_just_below_a_whole_source_takes_it_all(spark):
+    # The target of b is 999.6 of its 1,000 words.
+    rows = spark.createDataFrame([(1, "w " * 1000, "a"), (2, "w " * 1000, "b")], "doc_id long, text string, source string")
+    taken = {r.source: r.taken for r in mixing.mixture(rows, weights=(1000.4, 999.6)).collect()}
+    assert taken == {"a": 1000, "b": 1000}
+
+
 def test_packing_round_trip(docs, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     from tokenizers import Tokenizer
