@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careatlas.llm import exact_dedup, html_text, language_model, mixing, packing, quality, secrets, simhash, token_counts, url_filter
+from careatlas.llm import exact_dedup, html_text, language_model, mixing, packing, quality, quality_model, secrets, simhash, token_counts, url_filter
 from careatlas.llm.common import table
 
 ALLOWED_URLS = ("org/", "com/fr/")
@@ -68,3 +69,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable two models learnt from the corpus find every document."""
     return language_model.language_model_scores(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def learnt_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good, learnt from documents labelled good and from unlabelled text.
+
+    A fifth of all ids is held out: nothing is learnt from those documents.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    good = table(spark, data_dir, "labels").filter((F.col("quality") == 1) & ~held_out)
+    model = quality_model.train(docs.filter(~F.col("held_out")), good)
+    return quality_model.quality_scores(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
