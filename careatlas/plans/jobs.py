@@ -9,10 +9,12 @@ recomputing. Report jobs return lazy plans over those stages.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.operators import geography, quality, reports, scoring, standardize, supply
+from careatlas.operators import distance, geography, quality, reports, scoring, standardize, supply
 from careatlas.operators.approximate import approx_county_supply, approx_top_values
 from careatlas.plans import outputs
 from careatlas.plans.lookup_cache import append_cache_rows
@@ -368,14 +370,17 @@ def acs_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return texas(spark, data_dir).stage("acs_snapshot")
 
 
-def county_preparedness(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_preparedness(spark: SparkSession, data_dir: str, elsewhere: Mapping[str, str] | None = None) -> DataFrame:
     """Every county's supply against its older population, with quartiles and tiers.
 
     Runs from the raw tables and stores each stage in order, so a stopped run
     resumes after the last stored stage; writes the county metrics table and
     the threshold, count, quartile and zero-provider reports.
+
+    ``elsewhere`` takes some tables from other files or folders, such as source files just as
+    their publishers deliver them: ``{"snf_registry": "/downloads/snf.csv"}``.
     """
-    p = texas(spark, data_dir)
+    p = texas(spark, data_dir, elsewhere=elsewhere)
     for name in FLAGSHIP_STAGES:
         p.materialize(name)
     outputs.write_reports(p, outputs.PREPAREDNESS_REPORTS)
@@ -395,3 +400,17 @@ def approx_hha_top_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     p = texas(spark, data_dir)
     rows = standardize.standardize_hha(p.tables.as_text("hha_registry"))
     return approx_top_values(rows, "zip", 25)
+
+
+# --------------------------------------------------------------- distances
+def nearest_nursing_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from each county's centre to the nearest nursing facility of any state.
+
+    It tells isolated counties from those that a neighbour can serve.
+    """
+    p = texas(spark, data_dir)
+    centres = p.materialize("county_centres")
+    near = distance.nearest_km(centres, "county_geoid", p.materialize("snf_points"))
+    tiers = p.stage("county_metrics").select("county_geoid", "preparedness_4cat")
+    return centres.join(tiers, "county_geoid", "left").join(near, "county_geoid", "left").select(
+        "county_geoid", "county_name", "preparedness_4cat", "nearest_km")

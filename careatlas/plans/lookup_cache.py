@@ -38,7 +38,7 @@ def append_cache_rows(p: CountyPipeline, as_of=None) -> DataFrame:
     already holds are not appended again, and a run without new ZIPs leaves the
     log as it is. Returns the appended rows.
     """
-    log = p.cache_log or f"{p.store.path('lookup_cache_log')}"
+    log = p.cache_log or p.run_store.path("lookup_cache_log")
     rows = resolved_by_replies(p, as_of)
     if path_exists(p.spark, log):
         logged = p.spark.read.schema(schemas.HUD_CACHE).parquet(log).select("zip5")

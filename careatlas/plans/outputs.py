@@ -105,7 +105,7 @@ STAGE_TABLES = (
 
 
 def report_dir(p: CountyPipeline) -> str | None:
-    return f"{p.store.root}/reports" if p.store.root else None
+    return f"{p.run_store.root}/reports" if p.store_root else None
 
 
 def write_reports(p: CountyPipeline, which: Iterable[str]) -> list[tuple[str, str]]:

@@ -16,17 +16,18 @@ run is the same plan with one more key.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.text import trim_space
-from careatlas.operators import demographics, geography, scoring, standardize, supply
+from careatlas.operators import demographics, distance, geography, scoring, standardize, supply
 from careatlas.sources import schemas
 from careatlas.sources.store import (
-    StageStore, default_store_root, file_states, path_exists, path_key, qualified, run_key, snapshot,
+    StageStore, default_store_root, file_digests, path_exists, path_key, qualified, run_key, snapshot,
 )
 from careatlas.sources.tables import TableSet
 
@@ -60,6 +61,33 @@ class Settings:
     by_release: bool = False
 
 
+# What each stage is made from: tables, other stages and settings. A stored stage is
+# used again as long as all of these are the same.
+STAGE_INPUTS: dict[str, tuple[str, ...]] = {
+    "states": ("fips_codes",),
+    "snf_rows": ("snf_registry", "states", "by_release"),
+    "snf_clean": ("snf_rows",),
+    "snf_points": ("snf_registry",),
+    "county_crosswalk": ("county_boundaries",),
+    "county_centres": ("county_boundaries",),
+    "alias_names": ("county_aliases",),
+    "snf_geocoded": ("snf_clean", "county_crosswalk", "alias_names"),
+    "hha_rows": ("hha_registry", "states", "by_release"),
+    "hha_clean": ("hha_rows",),
+    "zcta_relationship": ("zcta_county_rel",),
+    "zcta_areas": ("zcta_relationship", "states"),
+    "reply_candidates": ("hud_responses", "states"),
+    "reply_primary": ("reply_candidates",),
+    "cache_rows": ("hud_cache", "cache_log"),
+    "cache_latest": ("cache_rows",),
+    "hha_geocoded": ("hha_clean", "zcta_areas", "cache_latest", "reply_primary", "use_cache", "use_replies"),
+    "county_supply": ("snf_geocoded", "hha_geocoded"),
+    "county_spine": ("fips_codes",),
+    "acs_snapshot": ("acs_county", "acs_year"),
+    "county_merged": ("county_spine", "acs_snapshot", "county_supply"),
+    "county_metrics": ("county_merged", "min_65p"),
+}
+
 SNF_ORDER = [c for c in standardize.SNF_CLEAN_COLUMNS if c != "ccn"]
 HHA_ORDER = [c for c in standardize.HHA_CLEAN_COLUMNS if c != "ccn"]
 
@@ -68,12 +96,15 @@ class CountyPipeline:
     """Stages of one run over the tables in ``data_dir``.
 
     ``store_root`` is a shared folder for stored stages; ``"auto"`` uses the
-    session's checkpoint folder and ``None`` stores nothing. Stored stages
-    belong to the state of the input files, so a changed table is computed anew.
+    session's checkpoint folder and ``None`` stores nothing. A stored stage belongs to
+    the state of the files that it was made from: when a table changes, the stages that
+    depend on it are computed anew, and all others are used again.
 
     ``cache_log`` is a folder of lookup-cache rows appended by earlier runs; they
     join the given cache table. ``"auto"`` uses this input's folder under the one
     that the session setting ``careatlas.cacheLog`` names, or none without it.
+
+    ``elsewhere`` names another file or folder for some of the tables.
     """
 
     def __init__(
@@ -84,10 +115,11 @@ class CountyPipeline:
         settings: Settings = Settings(),
         store_root: str | None = "auto",
         cache_log: str | None = "auto",
+        elsewhere: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
-        self.tables = TableSet(spark, data_dir)
+        self.tables = TableSet(spark, data_dir, elsewhere=elsewhere)
         self.scope = scope
         self.settings = settings
         folder = qualified(spark, data_dir)
@@ -97,12 +129,10 @@ class CountyPipeline:
         self.cache_log = cache_log
         root = default_store_root(spark) if store_root == "auto" else store_root
         self.store_root = root
-        inputs = [s for name in schemas.TABLES for path in self.tables.paths(name) for s in file_states(spark, path)]
-        logged = file_states(spark, cache_log) if cache_log else []
-        key = run_key(folder, scope, settings, inputs, logged)
-        self.store = StageStore(spark, f"{root}/stages/{key}" if root else None)
-        self.snapshot_root = f"{root}/snapshots/{path_key(folder)}" if root else None
+        self.stages = StageStore(spark, f"{root}/stages" if root else None)
+        self.snapshot_root = f"{root}/snapshots/{path_key(qualified(spark, self.tables.path('acs_county')))}" if root else None
         self._memo: dict[str, DataFrame] = {}
+        self._keys: dict[str, str] = {}
 
     # ----------------------------------------------------------- plumbing
     @property
@@ -110,23 +140,47 @@ class CountyPipeline:
         """Grouping keys of provider-level work: state code, and release if split."""
         return ["state_code", "processing_date"] if self.settings.by_release else ["state_code"]
 
+    @cached_property
+    def _inputs(self) -> dict[str, str]:
+        """The state of every table's files and of the cache log."""
+        paths = {name: self.tables.path(name) for name in schemas.TABLES}
+        return file_digests(self.spark, paths | ({"cache_log": self.cache_log} if self.cache_log else {}))
+
+    @cached_property
+    def run_store(self) -> StageStore:
+        """Reports and other outputs that belong to the state of all inputs."""
+        key = run_key(self.scope, self.settings, sorted(self._inputs.items()))
+        return StageStore(self.spark, f"{self.store_root}/runs/{key}" if self.store_root else None)
+
+    def _state(self, name: str) -> str:
+        """What stands for a table, stage or setting in the names of stored stages."""
+        if name in STAGE_INPUTS:
+            if name not in self._keys:
+                self._keys[name] = run_key(name, self.scope, *map(self._state, STAGE_INPUTS[name]))
+            return self._keys[name]
+        return str(getattr(self.settings, name)) if hasattr(self.settings, name) else self._inputs.get(name, "")
+
+    def stored_name(self, name: str) -> str:
+        """The folder of a stage under ``stages``."""
+        return f"{name}-{self._state(name)}"
+
+    def stored(self, name: str) -> bool:
+        return self.stages.root is not None and self.stages.has(self.stored_name(name))
+
     def stage(self, name: str) -> DataFrame:
         """The stored copy of stage ``name`` if present, else its lazy plan."""
         if name not in self._memo:
-            if self.store.has(name):
-                self._memo[name] = self.store.read(name)
-            else:
-                self._memo[name] = self._builders()[name]()
+            self._memo[name] = self.stages.read(self.stored_name(name)) if self.stored(name) else self._builders()[name]()
         return self._memo[name]
 
     def materialize(self, name: str) -> DataFrame:
         """Write stage ``name`` unless stored, and return the stored rows."""
-        if self.store.root is None:
+        if self.stages.root is None:
             return self.stage(name)
-        if self.store.has(name):
-            self._memo[name] = self.store.read(name)
+        if self.stored(name):
+            self._memo[name] = self.stages.read(self.stored_name(name))
         else:
-            self._memo[name] = self.store.write(name, self._builders()[name]())
+            self._memo[name] = self.stages.write(self.stored_name(name), self._builders()[name]())
         return self._memo[name]
 
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
@@ -134,8 +188,10 @@ class CountyPipeline:
             "states": self._states,
             "snf_rows": self._snf_rows,
             "snf_clean": self._snf_clean,
+            "snf_points": self._snf_points,
             "county_crosswalk": self._crosswalk,
-            "county_aliases": self._aliases,
+            "county_centres": self._centres,
+            "alias_names": self._aliases,
             "snf_geocoded": self._snf_geocoded,
             "hha_rows": self._hha_rows,
             "hha_clean": self._hha_clean,
@@ -179,15 +235,24 @@ class CountyPipeline:
     def _snf_clean(self) -> DataFrame:
         return standardize.dedup_first(self.stage("snf_rows"), [*self.keys, "ccn"], SNF_ORDER)
 
+    def _snf_points(self) -> DataFrame:
+        """Where facilities of any state and release are: distinct coordinates."""
+        raw = standardize.clean_column_names(self.tables.as_text("snf_registry"))
+        picked = raw.select(*standardize.resolve_columns(raw, {c: standardize.SNF_COLUMNS[c] for c in ("latitude", "longitude")}))
+        return distance.with_coordinates(picked).distinct()
+
     def _crosswalk(self) -> DataFrame:
         return geography.county_crosswalk(self.tables["county_boundaries"], self.scope.state_code)
 
+    def _centres(self) -> DataFrame:
+        return distance.county_centres(self.tables["county_boundaries"], self.scope.state_code)
+
     def _aliases(self) -> DataFrame:
         return geography.normalized_aliases(self.tables["county_aliases"])
 
     def _snf_geocoded(self) -> DataFrame:
         return geography.assign_county_by_name(
-            self.stage("snf_clean"), self.stage("county_crosswalk"), self.stage("county_aliases")
+            self.stage("snf_clean"), self.stage("county_crosswalk"), self.stage("alias_names")
         )
 
     # ---------------------------------------------------------- agencies

@@ -36,8 +36,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     append_cache_rows(p)
     written = write_reports(p, ALL_REPORTS)
     parts = [
-        p.store.read(name).select(
-            F.lit("stage").alias("kind"), F.lit(name).alias("name"), F.lit(p.store.path(name)).alias("path")
+        p.stage(name).select(
+            F.lit("stage").alias("kind"), F.lit(name).alias("name"), F.lit(p.stages.path(p.stored_name(name))).alias("path")
         ).groupBy("kind", "name", "path").count()
         for name in STAGE_TABLES
     ]
@@ -106,10 +106,10 @@ def report_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the merged county table as Parquet, replacing any copy, and read it back."""
     p = jobs.texas(spark, data_dir)
-    if p.store.root is None:
+    if p.store_root is None:
         raise ValueError("no checkpoint folder is set for stage tables")
     merged = p.stage("county_merged").select(*supply.MERGED_COLUMNS)
-    return p.store.write("county_merged_roundtrip", merged)
+    return p.run_store.write("county_merged_roundtrip", merged)
 
 
 def hud_cache_refresh(

@@ -1,7 +1,7 @@
 """Stored stage tables on shared storage.
 
-Each stage output is written as Parquet under one folder per run
-configuration. A folder counts as complete only when Spark's commit marker
+Each stage output is written as Parquet under a folder whose name tells what
+the stage was made from. A folder counts as complete only when Spark's commit marker
 ``_SUCCESS`` is present, so a run stopped half-way rebuilds just the stage
 that was being written and reuses every earlier one. Stored stages also cut
 the lineage of long plans, so a lost executor re-reads a stage instead of
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import careatlas
 
@@ -52,23 +53,29 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hpath.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
 
 
-def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Name, size and modification time of every file at or under ``path``."""
-    fs, hpath = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    files, found = fs.listFiles(hpath, True), []
-    while files.hasNext():
-        f = files.next()
-        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return sorted(found)
+def file_digests(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
+    """For each name a digest of the files at or under its path: their names, sizes and times of change.
+
+    A path without files has an empty digest. One Spark job lists and digests all files, so
+    tables of very many files cost the driver no call per file; no file is opened.
+    """
+    roots = {name: qualified(spark, path) for name, path in paths.items() if path_exists(spark, path)}
+    digests = dict.fromkeys(paths, "")
+    if roots:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(set(roots.values())))
+        file, mark = F.col("path"), F.xxhash64("path", "length", "modificationTime")
+        marks = [F.bit_xor(F.when((file == root) | file.startswith(f"{root}/"), mark)) for root in roots.values()]
+        digests.update(zip(roots, map(str, files.agg(*marks).first())))
+    return digests
 
 
 def _code_digest() -> str:
+    """Of the code that stored stages depend on: all but the corpus operators."""
     root = Path(careatlas.__file__).parent
     h = hashlib.sha1(careatlas.__version__.encode())
     for f in sorted(root.rglob("*.py")):
-        h.update(f.read_bytes())
+        if f.relative_to(root).parts[0] != "llm":
+            h.update(f.read_bytes())
     return h.hexdigest()[:12]
 
 
@@ -123,7 +130,7 @@ def run_key(*parts: object) -> str:
 
 
 class StageStore:
-    """Stage tables of one run configuration under ``root``.
+    """Stored tables under ``root``.
 
     With ``root=None`` nothing is stored: stages stay lazy plans, which is
     what unit tests and ad-hoc queries want.

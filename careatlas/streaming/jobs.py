@@ -161,7 +161,7 @@ def supply_from_clean(p: CountyPipeline, snf_clean: DataFrame, hha_clean: DataFr
     """County supply from cleaned provider tables, with the static lookups of ``p``."""
     s = snf_clean.withColumn("state_code", F.lit(p.scope.state_code))
     h = hha_clean.withColumn("state_code", F.lit(p.scope.state_code))
-    snf_geo = geography.assign_county_by_name(s, p.stage("county_crosswalk"), p.stage("county_aliases"))
+    snf_geo = geography.assign_county_by_name(s, p.stage("county_crosswalk"), p.stage("alias_names"))
     agencies = geography.zip5_with_overrides(h)
     hha_geo = geography.assign_county_by_zip(
         agencies, p.stage("zcta_areas"), p.stage("cache_latest"), p.stage("reply_primary")

@@ -47,7 +47,7 @@ def test_pipeline_resumes_from_stored_stages(spark, odd, scratch_dir):
     p = CountyPipeline(spark, odd, TEXAS, store_root=scratch_dir)
     first = spark_rows(p.materialize("county_supply"))
     again = CountyPipeline(spark, odd, TEXAS, store_root=scratch_dir)
-    assert again.store.has("county_supply") and again.store.has("acs_snapshot") is False
+    assert again.stored("county_supply") and not again.stored("acs_snapshot")
     assert same_rows(first, spark_rows(again.stage("county_supply")))[0]
 
 
