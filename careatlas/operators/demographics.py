@@ -11,6 +11,9 @@ from careatlas.functions.numbers import lenient_double
 # (total population, population aged 65+).
 ACS_LAYOUTS = (("DP05_0001E", "DP05_0024E"), ("total_popE", "pop_65pE"))
 
+# The margin of error of each layout's population aged 65+.
+MARGINS = {"DP05_0024E": "DP05_0024M", "pop_65pE": "pop_65pM"}
+
 
 def resolve_layout(df: DataFrame, layouts=ACS_LAYOUTS) -> tuple[str, str]:
     """The first layout whose columns are all present; fails when none is."""
@@ -37,3 +40,14 @@ def acs_snapshot(acs: DataFrame, year: int | None = 2023) -> DataFrame:
     if year is None:
         cols.insert(0, F.col("acs_year").cast("int").alias("acs_year"))
     return df.select(*cols)
+
+
+def older_margin(acs: DataFrame, year: int) -> DataFrame:
+    """``county_geoid, margin``: the survey's margin of error for the population aged 65+.
+
+    A margin that is absent, negative or not numeric is NULL.
+    """
+    _, older = resolve_layout(acs)
+    margin = lenient_double(F.col(MARGINS[older]))
+    rows = acs.filter(F.col("acs_year") == year).select(F.col("GEOID").cast("string").alias("county_geoid"), F.when(margin >= 0, margin).alias("margin"))
+    return rows.groupBy("county_geoid").agg(F.max("margin").alias("margin"))

@@ -150,3 +150,23 @@ def within_km(centres: DataFrame, points: DataFrame, km: float) -> DataFrame:
     """
     cells = lambda rows, neighbours: _cells(rows, km * 1.000001, F.array(F.lit(0)), neighbours)
     return _pairs(cells(centres, True), cells(points, False)).filter(F.col("km") <= km).drop("cell", "_latitude", "_longitude")
+
+
+def access_within(centres: DataFrame, demographics: DataFrame, facilities: DataFrame, km: float) -> DataFrame:
+    """Beds within ``km`` of each county's centre, shared with everyone else in reach.
+
+    ``facilities`` has ``latitude, longitude, beds``; rows at the same place are one facility, with its
+    largest count. A facility's beds are divided by all residents aged 65+ of the counties in its reach; each of
+    these counties then adds up the ratios of its facilities. A missing or negative population counts as 0.
+    """
+    sites = facilities.groupBy("latitude", "longitude").agg(F.max("beds").alias("beds"))
+    sites = sites.withColumn("site", F.struct("latitude", "longitude"))
+    counties = centres.join(demographics.select("county_geoid", "pop_65p"), "county_geoid", "left")
+    older = F.greatest(F.coalesce("pop_65p", F.lit(0.0)), F.lit(0.0)).alias("older")
+    pairs = within_km(counties.select("county_geoid", "latitude", "longitude", older).filter("latitude IS NOT NULL AND longitude IS NOT NULL"), sites, km)
+    served = pairs.groupBy("site").agg(F.sum("older").alias("served"))
+    ratio = F.when(F.col("served") > 0, F.col("beds") / F.col("served")).otherwise(F.lit(0.0))
+    reached = pairs.join(served, "site").groupBy("county_geoid").agg(F.count("site").alias("n"), F.sum(ratio).alias("ratio"))
+    return counties.join(reached, "county_geoid", "left").select(
+        "county_geoid", "county_name", "pop_65p", F.coalesce("n", F.lit(0).cast("bigint")).alias("facilities_in_reach"),
+        (10000 * F.coalesce("ratio", F.lit(0.0))).alias("beds_per_10k_65p"))

@@ -337,6 +337,29 @@ def pending_zips(geocoded: DataFrame) -> DataFrame:
     )
 
 
+# Outcomes of the ZIP cross-check, in the order in which they are tested.
+NO_AREA, BY_ZIP, SAME_COUNTY, OTHER_COUNTY, CONFLICT = "no ZIP area", "placed by ZIP", "same county", "other county of ZIP", "conflict"
+
+
+def zip_cross_check(facilities: DataFrame, areas: DataFrame, relationship: DataFrame) -> DataFrame:
+    """Facilities placed by county name, held against the counties of their ZIP area.
+
+    Adds ``zip_county_geoid``, the area's primary county, and ``outcome``. A ZIP area can lie in many
+    counties and a county has many areas, so each pair counts once and no facility is repeated or dropped.
+    """
+    primary = areas.select("state_code", F.col("zcta5").alias("zip"), F.col("county_geoid").alias("zip_county_geoid"))
+    pairs = relationship.select(F.col("zcta5").alias("zip"), F.col("county_geoid").alias("geoid")).distinct().withColumn("_in_area", F.lit(True))
+    found = facilities.join(primary, ["state_code", "zip"], "left").join(pairs, ["zip", "geoid"], "left")
+    outcome = (
+        F.when(F.col("zip_county_geoid").isNull(), NO_AREA)
+        .when(F.col("geoid").isNull(), BY_ZIP)
+        .when(F.col("geoid") == F.col("zip_county_geoid"), SAME_COUNTY)
+        .when(F.col("_in_area"), OTHER_COUNTY)
+        .otherwise(CONFLICT)
+    )
+    return found.select(*facilities.columns, "zip_county_geoid", outcome.alias("outcome"))
+
+
 def county_spine(fips: DataFrame, state_code: str | None = "48") -> DataFrame:
     """Every county of a state (all states when None) from the published code list.
 

@@ -108,6 +108,18 @@ def eligibility_overview(counts: DataFrame, group_label: str = "All Texas counti
     )
 
 
+def eligibility_by_state(metrics: DataFrame) -> DataFrame:
+    """The two rows behind the eligibility bar for every ``state``, both present even where one counts 0."""
+    count = lambda condition: F.count(F.when(condition, 1))
+    counts = metrics.groupBy("state").agg(
+        count(F.col("eligible_for_rate")).alias("eligible"), count(~F.col("eligible_for_rate")).alias("other"),
+        count(F.col("zero_provider_eligible")).alias("zero_provider_eligible_counties"))
+    bars = F.array(
+        F.struct(F.lit(ELIGIBLE_STATUS).alias("status"), F.lit(1).alias("status_order"), F.col("eligible").alias("n")),
+        F.struct(F.lit(OTHER_STATUS).alias("status"), F.lit(2).alias("status_order"), F.col("other").alias("n")))
+    return counts.select("state", F.inline(bars), "zero_provider_eligible_counties")
+
+
 def map_layer(
     boundaries: DataFrame, metrics: DataFrame, state_code: str = "48", min_65p: int = MIN_65P
 ) -> DataFrame:

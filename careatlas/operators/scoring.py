@@ -129,6 +129,31 @@ def preparedness_tiers(df: DataFrame, min_65p: int = MIN_65P) -> DataFrame:
     return df.withColumn("preparedness_4cat", tier)
 
 
+def margin_check(metrics: DataFrame, margins: DataFrame, by: Sequence[str], min_65p: int = MIN_65P) -> DataFrame:
+    """Scored counties with the tiers they would have at either end of the survey's margin of error.
+
+    ``margins`` has ``county_geoid, margin``. The population aged 65+ moves by the margin, for
+    eligibility and rate alike; provider counts and the quartile cuts of ``metrics`` stay. Without a population or
+    a margin, all that follows from them is NULL.
+    """
+    known = metrics.join(margins, "county_geoid", "left")
+    ends = F.array(
+        F.struct(F.lit("low").alias("end"), F.greatest(F.col("pop_65p") - F.col("margin"), F.lit(0.0)).alias("pop")),
+        F.struct(F.lit("high").alias("end"), (F.col("pop_65p") + F.col("margin")).alias("pop")))
+    moved = known.filter(F.col("pop_65p").isNotNull() & F.col("margin").isNotNull()).select(
+        *by, "county_geoid", "total_pop", "providers_total", F.explode(ends).alias("at"))
+    moved = moved.select("*", "at.end", F.col("at.pop").alias("pop_65p")).drop("at").withColumn(
+        "providers_per_10k_65p", guarded_ratio("providers_total", "pop_65p", 10000.0))
+    tiers = preparedness_tiers(label_quartiles(eligibility_flags(moved, min_65p), quartile_cuts(metrics, by), by), min_65p)
+    at = lambda end, column: F.max(F.when(F.col("end") == end, F.col(column)))
+    both = tiers.groupBy("county_geoid").agg(
+        at("low", "pop_65p").alias("pop_low"), at("high", "pop_65p").alias("pop_high"),
+        at("low", "preparedness_4cat").alias("tier_low"), at("high", "preparedness_4cat").alias("tier_high"))
+    certain = (F.col("tier_low") == F.col("preparedness_4cat")) & (F.col("tier_high") == F.col("preparedness_4cat"))
+    return known.join(both, "county_geoid", "left").select(
+        *metrics.columns, "margin", "pop_low", "pop_high", "tier_low", "tier_high", certain.alias("tier_certain"))
+
+
 def tier_order(tier_col: str = "preparedness_4cat", min_65p: int = MIN_65P) -> Column:
     """1 to 4 in the tier level order; NULL with the tier."""
     labels = tier_labels(min_65p)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions.numbers import guarded_ratio
+from careatlas.functions.text import trim_space
 
 PER_RESIDENTS = 10000.0
 
@@ -102,3 +103,69 @@ MERGED_COLUMNS = (
     "county_geoid", "county_name", "total_pop", "pop_65p", "hha_n", "snf_n",
     "providers_total", "providers_per_10k_65p", "hha_per_10k_65p", "snf_per_10k_65p",
 )
+
+
+def supply_by_land_share(agencies: DataFrame, relationship: DataFrame, shared_method: str) -> DataFrame:
+    """``county_geoid, hha_assigned, hha_shared``: agencies counted in one county each, and shared out.
+
+    An agency placed by ``shared_method`` is divided among the counties of its ZIP area in
+    proportion to the area's land in each (``relationship``); one placed otherwise, or in an area
+    without land, goes whole to its county. Rows without an id or a county are left out.
+    Agencies are counted per ZIP and county before they meet the areas, so a busy ZIP is one row.
+    """
+    placed = agencies.filter(F.col("ccn").isNotNull() & F.col("county_geoid").isNotNull())
+    zip5 = F.when(F.col("match_method") == shared_method, F.col("zip5")).alias("zip5")
+    counts = placed.groupBy(zip5, "county_geoid").agg(F.count(F.lit(1)).alias("n"))
+
+    land = relationship.groupBy(F.col("zcta5").alias("zip5"), F.col("county_geoid").alias("part_geoid")).agg(
+        F.sum("arealand_part").alias("land")).filter(F.col("land") > 0)
+    shares = land.withColumn("share", F.col("land") / F.sum("land").over(Window.partitionBy("zip5"))).drop("land")
+    parts = counts.join(shares, "zip5", "left").select(
+        F.coalesce("part_geoid", "county_geoid").alias("county_geoid"), F.lit(0).alias("assigned"),
+        (F.col("n") * F.coalesce("share", F.lit(1.0))).alias("shared"))
+    whole = counts.select("county_geoid", F.col("n").alias("assigned"), F.lit(0.0).alias("shared"))
+    return whole.unionByName(parts).groupBy("county_geoid").agg(
+        F.sum("assigned").alias("hha_assigned"), F.sum("shared").alias("hha_shared"))
+
+
+def certified_beds(rows: DataFrame, keys: Sequence[str], column: str = "number_of_certified_beds") -> DataFrame:
+    """``keys, beds``: the largest bed count among all rows of a facility.
+
+    Only whole numbers count; ``beds`` is NULL if a facility has none.
+    """
+    text = trim_space(column)
+    return rows.groupBy(*keys).agg(F.max(F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))).alias("beds"))
+
+
+def bed_capacity(spine: DataFrame, demographics: DataFrame, facilities: DataFrame, beds: DataFrame) -> DataFrame:
+    """Every spine county with its facilities, their certified beds, and beds per 10,000 residents aged 65+.
+
+    ``facilities`` are placed in counties (``geoid``), ``beds`` has one row per ``ccn``. Facilities without an id
+    or a county are left out.
+    """
+    placed = valid_keys(facilities, "geoid").filter(F.col("ccn").isNotNull())
+    counts = placed.select(F.col("geoid").alias("county_geoid"), "ccn").distinct().join(beds, "ccn", "left").groupBy("county_geoid").agg(
+        F.count("ccn").alias("facilities"), F.count(F.when(F.col("beds").isNull(), 1)).alias("without"), F.sum("beds").alias("beds"))
+    found = spine.join(demographics, "county_geoid", "left").join(counts, "county_geoid", "left")
+    known = lambda c: F.coalesce(F.col(c), F.lit(0).cast("bigint"))
+    return found.select(
+        "county_geoid", "county_name", "pop_65p", known("facilities").alias("facilities"), known("without").alias("facilities_without_beds"),
+        known("beds").alias("beds"), guarded_ratio(known("beds"), "pop_65p", PER_RESIDENTS).alias("beds_per_10k_65p"))
+
+
+def supply_trend(spine: DataFrame, demographics: DataFrame, supply: DataFrame) -> DataFrame:
+    """Every spine county's providers in the first and the last release of its state, and the change of their rate.
+
+    ``supply`` counts providers per ``state_code``, ``processing_date`` and county. Without any release both
+    names are NULL and the counts 0.
+    """
+    ends = supply.groupBy("state_code").agg(F.min("processing_date").alias("first_release"), F.max("processing_date").alias("last_release"))
+    in_release = lambda end: F.sum(F.when(F.col("processing_date") == F.col(end), F.col("providers_total")))
+    counts = supply.join(ends, "state_code").groupBy("state_code", "county_geoid").agg(
+        in_release("first_release").alias("first"), in_release("last_release").alias("last"))
+    found = spine.join(ends, "state_code", "left").join(demographics, "county_geoid", "left").join(counts, ["state_code", "county_geoid"], "left")
+    n = lambda c: F.coalesce(F.col(c), F.lit(0).cast("bigint"))
+    rate = lambda c: guarded_ratio(n(c), "pop_65p", PER_RESIDENTS)
+    return found.select(
+        "county_geoid", "county_name", "pop_65p", "first_release", "last_release", n("first").alias("providers_first"), n("last").alias("providers_last"),
+        rate("first").alias("rate_first"), rate("last").alias("rate_last"), (rate("last") - rate("first")).alias("rate_change"))
