@@ -16,12 +16,12 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from careatlas.plans import jobs, refresh, scopes
+from careatlas.plans import analyses, jobs, refresh, scopes
 from careatlas.session import build_session
 from careatlas.sources.csv import write_csv
 from careatlas.streaming import jobs as streams
 
-MODULES = (jobs, scopes, refresh, streams)
+MODULES = (jobs, scopes, analyses, refresh, streams)
 
 
 def published_jobs() -> dict[str, object]:

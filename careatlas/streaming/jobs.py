@@ -94,6 +94,12 @@ def registry_stream_ingest(
     maintained table lives under ``root`` (default: the checkpoint folder)
     and is returned as read back after all available rows were processed.
     """
+    return _clean_registry(spark, source, kind, root, scope, max_files_per_trigger).read()
+
+
+def _clean_registry(
+    spark: SparkSession, source: str, kind: str, root: str | None, scope: Scope, max_files_per_trigger: int | None
+) -> ChangeLogTable:
     state = _state_root(spark, f"{kind}_clean", source, root, scope.state)
     raw = _read_stream(spark, source, _registry_schema(kind), max_files_per_trigger)
     text = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
@@ -103,7 +109,7 @@ def registry_stream_ingest(
     winners = _winners(rows, ["ccn"], order)
     table = ChangeLogTable(spark, f"{state}/table", _clean_schema(kind), ["ccn"])
     _run(winners, table, f"{state}/checkpoint")
-    return table.read()
+    return table
 
 
 REPLY_SCHEMA = StructType.fromJson(
@@ -157,16 +163,63 @@ SUPPLY_SCHEMA = StructType.fromJson(
 )
 
 
-def supply_from_clean(p: CountyPipeline, snf_clean: DataFrame, hha_clean: DataFrame) -> DataFrame:
-    """County supply from cleaned provider tables, with the static lookups of ``p``."""
+# Where each provider is counted, and where it was before its last change. A provider whose county
+# name fits several counties is in all of them.
+PLACED_SCHEMA = StructType.fromJson(
+    {
+        "type": "struct",
+        "fields": [
+            {"name": "provider_type", "type": "string", "nullable": True, "metadata": {}},
+            {"name": "ccn", "type": "string", "nullable": True, "metadata": {}},
+        ]
+        + [
+            {"name": name, "type": {"type": "array", "elementType": "string", "containsNull": True}, "nullable": True, "metadata": {}}
+            for name in ("counties", "counties_before")
+        ],
+    }
+)
+
+# The last batch of each cleaned registry that the county counts include.
+PROGRESS_SCHEMA = StructType.fromJson(
+    {
+        "type": "struct",
+        "fields": [
+            {"name": "provider_type", "type": "string", "nullable": True, "metadata": {}},
+            {"name": "batch", "type": "long", "nullable": True, "metadata": {}},
+        ],
+    }
+)
+
+PLACING_STAGES = ("county_crosswalk", "alias_names", "zcta_areas", "cache_latest", "reply_primary")
+
+
+def place_providers(p: CountyPipeline, snf_clean: DataFrame, hha_clean: DataFrame) -> DataFrame:
+    """``provider_type, ccn, counties`` of cleaned providers, with the lookups of ``p``."""
     s = snf_clean.withColumn("state_code", F.lit(p.scope.state_code))
     h = hha_clean.withColumn("state_code", F.lit(p.scope.state_code))
-    snf_geo = geography.assign_county_by_name(s, p.stage("county_crosswalk"), p.stage("alias_names"))
-    agencies = geography.zip5_with_overrides(h)
-    hha_geo = geography.assign_county_by_zip(
-        agencies, p.stage("zcta_areas"), p.stage("cache_latest"), p.stage("reply_primary")
+    facilities = geography.assign_county_by_name(s, p.stage("county_crosswalk"), p.stage("alias_names"))
+    agencies = geography.assign_county_by_zip(
+        geography.zip5_with_overrides(h), p.stage("zcta_areas"), p.stage("cache_latest"), p.stage("reply_primary")
     )
-    return supply.county_supply(snf_geo, hha_geo, by=["state_code"]).select(*SUPPLY_SCHEMA.names)
+    rows = supply.provider_rows(facilities, agencies).withColumnRenamed("ptype", "provider_type")
+    return rows.groupBy("provider_type", "ccn").agg(
+        F.sort_array(F.collect_set(F.nullif("county_geoid", F.lit("")))).alias("counties"))
+
+
+def _moved(placed: DataFrame, before: DataFrame) -> DataFrame:
+    """Providers whose counties differ from those stored before, in the stored layout."""
+    old = before.select(F.col("provider_type").alias("_type"), F.col("ccn").alias("_ccn"), F.col("counties").alias("counties_before"))
+    same = (F.col("provider_type") == F.col("_type")) & F.col("ccn").eqNullSafe(F.col("_ccn"))
+    known = placed.join(old, same, "left").filter(~F.col("counties").eqNullSafe(F.col("counties_before")))
+    return known.select(*PLACED_SCHEMA.names)
+
+
+def _count(placed: DataFrame, counties: DataFrame) -> DataFrame:
+    """County supply of the given counties; a provider without an id makes its county appear but isn't counted."""
+    rows = placed.select("provider_type", "ccn", F.explode("counties").alias("county_geoid")).join(counties, "county_geoid", "left_semi")
+    count = lambda kind: F.count(F.when(F.col("provider_type") == kind, F.col("ccn")))
+    return rows.groupBy("county_geoid").agg(
+        count("hha").alias("hha_n"), count("snf").alias("snf_n"), F.count("ccn").alias("providers_total"))
 
 
 def maintain_county_supply(
@@ -179,24 +232,49 @@ def maintain_county_supply(
 ) -> DataFrame:
     """Keep per-county distinct provider counts current as both registries stream in.
 
-    Each registry stream maintains its cleaned table (one winner per
-    provider id). After both have caught up, the county counts are computed once
-    from the two tables, whichever run took in their rows, and the counties whose
-    counts changed are appended to the supply table's change log; a county left
-    without providers is recorded as deleted. A provider changes county only when
-    its winning row changes, so counts never double-count repeats or releases.
+    Each registry stream maintains its cleaned table (one winner per provider id). Once both have
+    caught up, only the providers that changed since the last run are placed in counties again, whichever
+    run took in their rows. Only the counties that they left or joined are recounted; the stored rows of
+    all others stay as they are. A county left without providers is recorded as deleted.
+
+    A stopped run is repeated: its batch number counts as done only after all tables have it. When a
+    lookup table changes, every provider is placed anew.
     """
     p = CountyPipeline(spark, lookups_dir, TEXAS, store_root=None)
-    state = _state_root(spark, "county_supply", snf_source, root, qualified(spark, hha_source), qualified(spark, lookups_dir))
-    table = ChangeLogTable(spark, f"{state}/table", SUPPLY_SCHEMA, ["county_geoid"])
-    snf = registry_stream_ingest(spark, snf_source, "snf", root, TEXAS, max_files_per_trigger)
-    hha = registry_stream_ingest(spark, hha_source, "hha", root, TEXAS, max_files_per_trigger)
-    fresh, current = supply_from_clean(p, snf, hha), table.read()
-    changed = fresh.join(current, list(SUPPLY_SCHEMA.names), "left_anti")
-    gone = current.join(fresh, "county_geoid", "left_anti").select("county_geoid")
-    table.append(changed, max(table.batches(), default=-1) + 1, deleted=gone)
-    table.compact()
-    return table.read()
+    lookups = [p.stored_name(name) for name in PLACING_STAGES]
+    state = _state_root(spark, "county_supply", snf_source, root, qualified(spark, hha_source), *lookups)
+    placed = ChangeLogTable(spark, f"{state}/placed", PLACED_SCHEMA, ["provider_type", "ccn"])
+    counts = ChangeLogTable(spark, f"{state}/table", SUPPLY_SCHEMA, ["county_geoid"])
+    progress = ChangeLogTable(spark, f"{state}/progress", PROGRESS_SCHEMA, ["provider_type"])
+
+    clean = {
+        kind: _clean_registry(spark, source, kind, root, TEXAS, max_files_per_trigger)
+        for kind, source in (("snf", snf_source), ("hha", hha_source))
+    }
+    seen = {r.provider_type: r.batch for r in progress.read().collect()}
+    latest = {kind: max(table.batches(), default=-1) for kind, table in clean.items()}
+    if seen != latest:
+        batch = max(progress.batches(), default=-1) + 1
+        changed = place_providers(p, *[clean[kind].changes(seen.get(kind, -1)) for kind in ("snf", "hha")])
+        placed.append(_moved(changed, placed.read(upto=batch - 1)), batch)
+        moved = placed.read_batch(batch)
+        touched = moved.select(
+            F.explode(F.concat("counties", F.coalesce("counties_before", F.array()))).alias("county_geoid")).distinct()
+        fresh = _count(placed.read(upto=batch), touched)
+        counts.append(fresh, batch, deleted=touched.join(fresh, "county_geoid", "left_anti"))
+        progress.append(spark.createDataFrame(list(latest.items()), PROGRESS_SCHEMA), batch)
+        for table in (placed, counts, progress):
+            table.compact()
+    return counts.read()
+
+
+def supply_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Counties whose provider counts differ between two states of the supply, with 0 where a county has no row."""
+    side = lambda rows, name: rows.select("county_geoid", F.col("hha_n").alias(f"hha_{name}"), F.col("snf_n").alias(f"snf_{name}"))
+    both = side(before, "before").join(side(after, "after"), "county_geoid", "full")
+    differ = ~F.col("hha_before").eqNullSafe(F.col("hha_after")) | ~F.col("snf_before").eqNullSafe(F.col("snf_after"))
+    names = ("hha_before", "snf_before", "hha_after", "snf_after")
+    return both.filter(differ).select("county_geoid", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in names])
 
 
 # ------------------------------------------------------------ published jobs

@@ -71,6 +71,22 @@ class ChangeLogTable:
         rows = self._rows(upto)
         return rows.filter(~F.col(_DELETED)).select(*self.schema.names)
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch recorded, without deletions."""
+        rows = self.spark.read.schema(self._stored).parquet(f"{self.root}/log/b={batch}")
+        return rows.filter(~F.col(_DELETED)).select(*self.schema.names)
+
+    def changes(self, since: int) -> DataFrame:
+        """The current rows of all keys that batches after ``since`` recorded; every row with ``since`` below 0.
+
+        Old log batches may be removed once all readers of changes have seen them.
+        """
+        later = [f"{self.root}/log/b={b}" for b in self.batches() if b > since]
+        if since < 0 or not later:
+            return self.read() if since < 0 else self.spark.createDataFrame([], self.schema)
+        rows = first_per_group(self.spark.read.schema(self._stored).parquet(*later), self.keys, [F.col(_BATCH).desc()])
+        return rows.filter(~F.col(_DELETED)).select(*self.schema.names)
+
     def append(self, changed: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
         """Record the new rows of ``changed`` keys, and deletions of ``deleted`` keys."""
         rows = changed.select(*self.schema.names).select(

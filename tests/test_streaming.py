@@ -4,7 +4,9 @@ double-counting rows."""
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -114,3 +116,34 @@ def test_change_log_upserts_deletes_replays_and_compacts(spark, scratch_dir):
     assert t.snapshots() == [1]
     t.append(rows(("c", 5)), 2)
     assert sorted((r.k or "", r.v) for r in t.read().collect()) == [("", 3), ("a", 10), ("c", 5)]
+
+
+def test_only_counties_of_changed_providers_are_recounted(spark, odd, scratch_dir):
+    """Agencies that open, move and close up; their rows are made up from others by changing id, name and ZIP."""
+    snf, hha = (os.path.join(scratch_dir, name) for name in ("snf", "hha"))
+    for name, folder in (("snf_registry", snf), ("hha_registry", hha)):
+        land_in_chunks(os.path.join(odd, f"{name}.parquet"), folder, "loaded_at", 1)
+    root, whole = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "whole")
+    before = streams.maintain_county_supply(spark, snf, hha, odd, root)
+    counts = {r.county_geoid: r for r in before.collect()}
+
+    placed = jobs.hha_county_assign(spark, odd).filter("ccn IS NOT NULL AND match_method = 'census_zcta'").orderBy("ccn").collect()
+    mover, target = next((a, b) for a in placed for b in placed if a.county_geoid != b.county_geoid)
+    rows = pq.read_table(os.path.join(odd, "hha_registry.parquet")).slice(0, 2).to_pandas()
+    rows["cms_certification_number_ccn"], rows["state"], rows["zip"] = [mover.ccn, "990001"], "TX", target.zip5
+    rows["provider_name"] = "!"  # sorts before all names, so this row wins
+    rows.to_parquet(os.path.join(hha, "later.parquet"), coerce_timestamps="us", allow_truncated_timestamps=True)
+
+    after = streams.maintain_county_supply(spark, snf, hha, odd, root)
+    changed = {r.county_geoid: (r.hha_after - r.hha_before, r.snf_after - r.snf_before) for r in streams.supply_changes(before, after).collect()}
+    assert changed == {mover.county_geoid: (-1, 0), target.county_geoid: (2, 0)}
+    (state,) = glob.glob(f"{root}/streams/county_supply/*")
+    recounted = spark.read.parquet(f"{state}/table/log/b=1").collect()
+    assert {r.county_geoid for r in recounted} == set(changed)
+    assert counts.keys() - changed.keys() == {r.county_geoid for r in after.collect()} - changed.keys()
+    assert same_rows(spark_rows(after), spark_rows(streams.maintain_county_supply(spark, snf, hha, odd, whole)))[0]
+
+    # A run that stopped before its progress was stored is repeated with the same result.
+    shutil.rmtree(f"{state}/progress/log/b=1")
+    shutil.rmtree(f"{state}/progress/snap/v=1")
+    assert same_rows(spark_rows(streams.maintain_county_supply(spark, snf, hha, odd, root)), spark_rows(after))[0]
