@@ -215,11 +215,16 @@ def _moved(placed: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def _count(placed: DataFrame, counties: DataFrame) -> DataFrame:
-    """County supply of the given counties; a provider without an id makes its county appear but isn't counted."""
-    rows = placed.select("provider_type", "ccn", F.explode("counties").alias("county_geoid")).join(counties, "county_geoid", "left_semi")
+    """County supply of the given distinct counties; a provider without an id makes its county appear but isn't counted.
+
+    Providers are counted where they lie before counties meet, so a large county doesn't land in one task.
+    (Spark would move a semi-join below the count.)
+    """
+    rows = placed.select("provider_type", "ccn", F.explode("counties").alias("county_geoid"))
     count = lambda kind: F.count(F.when(F.col("provider_type") == kind, F.col("ccn")))
-    return rows.groupBy("county_geoid").agg(
+    supplied = rows.groupBy("county_geoid").agg(
         count("hha").alias("hha_n"), count("snf").alias("snf_n"), F.count("ccn").alias("providers_total"))
+    return supplied.join(counties, "county_geoid")
 
 
 def maintain_county_supply(
