@@ -42,7 +42,8 @@ class TokenCounter:
             return [len(ids) for some in chunks_of(texts) for ids in self._ids(some)]
         out = []
         for some in chunks_of(texts):
-            cut = [spaced_parts(t) if t else [] for t in some]
+            # The library reads MARK itself as a space, so texts with it aren't cut.
+            cut = [[t] if MARK in t else spaced_parts(t) if t else [] for t in some]
             if len(self.known) > MAX_WORDS:
                 self.known = dict(self.whole)
             new = list(set().union(*cut).difference(self.known))
