@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,11 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 # Weak parts: common in harmless texts, and so reported only beside their complements.
 ACCOUNT = r"""(?i)(?:access_?key_?id|client_?id|account|username|login)["']?\x20*[:=]\x20*["']?[a-z0-9@._-]{3,}"""
-OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{32,}"
+# Mixed letters and digits; where slashes make it look like a path, more of both.
+OPAQUE = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])"
+    r"(?:(?=[A-Za-z0-9+_-]{32})|(?=(?:[a-z0-9+/_-]*[A-Z]){5})(?=(?:[A-Za-z+/_-]*[0-9]){3}))[A-Za-z0-9+/_-]{32,}"
+)
 ENDPOINT = r"""(?i)(?:https?|s3|ftp|jdbc|postgres|mysql|mongodb)[:a-z]*://[^\s"'<>]+"""
 
 KINDS = ("assign", "access", "hex", "account", "opaque", "endpoint")
@@ -46,22 +53,33 @@ def spans(text: Column, pattern: str, kind: str, value_group: int = 0, least: in
         (m["end"] - F.length(m["all"])).alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end")))).otherwise(none)
 
 
-def _near(part: Column, *kinds: str) -> Column:
-    """Whether a part in the columns ``kinds`` has at most SCOPE characters between it and ``part``.
+def _last(kind: str, fits: Callable[[Column], Column]) -> Column:
+    """The last part in the column ``kind`` that ``fits``, else NULL, by binary search.
 
-    Parts of one kind are sorted and do not overlap. So the last that starts in reach
-    also ends last, and a binary search finds it, however long the parts are.
+    Parts of one kind are sorted and do not overlap; all that fit come before all others.
     """
-    def one(kind: str) -> Column:
-        steps = F.filter(F.array(*[F.lit(1 << b) for b in range(30, -1, -1)]), lambda s: s <= F.size(kind))
-        n = F.aggregate(steps, F.lit(0), lambda n, s: F.when(
-            F.get(kind, n + s - 1)["start"] <= part["end"] + SCOPE, n + s).otherwise(n))
-        return F.coalesce(F.get(kind, n - 1)["end"] >= part["start"] - SCOPE, F.lit(False))
+    steps = F.filter(F.array(*[F.lit(1 << b) for b in range(30, -1, -1)]), lambda s: s <= F.size(kind))
+    return F.get(kind, F.aggregate(steps, F.lit(0), lambda n, s: F.when(fits(F.get(kind, n + s - 1)), n + s).otherwise(n)) - 1)
+
+
+def _any(found: list[Column]) -> Column:
+    return reduce(Column.__or__, [F.coalesce(f, F.lit(False)) for f in found])
+
 
-    found = one(kinds[0])
-    for kind in kinds[1:]:
-        found |= one(kind)
-    return found
+def _overlaps(part: Column, *kinds: str) -> Column:
+    """Whether a part in the columns ``kinds`` has text in common with ``part``."""
+    return _any([_last(kind, lambda p: p["start"] < part["end"])["end"] > part["start"] for kind in kinds])
+
+
+def _near(part: Column, *kinds: str) -> Column:
+    """Whether a part in the columns ``kinds`` lies before or after ``part``, with at most SCOPE characters between.
+
+    A part that shares text with ``part`` doesn't count: nothing confirms itself.
+    """
+    return _any([near for kind in kinds for near in (
+        _last(kind, lambda p: p["end"] <= part["start"])["end"] >= part["start"] - SCOPE,
+        _last(kind, lambda p: p["start"] <= part["end"] + SCOPE)["start"] >= part["end"],
+    )])
 
 
 def _listed(parts: Column) -> Column:
@@ -76,7 +94,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     Labelled values, access ids and long hex strings always count. Account
     names, opaque strings and endpoints count only within SCOPE characters of
     their complements: an opaque string beside an id, an account beside a
-    secret, an endpoint beside both.
+    secret, an endpoint beside both. An opaque string that is part of another span isn't reported again.
 
     Returns doc_id, the counts n_assign, n_access and n_hex, base_sha256 (of the
     listed strong spans) and spans: ``kind:start:end``, comma-joined by start
@@ -101,6 +119,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", whole_text().alias("body"))
         .select("doc_id", "body", F.sort_array(strong).alias("strong"), spans(body, ACCOUNT, "account").alias("account"))
         .select("doc_id", "strong", "account", weak(OPAQUE, "opaque"), weak(ENDPOINT, "endpoint"), *[of_kind(k) for k in KINDS[:3]])
+        .withColumn("opaque", F.filter("opaque", lambda p: ~_overlaps(p, "account", *KINDS[:3])))
         .select(
             "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:3]],
             F.sha2(_listed(F.col("strong")), 256).alias("base_sha256"),
