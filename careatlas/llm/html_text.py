@@ -264,8 +264,8 @@ def main_text(pages: DataFrame, least: int = 8, shard_pages: int = 1000) -> Data
     host are one host. Repeated rows each return their row. Rows are one page only if
     page_id and html are both equal; else what they share counts as repeated.
     """
-    id_type, url_type = (pages.schema[c].dataType.simpleString() for c in ("page_id", "url"))
-    whole = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    # Ids travel as text: in a batch with a NULL among them, pandas would round large numbers.
+    whole = pages.select(F.col("page_id").cast("string"), "url", F.coalesce("html", F.lit("")).alias("html"))
 
     def articles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -296,15 +296,16 @@ def main_text(pages: DataFrame, least: int = 8, shard_pages: int = 1000) -> Data
         out = group[["page_id", "url"]].assign(text=[texts[i] for i in same])
         return out[~group["has_article"]]
 
-    shape = f"page_id {id_type}, url {url_type}, text string"
+    shape = "page_id string, url string, text string"
     hosted = whole.withColumns({"host": host_of("url"), "digest": F.md5("html")})
     streams = hosted.mapInPandas(
-        outsides, f"page_id {id_type}, url {url_type}, host string, digest string, has_article boolean, blocks array<string>, known array<boolean>")
+        outsides, "page_id string, url string, host string, digest string, has_article boolean, blocks array<string>, known array<boolean>")
     shards = stored(hosted.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards")), "hosts")
     dealt = stored(streams.join(shards, "host").withColumn("shard", F.pmod(F.xxhash64("page_id", "digest"), "shards")), "outside")
     # A shard gives each run once, so a run has no more rows than its host has shards.
     seen = dealt.where("shards > 1").select("host", "shard", "blocks").mapInPandas(runs, "host string, shard long, key long")
-    shared = seen.groupBy("host", "key").agg(F.collect_set("shard").alias("on")).where(F.size("on") > 1).select(
-        "host", F.explode("on").alias("shard"), "key")
+    several = seen.groupBy("host", "key").agg(F.min("shard").alias("first"), F.max("shard").alias("last")).where("first < last")
+    shared = seen.join(several, ["host", "key"], "left_semi")
     others = dealt.groupBy("host", "shard").cogroup(shared.groupBy("host", "shard")).applyInPandas(unique, shape)
-    return whole.mapInPandas(articles, shape).union(others).withColumn("n_chars", F.length("text").cast("long"))
+    return whole.mapInPandas(articles, shape).union(others).withColumns({
+        "page_id": F.col("page_id").cast(pages.schema["page_id"].dataType), "n_chars": F.length("text").cast("long")})

@@ -335,9 +335,9 @@ def language_model_scores(docs: DataFrame, tokenizer: str, common_share: float =
             out = pd.DataFrame(rows, columns=["n_tokens", "common_logs", "rare", "score", "pairs"], index=batch.index)
             yield pd.concat([batch[["doc_id", "held_out"]], out], axis=1)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(whole.mapInPandas(
-        score, f"doc_id {kind}, held_out boolean, n_tokens long, common_logs double, rare array<string>, score double, pairs array<long>",
+    # Ids travel as text: in a batch with a NULL among them, pandas would round large numbers.
+    scored = stored(whole.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        score, "doc_id string, held_out boolean, n_tokens long, common_logs double, rare array<string>, score double, pairs array<long>",
     ).withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left").select(
         "row", F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("rare_logs"), F.col("n").isNull().cast("long").alias("unknown"), F.lit(0.0).alias("gain"))
@@ -347,7 +347,7 @@ def language_model_scores(docs: DataFrame, tokenizer: str, common_share: float =
     rare = rare.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("rare_logs", "unknown", "gain")])
     zero = F.lit(0)
     return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", zero)).alias("n_known"),
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType), "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_logs") + F.coalesce("rare_logs", zero) - F.col("n_tokens") * math.log10(total + 0.5 * (distinct + 1))).alias("base_score"),
         (F.col("score") + F.coalesce("gain", zero)).alias("score"),

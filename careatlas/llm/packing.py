@@ -15,7 +15,7 @@ from careatlas.llm.common import whole_text
 from careatlas.llm.subwords import word_encoder
 
 PIECES = (
-    "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, cost double"
+    "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, cost double"
 )
 
 
@@ -89,9 +89,9 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int =
                     more, sequence = packed_rests(rests, sequence)
                     rows += more
                     rests = []
-            yield frame(rows, batch["doc_id"].dtype)
+            yield frame(rows)
         if rests:
-            yield frame(packed_rests(rests, sequence)[0], batch["doc_id"].dtype)
+            yield frame(packed_rests(rests, sequence)[0])
 
     def packed_rests(rests: list, sequence: int) -> tuple[list, int]:
         lengths = np.array([len(ids) // 4 for _, _, ids, _ in rests])
@@ -104,10 +104,12 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int =
             rows.append((doc_id, before + start, n, crc32(ids[4 * start : 4 * (start + n)]), tokens, sequence + at, offset))
         return rows, sequence + len(filled)
 
-    def frame(rows: list, id_type) -> pd.DataFrame:
+    def frame(rows: list) -> pd.DataFrame:
         out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
         out["cost"] = out["length"] + attention * out["length"].astype(float) ** 2
         return out
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", whole_text().alias("text")).mapInPandas(pack, PIECES.format(id=kind))
+    # Ids travel as text: in a batch with a NULL among them, pandas would round large numbers.
+    kind = docs.schema["doc_id"].dataType
+    pieces = docs.select(F.col("doc_id").cast("string"), whole_text().alias("text")).mapInPandas(pack, PIECES)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(kind))
