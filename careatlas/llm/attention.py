@@ -118,19 +118,23 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray,
     """Of the mean negative log probability of the ``counted`` tokens' classes."""
     f = forward(w, inputs, real)
     flat = lambda x: x.reshape(-1, x.shape[-1])
-    p = np.exp(f["logits"] - f["logits"].max(axis=2, keepdims=True))
-    p /= p.sum(axis=2, keepdims=True)
-    np.put_along_axis(p, classes[..., None], np.take_along_axis(p, classes[..., None], 2) - 1, 2)
+    p = np.exp(np.minimum(f["logits"], 60, out=f["logits"]), out=f["logits"])
+    p /= row_sums(p)
+    flat(p)[np.arange(classes.size), classes.ravel()] -= 1
     p *= counted[..., None] / np.float32(max(1, counted.sum()))
     dh = p @ w["out"].T
     do = dh @ w["mix"].T
     da = do @ f["v"].transpose(0, 2, 1)
-    ds = f["a"] * (da - (da * f["a"]).sum(axis=2, keepdims=True))
+    da -= row_sums(da * f["a"])
+    ds = np.multiply(f["a"], da, out=da)
     dq, dk, dv = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ do
     de = dk @ w["key"].T + dv @ w["value"].T
     de[:, CONTEXT:] += dh + dq @ w["query"].T
     embed = np.zeros_like(w["embed"])
-    np.add.at(embed, inputs.ravel(), flat(de))
+    order = np.argsort(inputs, axis=None, kind="stable")
+    ids = inputs.ravel()[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    embed[ids[first]] = np.add.reduceat(flat(de)[order], first)
     apart, by_place = _distances(), ds.sum(axis=0)
     seen = flat(f["e"][:, CONTEXT:])
     return {
