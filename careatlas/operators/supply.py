@@ -169,3 +169,25 @@ def supply_trend(spine: DataFrame, demographics: DataFrame, supply: DataFrame) -
     return found.select(
         "county_geoid", "county_name", "pop_65p", "first_release", "last_release", n("first").alias("providers_first"), n("last").alias("providers_last"),
         rate("first").alias("rate_first"), rate("last").alias("rate_last"), (rate("last") - rate("first")).alias("rate_change"))
+
+
+def provider_turnover(providers: DataFrame, releases: DataFrame) -> DataFrame:
+    """``processing_date, county_geoid, provider_type, listed, opened, closed`` per release and county.
+
+    ``providers`` has ``provider_type, county_geoid, first, last``: a provider is listed from its first to its last
+    release, gaps included, and closed in the release after. ``releases`` has every ``processing_date`` of each
+    type's registry. In a registry's first release nobody can be told to have opened or closed, so both are NULL.
+
+    Providers are counted by county, first and last release before they meet the releases, so the
+    work after that depends on counties and releases alone.
+    """
+    order = Window.partitionBy("provider_type").orderBy("processing_date")
+    dated = releases.select("provider_type", "processing_date").distinct().withColumn("previous", F.lag("processing_date").over(order))
+    groups = providers.groupBy("provider_type", "county_geoid", "first", "last").agg(F.count(F.lit(1)).alias("n"))
+    release, previous = F.col("processing_date"), F.col("previous")
+    touched = groups.join(dated, "provider_type").filter((release >= F.col("first")) & (previous.isNull() | (previous <= F.col("last"))))
+    count = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    changes = lambda condition: F.when(F.first("previous").isNotNull(), count(condition))
+    return touched.groupBy("processing_date", "county_geoid", "provider_type").agg(
+        count(release <= F.col("last")).alias("listed"), changes(release == F.col("first")).alias("opened"),
+        changes(previous == F.col("last")).alias("closed"))

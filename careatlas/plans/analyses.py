@@ -73,6 +73,23 @@ def county_supply_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.supply_trend(p.stage("county_spine"), p.stage("acs_snapshot"), p.materialize("county_supply"))
 
 
+def county_provider_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers that open and close per county and release.
+
+    It shows counties that lose care while their totals still look stable. A provider keeps the county
+    that the whole registry gives it.
+    """
+    p, dated = texas(spark, data_dir), CountyPipeline(spark, data_dir, TEXAS, Settings(by_release=True))
+    providers, releases = [], []
+    for kind, county in (("snf", "geoid"), ("hha", "county_geoid")):
+        spans = dated.stage(f"{kind}_rows").groupBy("ccn").agg(F.min("processing_date").alias("first"), F.max("processing_date").alias("last"))
+        placed = p.materialize(f"{kind}_geocoded").select("ccn", F.col(county).alias("county_geoid")).distinct()
+        providers.append(supply.valid_keys(placed, "county_geoid").join(spans, "ccn").withColumn("provider_type", F.lit(kind)))
+        releases.append(p.tables[f"{kind}_registry"].select(
+            F.lit(kind).alias("provider_type"), trim_space("processing_date").alias("processing_date")).filter("processing_date IS NOT NULL"))
+    return supply.provider_turnover(providers[0].unionByName(providers[1]), releases[0].unionByName(releases[1]))
+
+
 # ------------------------------------------------------------------ checks
 def snf_zip_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's typed county against the counties of its ZIP area.

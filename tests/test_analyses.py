@@ -66,6 +66,17 @@ def test_trend_between_first_and_last_release(spark):
     assert none[0] == ("A", "A", 10000.0, None, None, 0, 0, 0.0, 0.0, 0.0)
 
 
+def test_providers_that_open_and_close(spark):
+    providers = spark.createDataFrame(
+        [("snf", "A", "01", "03"), ("snf", "A", "01", "01"), ("snf", "A", "02", "02"), ("snf", "B", "02", "03"), ("hha", "A", "03", "03")],
+        "provider_type string, county_geoid string, first string, last string")
+    releases = spark.createDataFrame([("snf", r) for r in ("01", "02", "02", "03")] + [("hha", "03"), ("hha", "05")], "provider_type string, processing_date string")
+    assert rows(supply.provider_turnover(providers, releases), "provider_type", "county_geoid", "processing_date") == [
+        ("03", "A", "hha", 1, None, None), ("05", "A", "hha", 0, 0, 1),
+        ("01", "A", "snf", 2, None, None), ("02", "A", "snf", 2, 1, 1), ("03", "A", "snf", 1, 0, 1),
+        ("02", "B", "snf", 1, 1, 0), ("03", "B", "snf", 1, 0, 0)]
+
+
 def test_tiers_at_both_ends_of_the_margin(spark):
     merged = spark.createDataFrame(
         [("48", "A", 9000.0, 1050.0, 0), ("48", "B", 9000.0, 2000.0, 1), ("48", "C", 9000.0, 4000.0, 20), ("48", "D", 9000.0, 2000.0, 8),
@@ -122,5 +133,12 @@ def test_laws_on_the_odd_tables(spark, odd):
     texas = analyses.all_states_eligibility_overview(spark, odd).filter("state = 'TX'").drop("state")
     assert rows(texas, "status_order") == rows(jobs.eligibility_overview(spark, odd).drop("group"), "status_order")
 
+    listed = {(r.provider_type, r.county_geoid, r.processing_date): r for r in analyses.county_provider_turnover(spark, odd).collect()}
+    for kind in ("snf", "hha"):
+        releases = sorted({k[2] for k in listed if k[0] == kind})
+        for (_, county, release), r in [x for x in listed.items() if x[0][0] == kind and x[0][2] != releases[0]]:
+            before = listed.get((kind, county, releases[releases.index(release) - 1]))
+            assert r.listed == (before.listed if before else 0) + r.opened - r.closed
+
     margins = analyses.preparedness_margin_check(spark, odd).filter("margin = 0 AND pop_65p IS NOT NULL")
     assert all(r.tier_certain for r in margins.collect())
