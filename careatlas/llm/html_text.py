@@ -303,7 +303,7 @@ def main_text(pages: DataFrame, least: int = 8, shard_pages: int = 1000) -> Data
     shards = stored(hosted.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards")), "hosts")
     dealt = stored(streams.join(shards, "host").withColumn("shard", F.pmod(F.xxhash64("page_id", "digest"), "shards")), "outside")
     # A shard gives each run once, so a run has no more rows than its host has shards.
-    seen = dealt.where("shards > 1").select("host", "shard", "blocks").mapInPandas(runs, "host string, shard long, key long")
+    seen = stored(dealt.where("shards > 1").select("host", "shard", "blocks").mapInPandas(runs, "host string, shard long, key long"), "runs")
     several = seen.groupBy("host", "key").agg(F.min("shard").alias("first"), F.max("shard").alias("last")).where("first < last")
     shared = seen.join(several, ["host", "key"], "left_semi")
     others = dealt.groupBy("host", "shard").cogroup(shared.groupBy("host", "shard")).applyInPandas(unique, shape)
