@@ -51,3 +51,16 @@ def older_margin(acs: DataFrame, year: int) -> DataFrame:
     margin = lenient_double(F.col(MARGINS[older]))
     rows = acs.filter(F.col("acs_year") == year).select(F.col("GEOID").cast("string").alias("county_geoid"), F.when(margin >= 0, margin).alias("margin"))
     return rows.groupBy("county_geoid").agg(F.max("margin").alias("margin"))
+
+
+def projected_older(acs: DataFrame, year: int) -> DataFrame:
+    """``county_geoid, projected``: the population aged 65+ on each county's straight line through all survey years.
+
+    It is at least 0, and NULL for a county with fewer than two years of estimates.
+    """
+    _, older = resolve_layout(acs)
+    points = acs.select(F.col("GEOID").cast("string").alias("county_geoid"), F.col("acs_year").cast("int").alias("x"), lenient_double(F.col(older)).alias("y"))
+    lines = points.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).groupBy("county_geoid").agg(
+        F.regr_slope("y", "x").alias("slope"), F.avg("x").alias("x"), F.avg("y").alias("y"))
+    value = F.col("y") + F.col("slope") * (F.lit(year) - F.col("x"))
+    return lines.select("county_geoid", F.when(value.isNotNull(), F.greatest(value, F.lit(0.0))).alias("projected"))

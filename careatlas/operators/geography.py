@@ -168,7 +168,7 @@ def zcta_areas(rel_rows: DataFrame) -> DataFrame:
     )
 
 
-def flatten_replies(replies: DataFrame, prefix: str | None = "48") -> DataFrame:
+def flatten_replies(replies: DataFrame, prefix: str | None = "48", carry: Sequence[str] = ()) -> DataFrame:
     """One row per county candidate of each successful lookup reply.
 
     Only HTTP 200 replies whose body parses with an array at
@@ -177,10 +177,12 @@ def flatten_replies(replies: DataFrame, prefix: str | None = "48") -> DataFrame:
     ``COUNTY_KEYS``; ratios read leniently as numbers. Rows without a ZIP
     or county, or whose county lies outside ``prefix`` (any state when
     None), are dropped. Bodies parse as maps of text, so differently
-    spelled keys never clash and numbers arrive as their JSON text.
+    spelled keys never clash and numbers arrive as their JSON text. Columns
+    of the reply named in ``carry`` are added.
     """
     parsed = replies.filter(F.col("http_status") == 200).select(
         "response_id",
+        *carry,
         F.from_json(F.col("body"), _REPLY_SCHEMA, {"mode": "PERMISSIVE"})
         .getField("data")
         .getField("results")
@@ -198,18 +200,20 @@ def flatten_replies(replies: DataFrame, prefix: str | None = "48") -> DataFrame:
 
     keyed = parsed.filter(F.col("results").isNotNull()).select(
         "response_id",
+        *carry,
         "results",
         first_key(ZIP_KEYS).alias("zip_key"),
         first_key(COUNTY_KEYS).alias("county_key"),
     )
     rows = keyed.select(
-        "response_id", "zip_key", "county_key", F.explode("results").alias("r")
+        "response_id", *carry, "zip_key", "county_key", F.explode("results").alias("r")
     )
     out = rows.select(
         "response_id",
         format_zip5(F.try_element_at("r", F.col("zip_key"))).alias("zip5"),
         F.try_element_at("r", F.col("county_key")).alias("county_geoid"),
         *[lenient_double(F.col("r").getItem(k)).alias(k) for k in RATIO_KEYS],
+        *carry,
     ).filter(F.col("zip5").isNotNull() & F.col("county_geoid").isNotNull())
     if prefix is not None:
         out = out.filter(F.col("county_geoid").startswith(prefix))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.functions.numbers import guarded_ratio, is_finite
+from careatlas.operators.supply import PER_RESIDENTS
 
 MIN_65P = 1000
 QUARTILE_PROBS = (0.25, 0.5, 0.75)
@@ -225,3 +226,27 @@ def trend_fit(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.regr_r2(y, x).alias("r2"),
     ]
     return points.groupBy(*by).agg(*aggs) if by else points.agg(*aggs)
+
+
+def providers_needed(population: Column | str, cut: Column | str, providers: Column | str = "providers_total") -> Column:
+    """The fewest further providers that lift a county's rate above ``cut``.
+
+    The quotient gives that number up to rounding, so the rates of the numbers around it are compared as
+    rates are elsewhere. 0 for a population of 0, NULL for none.
+    """
+    population, cut, providers = (F.col(c) if isinstance(c, str) else c for c in (population, cut, providers))
+    about = F.floor(cut * population / PER_RESIDENTS) - providers
+    numbers = F.array(*[F.greatest(about + i, F.lit(0)) for i in (-1, 0, 1, 2)])
+    enough = F.filter(numbers, lambda k: (providers + k) / population * PER_RESIDENTS > cut)
+    return F.when(population > 0, F.array_min(enough)).when(population == 0, F.lit(0)).cast("bigint")
+
+
+def shortfall_outlook(metrics: DataFrame, projected: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Eligible counties with the providers they lack to leave the lowest quartile, now and with a projected population.
+
+    ``projected`` has ``county_geoid, projected``. The lowest cut stays as it is today.
+    """
+    found = metrics.filter("eligible_for_rate").join(quartile_cuts(metrics, by), list(by)).join(projected, "county_geoid", "left")
+    return found.select(
+        *by, "county_geoid", "county_name", "pop_65p", "providers_total", "projected",
+        providers_needed("pop_65p", "q1_cut").alias("needed_now"), providers_needed("projected", "q1_cut").alias("needed_projected"))

@@ -191,3 +191,26 @@ def provider_turnover(providers: DataFrame, releases: DataFrame) -> DataFrame:
     return touched.groupBy("processing_date", "county_geoid", "provider_type").agg(
         count(release <= F.col("last")).alias("listed"), changes(release == F.col("first")).alias("opened"),
         changes(previous == F.col("last")).alias("closed"))
+
+
+def latest_ratings(rows: DataFrame, column: str) -> DataFrame:
+    """``ccn, rating``: each provider's rating in the newest release that has one.
+
+    Only plain numbers such as 4 or 3.5 are ratings. Of several in one release, the largest counts.
+    """
+    text = trim_space(column)
+    rated = rows.select("ccn", trim_space("processing_date").alias("release"), F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.try_cast("double")).alias("rating"))
+    return rated.filter(F.col("ccn").isNotNull() & F.col("rating").isNotNull()).groupBy("ccn").agg(
+        F.max(F.struct("release", "rating")).getField("rating").alias("rating"))
+
+
+def care_quality(counties: DataFrame, agencies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``counties`` with their agencies, how many of them are rated, and the mean rating.
+
+    ``agencies`` are placed in counties (``ccn, county_geoid``); each counts once in its county.
+    """
+    placed = valid_keys(agencies, "county_geoid").filter(F.col("ccn").isNotNull()).select("county_geoid", "ccn").distinct()
+    counts = placed.join(ratings, "ccn", "left").groupBy("county_geoid").agg(
+        F.count("ccn").alias("agencies"), F.count("rating").alias("rated_agencies"), F.avg("rating").alias("mean_rating"))
+    known = lambda c: F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+    return counties.join(counts, "county_geoid", "left").select(*counties.columns, known("agencies"), known("rated_agencies"), "mean_rating")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.text import trim_space
-from careatlas.operators import demographics, distance, geography, reports, scoring, standardize, supply
+from careatlas.operators import demographics, distance, geography, reports, scoring, standardize, supply, upkeep
 from careatlas.plans import scopes
 from careatlas.plans.jobs import texas
 from careatlas.plans.pipeline import ALL_STATES, SNF_ORDER, TEXAS, CountyPipeline, Settings
 
 REACH_KM = 100.0
+OUTLOOK_YEAR = 2030
+STARS = "quality_of_patient_care_star_rating"
 
 
 # --------------------------------------------------------------- distances
@@ -90,7 +92,41 @@ def county_provider_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.provider_turnover(providers[0].unionByName(providers[1]), releases[0].unionByName(releases[1]))
 
 
+def provider_shortfall_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more providers each county needs to leave the lowest quartile, today and with its older population of 2030."""
+    p = texas(spark, data_dir)
+    projected = demographics.projected_older(p.tables["acs_county"], OUTLOOK_YEAR)
+    return scoring.shortfall_outlook(p.materialize("county_metrics"), projected, ["state_code"]).select(
+        "county_geoid", "county_name", "pop_65p", "providers_total", F.col("projected").alias("pop_65p_2030"),
+        "needed_now", F.col("needed_projected").alias("needed_2030"))
+
+
+def county_care_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean star rating of each county's home-health agencies beside its tier.
+
+    Supply counts treat poorly rated agencies like good ones.
+    """
+    p = texas(spark, data_dir)
+    rows = standardize.standardize_hha(p.tables.as_text("hha_registry"), carry=("processing_date", STARS))
+    rows = standardize.filter_state(rows, p.scope.state, p.scope.state_code)
+    tiers = p.stage("county_metrics").select("county_geoid", "county_name", "preparedness_4cat")
+    return supply.care_quality(tiers, p.materialize("hha_geocoded"), supply.latest_ratings(rows, STARS))
+
+
 # ------------------------------------------------------------------ checks
+def county_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest official county for every misspelt county name, in every state, as a start for new aliases."""
+    p = CountyPipeline(spark, data_dir, ALL_STATES)
+    return upkeep.alias_suggestions(p.stage("snf_geocoded"), p.stage("county_crosswalk"))
+
+
+def lookup_cache_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cached ZIP lookups that a later reply contradicts; a cached ZIP is never looked up again."""
+    p = texas(spark, data_dir)
+    replies = geography.flatten_replies(p.tables["hud_responses"], None, carry=["requested_at"])
+    return upkeep.contradicted_lookups(p.stage("cache_latest"), replies)
+
+
 def snf_zip_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's typed county against the counties of its ZIP area.
 

@@ -486,3 +486,46 @@ lagged AS (
   FROM per_release WINDOW w AS (PARTITION BY provider_type, ccn ORDER BY processing_date))
 SELECT provider_type, ccn, previous_release, processing_date, previous_county_geoid, county_geoid
 FROM lagged WHERE previous_release IS NOT NULL AND county_geoid IS DISTINCT FROM previous_county_geoid"""
+COUNTY_ALIAS_SUGGESTIONS_SQL = _ALL + """,
+typed AS (
+  SELECT state, state_code, county_name, count(*) AS n FROM snf_geo WHERE geoid IS NULL AND county_name IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT t.*, x.geoid, x.county_name_official, CAST(levenshtein(lower(t.county_name), lower(x.county_name)) AS INTEGER) AS distance
+  FROM typed t LEFT JOIN (SELECT * FROM xw WHERE county_name IS NOT NULL) x USING (state_code))
+SELECT state, county_name, n, distance, geoid AS suggested_geoid, county_name_official AS suggested_name,
+       count(geoid) OVER (PARTITION BY state, county_name, distance) AS n_nearest
+FROM compared QUALIFY row_number() OVER (PARTITION BY state, county_name ORDER BY distance, geoid) = 1"""
+LOOKUP_CACHE_AUDIT_SQL = _TX + """,
+later AS (
+  SELECT c.zip5, c.county_geoid AS cached_county_geoid, c.retrieval_date, a.county_geoid AS reply_county_geoid, a.response_id
+  FROM cache_latest c JOIN cand_all a USING (zip5) JOIN hud_responses r USING (response_id)
+  WHERE a.county_geoid IS NOT NULL AND strftime(r.requested_at, '%Y-%m-%d') > c.retrieval_date
+  QUALIFY row_number() OVER (PARTITION BY zip5 ORDER BY r.requested_at DESC, a.response_id DESC, a.tot_ratio DESC NULLS LAST,
+                             a.res_ratio DESC NULLS LAST, a.county_geoid) = 1)
+SELECT * FROM later WHERE cached_county_geoid <> reply_county_geoid"""
+COUNTY_CARE_QUALITY_SQL = _TX + f""",
+stars AS (
+  SELECT nullif({_digits(_clean('cms_certification_number_ccn'))}, '') AS ccn, trim(processing_date) AS release,
+         TRY_CAST(trim(quality_of_patient_care_star_rating) AS DOUBLE) AS rating
+  FROM hha_registry WHERE upper({_clean('state')}) = 'TX'),
+rated AS (
+  SELECT ccn, rating FROM stars WHERE ccn IS NOT NULL AND rating IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ccn ORDER BY release DESC, rating DESC) = 1)
+SELECT m.county_geoid, any_value(m.county_name) AS county_name, any_value(m.preparedness_4cat) AS preparedness_4cat,
+       count(h.ccn) AS agencies, count(r.rating) AS rated_agencies, avg(r.rating) AS mean_rating
+FROM metrics m LEFT JOIN (SELECT DISTINCT ccn, county_geoid FROM hha_geo WHERE ccn IS NOT NULL) h USING (county_geoid)
+LEFT JOIN rated r ON h.ccn = r.ccn GROUP BY m.county_geoid"""
+# The number is counted up from 0, as far as any county could need.
+PROVIDER_SHORTFALL_OUTLOOK_SQL = _TX + """,
+lines AS (
+  SELECT GEOID AS county_geoid, greatest(regr_intercept(DP05_0024E, acs_year - 2030), 0) AS projected
+  FROM acs_county WHERE DP05_0024E IS NOT NULL GROUP BY GEOID HAVING count(*) > 1),
+eligible AS (
+  SELECT m.*, l.projected, c.q1 FROM metrics m JOIN cuts c USING (state_code, acs_year) LEFT JOIN lines l USING (county_geoid)
+  WHERE eligible_for_rate),
+tried AS (
+  SELECT e.*, unnest(range(0, CAST(greatest(pop_65p, coalesce(projected, 0)) * q1 / 10000 AS BIGINT) + 3)) AS k FROM eligible e)
+SELECT county_geoid, county_name, pop_65p, providers_total, projected AS pop_65p_2030,
+       min(k) FILTER (WHERE (providers_total + k) / pop_65p * 10000 > q1) AS needed_now,
+       CASE WHEN projected = 0 THEN 0 ELSE min(k) FILTER (WHERE (providers_total + k) / projected * 10000 > q1) END AS needed_2030
+FROM tried GROUP BY county_geoid, county_name, pop_65p, providers_total, projected"""

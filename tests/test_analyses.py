@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from careatlas.operators import demographics, distance, geography, reports, scoring, supply
+from careatlas.operators import demographics, distance, geography, reports, scoring, supply, upkeep
 from careatlas.plans import analyses, jobs
 
 SPINE = "state_code string, county_geoid string, county_name string"
@@ -121,6 +121,67 @@ def test_beds_shared_within_reach(spark):
         ("A", "A", 100.0, 2, pytest.approx(3000.0)), ("B", "B", 300.0, 1, pytest.approx(1000.0)), ("C", "C", -5.0, 1, 0.0), ("D", "D", None, 0, 0.0)]
 
 
+def test_nearest_county_to_each_misspelt_name(spark):
+    """The misspelt names are made up for the test."""
+    facilities = spark.createDataFrame([
+        ("TX", "48", "Haris", None), ("TX", "48", "Haris", None), ("TX", "48", "Harris", "48201"), ("TX", "48", None, None),
+        ("TX", "48", "Dona Añá", None), ("TX", "48", "Bex", None), ("PR", "72", "Ponce", None),
+    ], "state string, state_code string, county_name string, geoid string")
+    crosswalk = spark.createDataFrame([
+        ("48", "48201", "Harris", "Harris"), ("48", "48009", "Bee", "Bee"), ("48", "48007", "Ben", "BEN"), ("48", "48013", "Doña Ana", "Doña Ana"),
+        ("48", "48001", None, None), ("35", "35001", "Haris", "Haris"),
+    ], "state_code string, geoid string, county_name_official string, county_name string")
+    assert rows(upkeep.alias_suggestions(facilities, crosswalk), "state", "county_name") == [
+        ("PR", "Ponce", 1, None, None, None, 0), ("TX", "Bex", 1, 1, "48007", "Ben", 2),
+        ("TX", "Dona Añá", 1, 3, "48013", "Doña Ana", 1), ("TX", "Haris", 2, 1, "48201", "Harris", 1)]
+
+
+def test_cached_lookups_that_a_later_reply_contradicts(spark):
+    cache = spark.createDataFrame(
+        [(z, "A", "1.0", "2024-01-10") for z in ("1", "2", "3", "4", "5", "6")], "zip5 string, county_geoid string, hud_tot_ratio string, retrieval_date string")
+    replies = spark.createDataFrame([
+        (1, "1", "A", "2024-01-11 08:00:00", 0.9, 0.9), (2, "1", "B", "2024-01-12 08:00:00", 0.2, None), (2, "1", "C", "2024-01-12 08:00:00", 0.7, 0.1),
+        (3, "2", "B", "2024-01-10 23:59:59", 0.9, 0.9),                                                     # the same day isn't later
+        (4, "3", "B", "2024-02-01 00:00:00", 0.9, 0.9), (5, "3", "A", "2024-02-01 00:00:00", 0.1, 0.1),     # the higher id decides, and agrees
+        (6, "4", "D", "2024-02-01 00:00:00", None, 0.5), (6, "4", "C", "2024-02-01 00:00:00", None, 0.5),
+        (7, "9", "B", "2024-02-01 00:00:00", 0.9, 0.9),
+    ], "response_id long, zip5 string, county_geoid string, requested_at string, tot_ratio double, res_ratio double")
+    got = upkeep.contradicted_lookups(cache, replies.withColumn("requested_at", replies.requested_at.cast("timestamp")))
+    assert rows(got, "zip5") == [("1", "A", "2024-01-10", "C", 2), ("4", "A", "2024-01-10", "C", 6)]
+
+
+def test_newest_rating_of_each_agency(spark):
+    registry = spark.createDataFrame([
+        ("1", "2024-01", "3.5"), ("1", " 2024-02 ", " 4 "), ("1", "2024-02", "2.5"), ("1", "2024-03", "-"), ("1", "2024-03", "Not Available"),
+        ("2", "2024-01", "5.0"), ("2", "2024-01", "5.0"), ("3", "2024-01", "4 stars"), ("3", "2024-01", None), (None, "2024-01", "1"), ("4", "2024-01", "1e3"),
+    ], "ccn string, processing_date string, stars string")
+    ratings = supply.latest_ratings(registry, "stars")
+    assert rows(ratings, "ccn") == [("1", 4.0), ("2", 5.0)]
+    counties = spark.createDataFrame([("A", "low"), ("B", "high"), ("C", None)], "county_geoid string, tier string")
+    agencies = spark.createDataFrame([("1", "A"), ("1", "A"), ("2", "A"), ("3", "A"), ("4", "B"), (None, "B"), ("5", None)], "ccn string, county_geoid string")
+    assert rows(supply.care_quality(counties, agencies, ratings), "county_geoid") == [("A", "low", 3, 2, 4.5), ("B", "high", 1, 0, None), ("C", None, 0, 0, None)]
+
+
+def test_population_on_the_line_through_all_years(spark):
+    survey = spark.createDataFrame(
+        [("A", 2020, 1.0, 100.0), ("A", 2022, 1.0, 120.0), ("A", 2021, 1.0, None), ("B", 2020, 1.0, 100.0), ("B", 2021, 1.0, 50.0), ("C", 2020, 1.0, 9.0), ("C", 2021, 1.0, None)],
+        "GEOID string, acs_year int, DP05_0001E double, DP05_0024E double")
+    assert rows(demographics.projected_older(survey, 2030), "county_geoid") == [("A", pytest.approx(200.0)), ("B", 0.0), ("C", None)]
+
+
+def test_fewest_providers_above_the_cut(spark):
+    """Counting up from 0 gives the same number, also where a rate meets the cut exactly."""
+    cases = [(p, n, k / q * 10000) for p in (0.5, 1000.0, 1234.0, 7001.5, 90000.0) for n in (0, 1, 7, 40) for k, q in ((0, 1.0), (1, 1000.0), (7, 7001.5), (3, 1234.0), (40, 90000.0))]
+    found = spark.createDataFrame(cases, "p double, providers_total long, cut double").select("*", scoring.providers_needed("p", "cut").alias("k")).collect()
+    for r in found:
+        k = 0
+        while not (r.providers_total + k) / r.p * 10000 > r.cut:
+            k += 1
+        assert r.k == k, r
+    none = spark.createDataFrame([(0.0, 1, 5.0), (None, 1, 5.0)], "p double, providers_total long, cut double")
+    assert [r.k for r in none.select(scoring.providers_needed("p", "cut").alias("k")).collect()] == [0, None]
+
+
 def test_laws_on_the_odd_tables(spark, odd):
     shares = analyses.hha_supply_by_land_share(spark, odd).collect()
     assert sum(r.hha_assigned for r in shares) == pytest.approx(sum(r.hha_shared for r in shares))
@@ -142,3 +203,6 @@ def test_laws_on_the_odd_tables(spark, odd):
 
     margins = analyses.preparedness_margin_check(spark, odd).filter("margin = 0 AND pop_65p IS NOT NULL")
     assert all(r.tier_certain for r in margins.collect())
+
+    outlook = analyses.provider_shortfall_outlook(spark, odd).join(jobs.county_preparedness(spark, odd).select("county_geoid", "preparedness_gap_q1"), "county_geoid")
+    assert all((r.needed_now == 0) == (not r.preparedness_gap_q1) for r in outlook.collect())

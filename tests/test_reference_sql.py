@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from careatlas.plans import jobs, reference_sql, refresh, scopes
+from careatlas.plans import analyses, jobs, reference_sql, refresh, scopes
 from tests.frames import duck, duck_rows, same_rows, spark_rows
 
 CASES = {
@@ -62,6 +62,10 @@ CASES = {
     "supply_by_release": (scopes.supply_by_release, reference_sql.SUPPLY_BY_RELEASE_SQL),
     "release_lateness_profile": (scopes.release_lateness_profile, reference_sql.RELEASE_LATENESS_PROFILE_SQL),
     "provider_county_changes": (scopes.provider_county_changes, reference_sql.PROVIDER_COUNTY_CHANGES_SQL),
+    "provider_shortfall_outlook": (analyses.provider_shortfall_outlook, reference_sql.PROVIDER_SHORTFALL_OUTLOOK_SQL),
+    "county_care_quality": (analyses.county_care_quality, reference_sql.COUNTY_CARE_QUALITY_SQL),
+    "county_alias_suggestions": (analyses.county_alias_suggestions, reference_sql.COUNTY_ALIAS_SUGGESTIONS_SQL),
+    "lookup_cache_audit": (analyses.lookup_cache_audit, reference_sql.LOOKUP_CACHE_AUDIT_SQL),
     "registry_null_tokens": (jobs.registry_null_tokens, reference_sql.REGISTRY_NULL_TOKENS_SQL),
     "hud_cache_refresh": (refresh.hud_cache_refresh, reference_sql.HUD_CACHE_REFRESH_SQL),
     "stage_table_roundtrip": (refresh.stage_table_roundtrip, reference_sql.COUNTY_DEMOGRAPHICS_MERGE_SQL),
