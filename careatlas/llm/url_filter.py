@@ -16,7 +16,7 @@ from careatlas.llm.common import small_side, stored
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 FEATURES = ("length", "depth", "digit_ratio", "entropy", "parameters", "host_labels", "hyphens", "suffix_rate")
 
-# Words in host names of sites that a text corpus doesn't want.
+# Words in host names of sites that a text corpus doesn't want; they label URLs where no labels are given.
 UNWANTED_WORDS = ("adult", "bets", "casino", "poker", "porn", "spam", "xxx")
 
 
@@ -44,8 +44,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def _suffix(host: str) -> Column:
-    """The last three labels of a host."""
-    return F.substring_index(host, ".", -3)
+    """The top-level domain. It doesn't tell hosts apart, so the trees also judge hosts that no label names."""
+    return F.substring_index(host, ".", -1)
 
 
 def _with_features(urls: DataFrame) -> DataFrame:
@@ -90,9 +90,8 @@ class UrlModel:
 def train(labelled: DataFrame, sample: int = 20_000, prior: float = 5.0, trees: int = 10, depth: int = 4) -> UrlModel:
     """Fit to ``labelled`` (url, host, path, blocked).
 
-    Suffix statistics cover all labelled URLs: the blocked share of a host's last
-    three labels, drawn to the overall share as if by ``prior`` more URLs. In
-    training, a URL's own label is left out of them. The trees are fitted on at
+    Suffix statistics cover all labelled URLs: the blocked share of a top-level domain, drawn to the
+    overall share as if by ``prior`` more URLs. The trees are fitted on at
     most ``sample`` URLs, those with the lowest hashes. With labels of one
     kind only, or none, there are no trees and the verdict is that kind (allow without labels).
     """
@@ -100,31 +99,37 @@ def train(labelled: DataFrame, sample: int = 20_000, prior: float = 5.0, trees:
     counts = stored(rows.groupBy("suffix").agg(F.count("*").alias("urls"), F.sum("label").alias("blocked_urls")), "suffixes")
     urls, blocked = counts.agg(F.sum("urls"), F.sum("blocked_urls")).first()
     rate = blocked / urls if urls else 0.0
-    smooth = lambda hits, n: (hits + prior * rate) / (n + prior)
-    suffixes = counts.withColumn("suffix_rate", smooth(F.col("blocked_urls"), F.col("urls")))
+    suffixes = counts.withColumn("suffix_rate", (F.col("blocked_urls") + prior * rate) / (F.col("urls") + prior))
     if rate in (0.0, 1.0):
         return UrlModel(None, suffixes, rate)
-    some = rows.orderBy(F.xxhash64("url", "label"), "url").limit(sample).join(counts, "suffix").withColumn(
-        "suffix_rate", smooth(F.col("blocked_urls") - F.col("label"), F.col("urls") - 1))
+    some = rows.orderBy(F.xxhash64("url", "label"), "url").limit(sample).join(suffixes, "suffix")
     train_rows = stored(_with_features(some).select("label", *FEATURES).coalesce(1), "labelled")
     gbt = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1)
     return UrlModel(gbt.fit(_vectors(train_rows)), small_side(suffixes), rate)
 
 
-def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], **options) -> DataFrame:
+def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], labelled: DataFrame | None = None, **options) -> DataFrame:
     """Host, path, rule and verdict (allow or block) of every row of ``pages`` (page_id, url).
 
-    The longest fitting rule decides. Other URLs get the verdict of trees trained on
-    the table itself: URLs of hosts named with UNWANTED_WORDS are labelled as blocked,
-    the rest of the crawl as allowed. Rules don't label, as they may concern only a path.
+    The longest fitting rule decides. Other URLs get the verdict of trees trained on ``labelled``
+    (url, blocked; rows without a label are left out). Without that table, the crawl labels itself:
+    URLs of hosts named with UNWANTED_WORDS count as blocked and all others as allowed. The former
+    stay blocked. As the trees don't see names, only what URLs look like, they also block URLs that look
+    alike on hosts without such a word. Rules don't label, as they may concern only a path.
     NULL URLs and those without ``://`` have an empty host and path. Repeated rows
     each return their row; an empty table gives an empty result. Other columns are ignored.
     """
-    parts = pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"))
+    split = {"host": host_of("url"), "path": path_of("url")}
+    parts = pages.select("page_id", "url").withColumns(split)
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block]))
-    by_rule = F.col("rule").isin(*block)
-    labelled = parts.withColumn("blocked", F.col("host").rlike("|".join(UNWANTED_WORDS)))
+    by_rule = F.when(F.col("rule").isNotNull(), F.col("rule").isin(*block))  # also without rules that block
+    named = F.lit(False)
+    if labelled is None:
+        named = F.col("host").rlike("|".join(UNWANTED_WORDS))
+        labelled = parts.withColumn("blocked", named)
+    else:
+        labelled = labelled.select("url", "blocked").where(F.col("blocked").isNotNull()).withColumns(split)
     judged = train(labelled, **options).blocked(ruled)
     return judged.select(
         "page_id", "host", "path", "rule",
-        F.when(F.coalesce(by_rule, "blocked"), "block").otherwise("allow").alias("verdict"))
+        F.when(F.coalesce(by_rule, named | F.col("blocked")), "block").otherwise("allow").alias("verdict"))

@@ -301,6 +301,28 @@ def test_url_rules_and_held_out_accuracy(spark):
     assert model.blocked(test).where("blocked = truth").count() > 950
 
 
+def test_urls_of_hosts_without_labels(spark):
+    """Hosts are made up for the test: unwanted ones have hyphens in their names. None is in both parts."""
+    urls = spark.range(3000).select("id", (F.col("id") % 4 == 0).alias("truth"), F.concat(
+        F.lit("http://"), F.when(F.col("id") % 4 == 0, F.concat(F.lit("buy-"), F.col("id") % 7, F.lit("-now"))).otherwise(F.concat(F.lit("site"), F.col("id") % 50)),
+        F.when(F.col("id") < 2000, "a").otherwise("b"), F.lit(".com/"),
+        F.substring(F.sha2(F.col("id").cast("string"), 256), F.lit(1), F.col("id") % 37)).alias("url"))
+    known = urls.where("id < 2000").select("url", F.when(F.col("id") % 10 != 1, F.col("truth")).alias("blocked"))
+    pages = urls.where("id >= 2000").withColumnRenamed("id", "page_id")
+    judged = url_filter.judge_urls(pages, [], [], known).join(pages, "page_id")
+    assert judged.where((F.col("verdict") == "block") == F.col("truth")).count() == 1000
+
+
+def test_url_rules_of_a_host_and_its_subdomains(spark):
+    allow, block = ["org/", "com/fr/"], ["example.org/es/", "example.org/en/1", "com/de/"]
+    hosts, paths = ["example.org", "m.example.org", "anexample.org", "org", "a.com", "a.net"], ["", "/", "/es/", "/es", "/en/1", "/en/17?x", "/en/2", "/fr/x", "/de/"]
+    urls = [(i, f"http://{h}{p}") for i, (h, p) in enumerate((h, p) for h in hosts for p in paths)]
+    for r in url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), allow, block).collect():
+        fitting = [x for x in allow + block if f".{r.host}".endswith("." + x.split("/", 1)[0]) and r.path.startswith("/" + x.split("/", 1)[1])]
+        rule = max(fitting, key=len, default=None)
+        assert r.rule == rule and (rule is None or r.verdict == ("block" if rule in block else "allow"))
+
+
 def test_attention_gradients():
     rng = np.random.default_rng(1)
     w = attention.new_weights(np.zeros((attention.INPUTS + 1, attention.CLASSES), np.float32))
