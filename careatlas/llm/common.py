@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ BLANK_CHARS = " \t\n\x0b\x0c\r"
 
 BROADCAST_ROWS = 10_000
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,9 +36,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{default_store_root(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _written.get() is not None:
+        _written.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class StoredTables:
+    """The tables that ``stored`` writes while this is open, so that a job can delete those that nothing reads any more."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self) -> StoredTables:
+        self._paths: list[str] = []
+        self._before = _written.set(self._paths)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _written.reset(self._before)
+
+    def keep_newest(self) -> None:
+        """Delete all of them but the last."""
+        context = self.spark.sparkContext
+        for path in map(context._jvm.org.apache.hadoop.fs.Path, self._paths[:-1]):
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        del self._paths[:-1]
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it has at most BROADCAST_ROWS rows, else as it is.
 

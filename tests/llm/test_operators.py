@@ -13,6 +13,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from careatlas.llm import (
@@ -231,6 +232,18 @@ def test_near_duplicate_components(spark, docs):
     assert simhash.keep_one_of_each(docs).columns == docs.columns
 
 
+def test_fingerprints_by_counting_bits(docs):
+    """Each bit is set if more than half of the shingles' hashes have it."""
+    for r in simhash.near_duplicate_components(docs).select("doc_id", "fingerprint").distinct().collect():
+        options = []
+        for text in [t for i, t in TEXTS if i == r.doc_id]:
+            words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+            shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+            hashes = [xxhash.xxh64(x.encode(), seed=42).intdigest() for x in shingles]
+            options.append(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+        assert int(r.fingerprint, 16) in options and len(r.fingerprint) == 16
+
+
 def test_one_row_of_each_component_stays_whatever_its_ids(spark):
     texts = [" ".join(f"{c}{i}" for i in range(200)) for c in "abcd"]
     # Made up: unlike texts without ids, and two with the same id, one of which has a copy.
@@ -354,6 +367,30 @@ def test_subword_shares_add_up_to_one():
     assert np.allclose(np.exp(table.log_next).sum(axis=1), 1, atol=1e-4)
 
 
+def test_text_scores_token_by_token(tokenizers):
+    """Every token on its own, with sums written out as loops."""
+    rng = np.random.default_rng(3)
+    pairs = pd.DataFrame({"before": rng.integers(0, 50_000, 500), "id": rng.integers(0, 50_000, 500), "n": 3})
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    size = language_model.word_encoder(path).tokenizer.get_vocab_size()
+    table = language_model.SubwordTable(path, rng.integers(0, 99, size + 1).astype(float), rng.random(size + 1) < 0.5, pairs)
+    w = {k: (v if k == "next" else rng.normal(0, 0.3, v.shape)) for k, v in attention.new_weights(table.log_next).items()}
+    texts = [language_model.tokens_of(t) for t in ("", "One or two words", BASE[:700], "x" * 90)]
+    got, _ = language_model.text_scores(table, attention.scoring_tables(w), texts, batch=3)
+    for tokens, score in zip(texts, got):
+        ranks, logs, _, _ = table.pieces([tokens])
+        total = 0.0
+        for i, (rank, log) in enumerate(zip(ranks, logs)):
+            begin = max(-1, i // attention.SCORED * attention.SCORED - attention.CONTEXT - 1)
+            inputs = [attention.BEGIN if p < 0 else min(ranks[p], attention.INPUTS - 1) for p in range(begin, i)]
+            e = [w["embed"][x] for x in inputs]
+            weights = [np.exp((e[-1] @ w["query"]) @ (x @ w["key"]) + w["distance"][len(e) - 1 - j]) for j, x in enumerate(e)]
+            seen = sum(a * (x @ w["value"]) for a, x in zip(weights, e)) / sum(weights)
+            logits = (e[-1] + seen @ w["mix"]) @ w["out"] + w["next"][inputs[-1]]
+            total += log + logits[table.classes[rank]] - np.log(np.exp(logits).sum())
+        assert score == pytest.approx(total / np.log(10), rel=1e-5)
+
+
 def test_language_model_scores(spark, docs, tokenizers):
     got = language_model.language_model_scores(docs, os.path.join(tokenizers, "byte_bpe_50k.json")).collect()
     tokens = lambda t: [*(w.decode() for w in (t or "").encode().lower().split()), ""]
