@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame; all but the last
 return the columns of ``docs``. ``run`` writes each result as Parquet and reads it
-again for the next stage, so a lost executor never repeats an earlier stage.
+again for the next stage, so a lost executor never repeats an earlier stage. Once a
+result is written, nothing reads the tables before it, so they are deleted.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.llm import exact_dedup, mixing, packing, quality, simhash
-from careatlas.llm.common import stored, table
+from careatlas.llm.common import StoredTables, stored, table
 from careatlas.llm.jobs import tokenizer_file
 
 
@@ -51,6 +52,8 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents table."""
     docs = table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+    with StoredTables(spark) as tables:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir), name)
+            tables.keep_newest()
     return docs
