@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
+import numpy as np
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 # A single space before a word always starts a new token, for byte-level BPE and for
 # vocabularies that write spaces only at the start of pieces. So the parts between
 # such spaces can be encoded one by one. Runs of spaces stay with what follows.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
-_OTHER_SPACE = re.compile(r" (?:\s|$)")
+_OTHER_SPACE = re.compile(r" \s")
 # Byte-level BPE also starts a new token between a letter or digit and one of ``.,`` or a
 # line end, and after a single line end. New words are cut there too, as they repeat more often without them.
 _INNER_CUT = re.compile(r"(?<=[^\W_])(?=[.,\n])|(?<=[.,])(?=[^\W_]|\n)|(?<=\S\n)(?=[^\W_])")
@@ -28,10 +30,22 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(0x100 + i) for i, b in enumerate(b for b in range(0x100) if b not in plain)}
 
 
+def _is_uneven(text: str) -> bool:
+    """Whether the text has other spaces than single ones between words."""
+    return text.startswith(" ") or text.endswith(" ") or _OTHER_SPACE.search(text) is not None
+
+
 def spaced_parts(text: str) -> list[str]:
     """The text cut at each single space before a word; those spaces are left out."""
-    uneven = text.startswith(" ") or _OTHER_SPACE.search(text)
-    return _CUT.split(text) if uneven else text.split(" ")
+    return _CUT.split(text) if _is_uneven(text) else text.split(" ")
+
+
+def whole_parts(text: str) -> list[str]:
+    """The same parts, with the spaces before them."""
+    if "\0" in text or _is_uneven(text):
+        first, *rest = _CUT.split(text)
+        return [first, *map(" ".__add__, rest)]
+    return text.replace(" ", "\0 ").split("\0")
 
 
 def chunks_of(texts: Sequence[str], chars: int = 1_000_000) -> Iterator[list[str]]:
@@ -55,22 +69,41 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = byte_letters()
+        self.written = np.array([ord(self.letters.get(b, chr(b))) for b in range(0x100)], "<u2")
+        self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
 
-    def _merged(self, word: str) -> bytes:
-        """The ids of Latin letters after at most one space: one unit, so merging it is all."""
-        if word.isascii():
-            written = word.replace(" ", self.letters[0x20])
-        else:
-            written = word.encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+    def _merged(self, words: list[str], together: int) -> list[bytes]:
+        """The ids of words of Latin letters after at most one space: each is one unit, so merging it is all.
+
+        So many words go ``together`` to the library. If a token then spans two of them, all go alone.
+        """
+        lots = "\n".join("".join(words[i : i + together]) for i in range(0, len(words), together))
+        written = self.written[np.frombuffer(lots.encode(), np.uint8)].tobytes().decode("utf-16-le")
+        ids, tokenize = array("I"), self.tokenizer.model.tokenize
+        for lot in written.split(self.letters[0x0A]) if words else []:
+            ids.extend([t.id for t in tokenize(lot)])
+        token_ends = np.cumsum(self.widths[np.frombuffer(ids, np.uint32)])
+        word_ends = np.cumsum([len(w.encode()) for w in words], dtype=np.int64)
+        ends = np.searchsorted(token_ends, word_ends) + 1
+        if together > 1 and (token_ends[ends - 1] != word_ends).any():
+            return self._merged(words, 1)
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn_latin(self, words: Iterable[str]) -> list[str]:
+        """Learn the words of Latin letters; returns the others."""
+        spaced, bare, others, latin = [], [], [], _LATIN.fullmatch
+        for w in words:
+            (others if not latin(w) else spaced if w[0] == " " else bare).append(w)
+        self.known.update(zip(spaced, self._merged(spaced, 8)))
+        self.known.update(zip(bare, self._merged(bare, 1)))
+        return others
 
     def _learn(self, words: set[str]) -> None:
-        known, latin = self.known, _LATIN.fullmatch
-        cut = {w: _INNER_CUT.split(w) for w in words if not latin(w)}
-        new = words.difference(cut).union(*cut.values()).difference(known)
-        known.update([(w, self._merged(w)) for w in new if latin(w)])
-        others = [w for w in new if w not in known]
+        known = self.known
+        cut = {w: _INNER_CUT.split(w) for w in self._learn_latin(words)}
+        others = self._learn_latin(set().union(*cut.values()).difference(known))
         found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         known.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, found))
         known.update((w, b"".join([known[p] for p in parts])) for w, parts in cut.items() if len(parts) > 1)
@@ -85,19 +118,21 @@ class WordEncoder:
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         for some in chunks_of(texts):
-            cut = []
+            cut, found, new = [], [], set()
             for text in some:
-                first, *rest = spaced_parts(text)
-                cut.append([first, *map(" ".__add__, rest)])
-            words = set().union(*cut)
-            new = words.difference(self.known)
+                parts = whole_parts(text)
+                ids = [*map(self.known.get, parts)]
+                if None in ids:
+                    new.update([w for w, i in zip(parts, ids) if i is None])
+                cut.append(parts)
+                found.append(ids)
             if len(self.known) + len(new) > MAX_WORDS:
                 self.known.clear()
-                new = words
             self._learn(new)
-            get = self.known.__getitem__
-            for parts in cut:
-                yield b"".join(map(get, parts))
+            for parts, ids in zip(cut, found):
+                if None in ids:
+                    ids = [self.known[w] if i is None else i for w, i in zip(parts, ids)]
+                yield b"".join(ids)
 
 
 @cache

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from careatlas.llm import html_text, language_model, packing, secrets, token_counts
+from careatlas.llm import html_text, language_model, packing, secrets, subwords, token_counts
 
 LARGE = 1152921504606846977
 
@@ -39,6 +39,24 @@ def test_token_counts_equal_the_library_on_made_up_texts(spark, files):
     assert got == {i: len(model.encode(t)) for i, t in enumerate(texts)}
 
 
+def test_words_encoded_together_equal_the_library_on_made_up_texts(files):
+    encoder = subwords.WordEncoder(files["byte_bpe_50k.json"])
+    rng = random.Random(7)
+    texts = ["", " ", "a  b", "a \n b ", "\0 a\0b", " à\xa0 à", "x <|endoftext|> y"] + [
+        "".join(rng.choices("  aßéàŁTh.,\n\t\0\xa01漢%", k=rng.randint(0, 30))) for _ in range(4000)]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    calls, alone = [], encoder._merged
+    encoder._merged = lambda words, together: calls.append((len(words), together)) or alone(words, together)
+    assert [[*memoryview(ids).cast("I")] for ids in encoder.encode(texts)] == want
+    assert any(n > together > 1 for n, together in calls)
+
+
+def test_words_that_would_merge_go_alone(files):
+    encoder = subwords.WordEncoder(files["byte_bpe_50k.json"])
+    words = ["t", "he", "an", "d"]
+    assert encoder._merged(words, 4) == encoder._merged(words, 1)
+
+
 # All values are made up.
 KEY = "qL7x9YqL7x9YqL7x9YqL7x9YqL7x9YqL7x9Yabc"
 
