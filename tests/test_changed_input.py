@@ -20,7 +20,9 @@ from careatlas.streaming import jobs as streams
 @pytest.fixture()
 def landing(odd, scratch_dir):
     """An own copy of the tables, to change."""
-    return shutil.copytree(odd, os.path.join(scratch_dir, "landing"), copy_function=shutil.copyfile)
+    folder = shutil.copytree(odd, os.path.join(scratch_dir, "landing"), copy_function=shutil.copyfile)
+    os.chmod(folder, 0o755)  # the tables' own folder may be read-only
+    return folder
 
 
 def _replace_registry(spark, folder, name):
