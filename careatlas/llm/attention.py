@@ -53,6 +53,11 @@ def windows(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return inputs, real, np.where(scored < ends[text][:, None], scored, -1)
 
 
+def real_inputs(inputs: np.ndarray) -> np.ndarray:
+    """Which inputs belong to the text: of the places before it, only the last does."""
+    return np.append(inputs[:, 1:] != BEGIN, np.ones((len(inputs), 1), bool), axis=1)
+
+
 def _distances() -> np.ndarray:
     """Tokens between each scored place and each input; negative for later inputs."""
     return np.arange(CONTEXT, SPAN)[:, None] - np.arange(SPAN)
@@ -75,21 +80,21 @@ def _attention(q: np.ndarray, k: np.ndarray, reach: np.ndarray, real: np.ndarray
     np.minimum(a, 30, out=a)
     np.exp(a, out=a)
     a *= reach
-    if not real.all():
-        a *= real[:, None, :]
-    a /= row_sums(a)
+    some = np.flatnonzero(~real.all(axis=1))  # few windows begin a text
+    a[some] *= real[some, None, :]
+    a *= 1 / row_sums(a)
     return a
 
 
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     """Masked attention for all windows at once; ``logits`` are over classes."""
-    e = w["embed"][inputs]
+    e = w["embed"].take(inputs, axis=0, mode="clip")  # faster than indexing
     q, k, v = e[:, CONTEXT:] @ w["query"], e @ w["key"], e @ w["value"]
     a = _attention(q, k, _reach(w), real)
     o = a @ v
     h = e[:, CONTEXT:] + o @ w["mix"]
     logits = h @ w["out"]
-    logits += w["next"][inputs[:, CONTEXT:]]
+    logits += w["next"].take(inputs[:, CONTEXT:], axis=0, mode="clip")
     return {"e": e, "q": q, "k": k, "v": v, "a": a, "o": o, "h": h, "logits": logits}
 
 
@@ -118,23 +123,25 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray,
     """Of the mean negative log probability of the ``counted`` tokens' classes."""
     f = forward(w, inputs, real)
     flat = lambda x: x.reshape(-1, x.shape[-1])
+    turned = {k: np.ascontiguousarray(w[k].T) for k in ("out", "mix", "key", "value", "query")}
     p = np.exp(np.minimum(f["logits"], 60, out=f["logits"]), out=f["logits"])
-    p /= row_sums(p)
-    flat(p)[np.arange(classes.size), classes.ravel()] -= 1
-    p *= counted[..., None] / np.float32(max(1, counted.sum()))
-    dh = p @ w["out"].T
-    do = dh @ w["mix"].T
+    weight = counted[..., None] / np.float32(max(1, counted.sum()))
+    p *= weight / row_sums(p)
+    flat(p)[np.arange(classes.size), classes.ravel()] -= weight.ravel()
+    dh = p @ turned["out"]
+    do = dh @ turned["mix"]
     da = do @ f["v"].transpose(0, 2, 1)
-    da -= row_sums(da * f["a"])
+    da -= row_sums(do * f["o"])
     ds = np.multiply(f["a"], da, out=da)
     dq, dk, dv = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ do
-    de = dk @ w["key"].T + dv @ w["value"].T
-    de[:, CONTEXT:] += dh + dq @ w["query"].T
+    de = dk @ turned["key"] + dv @ turned["value"]
+    de[:, CONTEXT:] += dh + dq @ turned["query"]
     embed = np.zeros_like(w["embed"])
-    order = np.argsort(inputs, axis=None, kind="stable")
-    ids = inputs.ravel()[order]
+    ids = inputs.ravel().astype(np.uint16)  # short numbers sort faster
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
     first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-    embed[ids[first]] = np.add.reduceat(flat(de)[order], first)
+    embed[ids[first]] = np.add.reduceat(flat(de).take(order, axis=0), first)
     apart, by_place = _distances(), ds.sum(axis=0)
     seen = flat(f["e"][:, CONTEXT:])
     return {
@@ -149,21 +156,28 @@ def train(w: dict[str, np.ndarray], inputs: np.ndarray, real: np.ndarray, classe
           batch: int = 64, rate: float = 0.01) -> dict[str, np.ndarray]:
     """One pass of Adam over the windows, in their order."""
     w = {k: v.copy() for k, v in w.items()}
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items() if k != "next"} for _ in range(2))
+    mean, square, change = ({k: np.zeros_like(v) for k, v in w.items() if k != "next"} for _ in range(3))
     for step, at in enumerate(range(0, len(inputs), batch), 1):
         some = slice(at, at + batch)
         for k, g in gradients(w, inputs[some], real[some], classes[some], counted[some]).items():
-            mean[k] += 0.1 * (g - mean[k])
-            square[k] += 0.01 * (g * g - square[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+            m, s, c = mean[k], square[k], change[k]  # all steps in place, as new arrays would take most of the time
+            m *= 0.9
+            m += np.multiply(g, 0.1, out=c)
+            s *= 0.99
+            g *= g
+            g *= 0.01
+            s += g
+            np.sqrt(s, out=c)
+            c += 1e-8 * (1 - 0.99**step) ** 0.5
+            np.divide(m, c, out=c)
+            c *= rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            w[k] -= c
     return w
 
 
 def train_on(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
     """``train`` on windows whose ``classes`` are CLASSES where nothing is scored."""
-    begun = inputs[:, 1:] != BEGIN  # of the places before a text, only the last belongs to it
-    real = np.append(begun, np.ones((len(inputs), 1), bool), axis=1)
-    return train(w, inputs, real, np.minimum(classes, CLASSES - 1), classes < CLASSES)
+    return train(w, inputs, real_inputs(inputs), np.minimum(classes, CLASSES - 1), classes < CLASSES)
 
 
 def to_bytes(w: dict[str, np.ndarray]) -> bytes:

@@ -28,14 +28,14 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new shared folder and read back.
+def stored(df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back, compressed by ``codec`` or as the session does.
 
     This cuts the lineage: executors lost later re-read the table instead of
     computing it again, and row ids given before stay the same.
     """
     path = f"{default_store_root(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     if _written.get() is not None:
         _written.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

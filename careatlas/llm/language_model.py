@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ SHARD_WINDOWS = 100_000    # windows that one task trains on
 LOT = 64                   # windows of a text that are stored and dealt together
 ROUNDS = 2
 PRIOR = 5                  # weight of general shares against counts after a given subword
-PIECE = np.dtype([("rank", np.uint32), ("log", np.float32), ("rare", np.bool_)])
+PIECE = np.dtype([("rank", np.uint32), ("log", np.float32), ("rare", np.bool_), ("first", np.bool_), ("word", np.float64)])
 _TO_SPACE = bytes.maketrans(BLANK_CHARS.encode(), b" " * len(BLANK_CHARS))
 
 
@@ -67,7 +69,7 @@ class SubwordTable:
     an id in its class depends on the id before it in the word, as far as ``pairs`` (before,
     id, n) tells; there, the number after the last id stands for the edge of a word. If more
     pairs exist than are given, ``sum_up`` takes the sums over all, and ``gains`` tells what
-    the others add to the log shares.
+    the others add to the log shares. ``word_logs`` may hold a number for each common token.
     """
 
     def __init__(self, tokenizer: str, counts: np.ndarray, starts: np.ndarray, pairs: pd.DataFrame):
@@ -94,6 +96,7 @@ class SubwordTable:
         keys, n = (before * self.size + after)[inside], n[inside]
         self.pairs, self.pair_counts = np.sort(keys), n[np.argsort(keys)]
         self.known: dict[str, bytes] = {}
+        self.word_logs: Mapping[str, float] = {}
 
     def next_classes(self, after: np.ndarray) -> np.ndarray:
         """The class of each rank; the number after the last class for the edge of a word."""
@@ -137,24 +140,33 @@ class SubwordTable:
         first = np.append(0, ends[:-1])
         shares[first] = self.share[ranks[first]]
         pieces = np.empty(len(ranks), PIECE)
-        pieces["rank"], pieces["log"], pieces["rare"] = ranks, np.log(shares), False
+        pieces["rank"], pieces["log"], pieces["rare"], pieces["first"], pieces["word"] = ranks, np.log(shares), False, False, 0
+        pieces["first"][first] = True
+        pieces["word"][first] = [self.word_logs.get(t, math.nan) for t in tokens]
         if not self.all_pairs:
             pieces["rare"][1:] = _looked_up(self.pairs, self.pair_counts, ranks[:-1] * self.size + ranks[1:]) == 0
             pieces["rare"][first] = False
-        data = pieces.tobytes()
-        self.known.update((t, data[PIECE.itemsize * a : PIECE.itemsize * b]) for t, a, b in zip(tokens, first, ends))
+        data, ends = pieces.tobytes(), (PIECE.itemsize * ends).tolist()
+        self.known.update((t, data[a:b]) for t, a, b in zip(tokens, [0, *ends], ends))
 
-    def pieces(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All texts' numbered ids, joined, the log share of each in its class, how many each text has, and
-        which ids make a pair with the one before that this table lacks."""
+    def look_up(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """A PIECE for each subword of all texts, joined, and how many each text has.
+
+        The first of a token has its number in ``word_logs``, NaN without one; others have 0.
+        """
         if len(self.known) > MAX_WORDS:
             self.known = {}
         new = list(set().union(*texts).difference(self.known))
         if new:
             self._learn(new)
         joined = [b"".join(map(self.known.__getitem__, t)) for t in texts]
-        found = np.frombuffer(b"".join(joined), PIECE)
-        return found["rank"].astype(np.int64), found["log"].astype(np.float64), np.array([len(j) // PIECE.itemsize for j in joined]), found["rare"]
+        return np.frombuffer(b"".join(joined), PIECE), np.array([len(j) // PIECE.itemsize for j in joined])
+
+    def pieces(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All texts' numbered ids, joined, the log share of each in its class, how many each text has, and
+        which ids make a pair with the one before that this table lacks."""
+        found, sizes = self.look_up(texts)
+        return found["rank"].astype(np.int64), found["log"].astype(np.float64), sizes, found["rare"]
 
 
 def subword_ids(tokenizer: str, tokens: Sequence[str], end_id: int) -> list[bytes]:
@@ -212,41 +224,97 @@ def subword_table(counts: DataFrame, tokenizer: str, common_share: float = COMMO
     return table, rare.mapInPandas(gains, "pair long, gain double")
 
 
-def training_windows(texts: DataFrame, table: SubwordTable) -> DataFrame:
+def text_windows(table: SubwordTable, ranks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs and classes of the attention model's windows over joined texts, and how many each text has.
+
+    The class of places beyond a text's end is CLASSES.
+    """
+    inputs, _, scored = attention.windows(ranks, sizes)
+    classes = np.where(scored >= 0, table.classes[ranks[scored]], attention.CLASSES)
+    return inputs.astype(np.uint16), classes.astype(np.uint8), -(-sizes // attention.SCORED)
+
+
+def lacking_pairs(table: SubwordTable, ranks: np.ndarray, sizes: np.ndarray, rare: np.ndarray) -> list[np.ndarray]:
+    """The pairs of each text whose gains the table lacks."""
+    places = np.flatnonzero(rare)
+    return np.split(ranks[places - 1] * table.size + ranks[places], np.searchsorted(places, np.cumsum(sizes)[:-1]))
+
+
+def training_windows(texts: DataFrame, table: SubwordTable, word_logs: Broadcast | None = None) -> DataFrame:
     """The attention model's windows over the whole of each of ``texts`` (doc_id, text), in lots.
 
-    Returns order (a hash), n (windows), inputs and classes; the class of places beyond
-    the text's end is CLASSES.
+    Returns row (a number for each text), doc_id as text, held_out, order (a hash), n (windows),
+    inputs and classes. So that texts are looked up only once, the first lot of each also has what
+    its scores need beside the windows: n_tokens, the sum common_logs over tokens in ``word_logs``,
+    the other tokens (rare), the sum share_logs of subwords' log shares in their classes, and the
+    pairs whose gains the table lacks. Other lots have zeros and empty lists there.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if word_logs:
+            table.word_logs = word_logs.value
         for batch in batches:
-            done = 0
-            for some in chunks_of(batch["text"]):
-                ranks, _, sizes, _ = table.pieces([tokens_of(t) for t in some])
-                inputs, _, scored = attention.windows(ranks, sizes)
-                classes = np.where(scored >= 0, table.classes[ranks[scored]], attention.CLASSES).astype(np.uint8)
-                inputs = inputs.astype(np.uint16)
-                ends = np.cumsum(-(-sizes // attention.SCORED))
-                lots = [(order, a, min(a + LOT, end)) for order, begin, end in zip(
-                    batch["order"].iloc[done : done + len(sizes)], np.append(0, ends[:-1]), ends) for a in range(begin, end, LOT)]
-                done += len(sizes)
-                yield pd.DataFrame(
-                    [(order, b - a, inputs[a:b].tobytes(), classes[a:b].tobytes()) for order, a, b in lots],
-                    columns=["order", "n", "inputs", "classes"])
-
-    lots = texts.select(F.xxhash64("doc_id", "text").alias("order"), "text").mapInPandas(
-        cut, "order long, n long, inputs binary, classes binary")
-    return lots.withColumn("order", F.xxhash64("order", "inputs", "classes"))
-
-
-def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarray]:
-    """Train the attention model on the whole of each of ``texts`` (doc_id, text).
+            for _, part in batch.groupby("held_out"):
+                done = 0
+                for some in chunks_of(part["text"]):
+                    yield lots_of(part.iloc[done : done + len(some)], [tokens_of(t) for t in some])
+                    done += len(some)
+
+    def lots_of(rows: pd.DataFrame, tokens: list[list[str]]) -> pd.DataFrame:
+        found, sizes = table.look_up(tokens)
+        ranks, word_logs, ends = found["rank"].astype(np.int64), found["word"].copy(), np.cumsum(sizes)
+        inputs, classes, counts = text_windows(table, ranks, sizes)
+        unknown = np.flatnonzero(np.isnan(word_logs))
+        word_logs[unknown] = 0
+        joined = [*chain.from_iterable(tokens)]
+        rare = [joined[i] for i in (np.cumsum(found["first"])[unknown] - 1).tolist()]
+        rare_ends = np.searchsorted(unknown, ends).tolist()
+        lots = -(-counts // LOT)
+        text, lead = np.repeat(np.arange(len(rows)), lots), np.cumsum(lots) - lots
+        begin = (np.cumsum(counts) - counts)[text] + (np.arange(len(text)) - lead[text]) * LOT
+        end = np.minimum(begin + LOT, np.cumsum(counts)[text])
+        out = rows[["row", "doc_id", "held_out", "order"]].iloc[text].reset_index(drop=True)
+        out["n"] = end - begin
+        for name, part in (("windows", inputs), ("inputs", inputs[:, attention.CONTEXT :]), ("classes", classes)):
+            data, width = part.tobytes(), part.itemsize * part.shape[1]
+            out[name] = [data[a:b] for a, b in zip((begin * width).tolist(), (end * width).tolist())]
+        out["inputs"] = [i.tobytes() + rest for i, rest in zip(inputs[begin, : attention.CONTEXT], out["inputs"])]
+        for name, values, empty in (
+            ("n_tokens", [len(t) for t in tokens], 0),
+            ("common_logs", np.add.reduceat(word_logs, ends - sizes), 0.0),
+            ("rare", [rare[a:b] for a, b in zip([0, *rare_ends], rare_ends)], []),
+            ("share_logs", np.add.reduceat(found["log"].astype(np.float64), ends - sizes), 0.0),
+            ("pairs", lacking_pairs(table, ranks, sizes, found["rare"]), []),
+        ):
+            column = [empty] * len(text)
+            for i, value in zip(lead.tolist(), values):
+                column[i] = value
+            out[name] = column
+        return out
+
+    # Ids travel as text: in a batch with a NULL among them, pandas would round large numbers.
+    lots = texts.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), is_held_out(F.col("doc_id")).alias("held_out"),
+        F.xxhash64("doc_id", "text").alias("order"), "text",
+    ).mapInPandas(cut, "row long, doc_id string, held_out boolean, order long, n long, windows binary, inputs binary, classes binary, "
+                       "n_tokens long, common_logs double, rare array<string>, share_logs double, pairs array<long>")
+    return lots.withColumn("order", F.xxhash64("order", "windows", "classes")).drop("windows")
+
+
+def windows_in(lots: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs and classes of all windows in ``lots``, whose inputs leave out what a window shares with the one before."""
+    n = lots["n"].to_numpy()
+    begin = np.arange(n.sum()) * attention.SCORED + np.repeat(np.arange(len(n)), n) * attention.CONTEXT
+    inputs = np.frombuffer(b"".join(lots["inputs"]), np.uint16)[begin[:, None] + np.arange(attention.SPAN)]
+    return inputs, np.frombuffer(b"".join(lots["classes"]), np.uint8).reshape(-1, attention.SCORED)
+
+
+def trained_weights(lots: DataFrame, table: SubwordTable) -> dict[str, np.ndarray]:
+    """Train the attention model on all windows in ``lots``, a stored table.
 
     In each round, tasks train on shards of the windows from the same weights,
     and the results are averaged. The work grows with the corpus, a task's does not.
     """
-    lots = stored(training_windows(texts, table), "windows")
     shards = max(1, -(-(lots.agg(F.sum("n")).first()[0] or 0) // (SHARD_WINDOWS * ROUNDS)))
     weights = attention.new_weights(table.log_next)
 
@@ -258,8 +326,7 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
     def fit_from(weights: dict[str, np.ndarray]):
         def fit(group: pd.DataFrame) -> pd.DataFrame:
             group = group.sort_values(["order", "inputs"])
-            inputs = np.frombuffer(b"".join(group["inputs"]), np.uint16).reshape(-1, attention.SPAN)
-            classes = np.frombuffer(b"".join(group["classes"]), np.uint8).reshape(-1, attention.SCORED)
+            inputs, classes = windows_in(group)
             mixed = np.random.default_rng(0).permutation(len(inputs))  # a text's windows are alike
             fitted = attention.train_on(weights, inputs[mixed], classes[mixed])
             return pd.DataFrame({"shard": [group["shard"].iloc[0]], "weights": [attention.to_bytes(fitted)], "n": [len(inputs)]})
@@ -268,7 +335,7 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
 
     shape = "shard long, weights binary, n long"
     for turn in range(ROUNDS):
-        mine = lots.where(F.pmod("order", F.lit(ROUNDS)) == turn).withColumn(
+        mine = lots.select("order", "n", "inputs", "classes").where(F.pmod("order", F.lit(ROUNDS)) == turn).withColumn(
             "shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
         found, left = mine.groupBy("shard").applyInPandas(fit_from(weights), shape), shards
         while left > 1:
@@ -279,22 +346,39 @@ def trained_weights(texts: DataFrame, table: SubwordTable) -> dict[str, np.ndarr
     return weights
 
 
-def text_scores(table: SubwordTable, model: dict[str, np.ndarray], texts: Sequence[list[str]], batch: int = 128) -> tuple[np.ndarray, list[np.ndarray]]:
-    """log10 of the probability of each text's tokens, and the pairs whose gains it lacks.
+def window_scores(model: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, batch: int = 48) -> np.ndarray:
+    """Natural log of the probability of the classes that each window scores.
 
     ``model`` has the attention model's scoring tables.
     """
-    ranks, logs, sizes, rare = table.pieces(texts)
-    inputs, real, scored = attention.windows(ranks, sizes)
-    classes = table.classes[ranks]
+    out = np.empty(len(inputs))
     for at in range(0, len(inputs), batch):
         some = slice(at, at + batch)
-        found = attention.class_log_probs(model, inputs[some], real[some], classes[scored[some]])
-        counted = scored[some] >= 0
-        logs[scored[some][counted]] += found[counted]
-    places, ends = np.flatnonzero(rare), np.cumsum(sizes)
-    lacking = np.split(ranks[places - 1] * table.size + ranks[places], np.searchsorted(places, ends[:-1]))
-    return np.add.reduceat(logs, ends - sizes) / math.log(10), lacking
+        found = attention.class_log_probs(
+            model, inputs[some], attention.real_inputs(inputs[some]), np.minimum(classes[some], attention.CLASSES - 1))
+        out[some] = np.where(classes[some] < attention.CLASSES, found, 0).sum(axis=1, dtype=np.float64)
+    return out
+
+
+def text_scores(table: SubwordTable, model: dict[str, np.ndarray], texts: Sequence[list[str]], batch: int = 48) -> tuple[np.ndarray, list[np.ndarray]]:
+    """log10 of the probability of each text's tokens, and the pairs whose gains it lacks."""
+    ranks, logs, sizes, rare = table.pieces(texts)
+    inputs, classes, counts = text_windows(table, ranks, sizes)
+    found = np.add.reduceat(window_scores(model, inputs, classes, batch), np.cumsum(counts) - counts)
+    return (np.add.reduceat(logs, np.cumsum(sizes) - sizes) + found) / math.log(10), lacking_pairs(table, ranks, sizes, rare)
+
+
+def lot_scores(lots: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
+    """(row, gain): what the classes in each of ``lots`` add to the log10 probability of its text."""
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 4 * LOT):
+                some = batch.iloc[at : at + 4 * LOT]
+                first = (np.cumsum(some["n"]) - some["n"]).to_numpy()
+                yield pd.DataFrame({"row": some["row"], "gain": np.add.reduceat(window_scores(model, *windows_in(some)), first) / math.log(10)})
+
+    return lots.select("row", "n", "inputs", "classes").mapInPandas(score, "row long, gain double")
 
 
 def language_model_scores(docs: DataFrame, tokenizer: str, common_share: float = COMMON_SHARE) -> DataFrame:
@@ -312,35 +396,20 @@ def language_model_scores(docs: DataFrame, tokenizer: str, common_share: float =
     documents the result is empty. Other columns are ignored.
     """
     spark = docs.sparkSession
-    whole = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), whole_text().alias("text"))
-    train = whole.where(~F.col("held_out")).select("doc_id", "text")
+    whole = docs.select("doc_id", whole_text().alias("text"))
+    train = whole.where(~is_held_out(F.col("doc_id")))
     counts = stored(token_counts(train.select("text")), "tokens")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = spark.sparkContext.broadcast({
         r.token: math.log10(r.n + 0.5) for r in counts.where(F.col("n") > total * common_share).toLocalIterator()
     } if total > 1 / common_share else {})
     table, rare_pairs = subword_table(counts, tokenizer, common_share)
-    model = attention.scoring_tables(trained_weights(train, table))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of = common.value.get
-        for batch in batches:
-            rows = []
-            for some in chunks_of(batch["text"]):
-                tokens = [tokens_of(t) for t in some]
-                for t, s, pairs in zip(tokens, *text_scores(table, model, tokens)):
-                    logs = list(map(of, t))
-                    rare = [w for w, x in zip(t, logs) if x is None]
-                    rows.append((len(t), sum(filter(None, logs)), rare, s, pairs))
-            out = pd.DataFrame(rows, columns=["n_tokens", "common_logs", "rare", "score", "pairs"], index=batch.index)
-            yield pd.concat([batch[["doc_id", "held_out"]], out], axis=1)
-
-    # Ids travel as text: in a batch with a NULL among them, pandas would round large numbers.
-    scored = stored(whole.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
-        score, "doc_id string, held_out boolean, n_tokens long, common_logs double, rare array<string>, score double, pairs array<long>",
-    ).withColumn("row", F.monotonically_increasing_id()), "scored")
+    lots = stored(training_windows(whole, table, common), "windows", "zstd")
+    model = attention.scoring_tables(trained_weights(lots.where(~F.col("held_out")), table))
+    scored = lots.where(F.col("n_tokens") > 0)  # one lot of each text
     rare = scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left").select(
         "row", F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("rare_logs"), F.col("n").isNull().cast("long").alias("unknown"), F.lit(0.0).alias("gain"))
+    rare = rare.union(stored(lot_scores(lots, model), "scores").select("row", F.lit(0.0), F.lit(0).cast("long"), "gain"))
     if not table.all_pairs:
         rare = rare.union(scored.select("row", F.explode("pairs").alias("pair")).join(rare_pairs, "pair").select(
             "row", F.lit(0.0), F.lit(0).cast("long"), F.col("gain") / math.log(10)))
@@ -350,5 +419,5 @@ def language_model_scores(docs: DataFrame, tokenizer: str, common_share: float =
         F.col("doc_id").cast(docs.schema["doc_id"].dataType), "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_logs") + F.coalesce("rare_logs", zero) - F.col("n_tokens") * math.log10(total + 0.5 * (distinct + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("gain", zero)).alias("score"),
+        (F.col("share_logs") / math.log(10) + F.col("gain")).alias("score"),
     )

@@ -414,6 +414,23 @@ def test_attention_trains_on_whole_texts(spark, tokenizers):
     assert lots["n"].max() <= language_model.LOT
 
 
+def test_texts_are_looked_up_once_for_training_and_scores(spark, tokenizers):
+    """Windows stored for training give the same scores as the texts themselves."""
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    texts = [BASE * 20, "", "one two", BASE]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table, _ = language_model.subword_table(language_model.token_counts(docs.select("text")), path)
+    model = attention.scoring_tables(attention.new_weights(table.log_next))
+    lots = language_model.training_windows(docs, table).persist()
+    gains = {r.row: r.gain for r in language_model.lot_scores(lots, model).groupBy("row").agg(F.sum("gain").alias("gain")).collect()}
+    first = lots.where("n_tokens > 0").collect()
+    lots.unpersist()
+    want, _ = language_model.text_scores(table, model, [language_model.tokens_of(t) for t in texts])
+    got = {int(r.doc_id): r.share_logs / np.log(10) + gains[r.row] for r in first}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want.tolist(), rel=1e-5)
+    assert {int(r.doc_id): r.n_tokens for r in first} == {i: len(language_model.tokens_of(t)) for i, t in enumerate(texts)}
+
+
 def test_rare_subword_pairs_count(spark, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     texts = [BASE, "zyxgrublet quorvixen " * 3, "the unseen wugglyfroth"]
